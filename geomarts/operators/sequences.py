@@ -148,3 +148,26 @@ def stay_durations(stay_rows: DataFrame, single_start: str = "previous", last_st
     return linked.withColumn("days", F.datediff(F.to_date(end), F.to_date(start)).cast("int")).withColumn(
         "is_last", F.col("next_first_ts").isNull()
     )
+
+
+def with_previous(rows: DataFrame, payload: list[str], user: str = "user_id") -> DataFrame:
+    """Add ``prev`` (a struct of ``payload``) holding each row's predecessor in the user's order.
+
+    Works chunk by chunk like ``number_stays``: a lag inside each (user, hour)
+    chunk, and for a chunk's first row the last row of the user's previous
+    non-empty chunk, found by a window over the bounded per-chunk summaries.
+    """
+    rows = rows.withColumn("_chunk", hour_index("ts"))
+    fields = F.struct(*[F.col(c) for c in payload])
+    in_chunk = Window.partitionBy(user, "_chunk").orderBy(*ORDER_COLUMNS)
+    rows = rows.withColumn("_prev_in_chunk", F.lag(fields).over(in_chunk))
+    chunks = rows.groupBy(user, "_chunk").agg(
+        F.max(F.struct(_order_struct().alias("o"), fields.alias("p"))).alias("_last")
+    )
+    by_user = Window.partitionBy(user).orderBy("_chunk")
+    chunks = chunks.select(user, "_chunk", F.lag(F.col("_last.p")).over(by_user).alias("_prev_chunk"))
+    return (
+        rows.join(chunks, [user, "_chunk"])
+        .withColumn("prev", F.coalesce(F.col("_prev_in_chunk"), F.col("_prev_chunk")))
+        .drop("_chunk", "_prev_in_chunk", "_prev_chunk")
+    )
