@@ -32,6 +32,8 @@ def _norm(v, digits: int):
         if math.isnan(v):
             return "NaN"
         return round(v, digits)
+    if isinstance(v, dict):
+        return tuple(_norm(x, digits) for x in v.values())
     if isinstance(v, (list, tuple)) or type(v).__name__ == "ndarray":
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
