@@ -257,7 +257,12 @@ def stay_length_quantiles_approx(spark: SparkSession, data_dir: str, home_days:
 _WEEK = "CAST(date_trunc('week', {0}) AS DATE)"
 _MONTH = "CAST(date_trunc('month', {0}) AS DATE)"
 
-ZONE_ACTIVITY_MART_SQL = sql.BASE + f""",
+def zone_activity_sql(base: str = sql.BASE) -> str:
+    """The zone mart over the events of ``base``."""
+    return base + _ZONE_TAIL
+
+
+_ZONE_TAIL = f""",
 base AS (
   SELECT zone_id, {_MONTH.format('ts')} AS month_start, {_WEEK.format('ts')} AS week_start,
          count(*) FILTER (WHERE event_type = 'message') AS m, count(*) FILTER (WHERE event_type = 'reaction') AS r,
@@ -276,6 +281,8 @@ SELECT zone_id, month_start, week_start, CAST(month(month_start) AS INTEGER) AS
   CAST(sum(s) OVER mo AS BIGINT) AS month_subscription, CAST(sum(u) OVER mo AS BIGINT) AS month_user
 FROM j WINDOW wk AS (PARTITION BY zone_id, week_start), mo AS (PARTITION BY zone_id, month_start)"""
 
+ZONE_ACTIVITY_MART_SQL = zone_activity_sql()
+
 ZONE_ACTIVITY_RUNNING_MART_SQL = sql.BASE + f""",
 flags AS (
   SELECT zone_id, ts, event_type, {_WEEK.format('ts')} AS week_start, {_MONTH.format('ts')} AS month_start,

@@ -174,7 +174,11 @@ WHERE _rn = 1"""
 
 REGISTRATIONS_SQL = sql.BASE + "SELECT * FROM regs"
 
-STAYS_BASE = sql.BASE + ",\n" + sql.STAYS_CTE + "\n"
+def stays_base(base: str = sql.BASE) -> str:
+    return base + ",\n" + sql.STAYS_CTE + "\n"
+
+
+STAYS_BASE = stays_base()
 
 USER_STAYS_SQL = STAYS_BASE + "SELECT user_id, stay_seq, zone_id, city, first_ts, last_ts, n_messages, days FROM stays"
 
@@ -206,7 +210,12 @@ HOME_CITY_SQL = STAYS_BASE + ",\n" + HOME_CHOICE_SQL + """
 SELECT hs.user_id, h.zone_id AS home_zone_id, h.city AS home_city, h.days AS home_days_stayed
 FROM home hs LEFT JOIN stays h ON h.user_id = hs.user_id AND h.stay_seq = hs.home_seq"""
 
-USER_GEO_PROFILE_MART_SQL = STAYS_BASE + ",\n" + HOME_CHOICE_SQL + f""",
+def user_geo_profile_sql(base: str = sql.BASE) -> str:
+    """The user mart over the events of ``base``."""
+    return stays_base(base) + ",\n" + HOME_CHOICE_SQL + _PROFILE_TAIL
+
+
+_PROFILE_TAIL = f""",
 last_stay AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY stay_seq DESC) AS _rn FROM stays) WHERE _rn = 1
 ),
@@ -219,3 +228,6 @@ FROM last_stay l
 JOIN route r ON r.user_id = l.user_id
 JOIN home hs ON hs.user_id = l.user_id
 LEFT JOIN stays h ON h.user_id = hs.user_id AND h.stay_seq = hs.home_seq"""
+
+
+USER_GEO_PROFILE_MART_SQL = user_geo_profile_sql()

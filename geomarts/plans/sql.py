@@ -21,7 +21,10 @@ def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"(2 * 6371.0 * asin(sqrt(CASE WHEN ({a}) > 1 THEN 1.0 ELSE ({a}) END)))"
 
 
-def normalized_events_cte(table: str = "geo_events", name: str = "ev") -> str:
+def normalized_events_cte(table: str = "geo_events", name: str = "ev", where: str | None = None) -> str:
+    if where:
+        return normalized_events_cte(table, f"{name}_all") + f""",
+{name} AS (SELECT * FROM {name}_all WHERE {where})"""
     return f"""{name} AS (
   SELECT
     event_type,
@@ -128,4 +131,16 @@ def with_ctes(*ctes: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n"
 
 
-BASE = with_ctes(normalized_events_cte(), ZONES_CTE, zoned_cte(), MESSAGES_CTE, ZONED_MESSAGES_CTE, COUNTED_CTE, REGISTRATIONS_CTE)
+def base_ctes(table: str = "geo_events", where: str | None = None, extra: tuple[str, ...] = ()) -> str:
+    """Normalised events, zones, nearest zones, messages, counted events and registrations."""
+    return with_ctes(
+        *extra, normalized_events_cte(table, where=where), ZONES_CTE, zoned_cte(), MESSAGES_CTE, ZONED_MESSAGES_CTE,
+        COUNTED_CTE, REGISTRATIONS_CTE,
+    )
+
+
+BASE = base_ctes()
+
+# The raw log after merging the late delivery: distinct rows of both deliveries.
+MERGED_RAW_CTE = """merged_raw AS (SELECT DISTINCT * FROM (SELECT * FROM geo_events UNION ALL SELECT * FROM geo_events_late))"""
+MERGED_BASE = base_ctes("merged_raw", extra=(MERGED_RAW_CTE,))
