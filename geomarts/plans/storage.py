@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -64,3 +65,29 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def upsert_buckets(
+    spark: SparkSession, path: str, rows: DataFrame, keys: list[str], buckets: int = 64, bucket_col: str = "key_bucket"
+) -> None:
+    """Upsert ``rows`` (full current values per key) into a Parquet folder bucketed by a hash of ``keys``.
+
+    Only the buckets holding incoming keys are read and rewritten (dynamic
+    partition overwrite). Replaying the same rows gives the same folder, which
+    makes the upsert safe to repeat after a restart. The rewritten buckets are
+    checkpointed first so the job never reads and overwrites the same files in one plan.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    incoming = rows.withColumn(bucket_col, bucket)
+    if path_exists(spark, path):
+        touched = incoming.select(bucket_col).distinct()
+        current = spark.read.parquet(path).join(touched, bucket_col, "left_semi")
+        kept = current.join(incoming.select(*keys), keys, "left_anti")
+        merged = kept.unionByName(incoming.select(*current.columns)).checkpoint()
+    else:
+        merged = incoming
+    overwrite_parquet(merged, path, partition_by=[bucket_col])
+
+
+def read_buckets(spark: SparkSession, path: str, bucket_col: str = "key_bucket") -> DataFrame:
+    return spark.read.parquet(path).drop(bucket_col)
