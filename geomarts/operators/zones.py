@@ -43,36 +43,38 @@ def _collect_zones(zones: DataFrame, limit: int) -> list | None:
     return sorted(rows, key=lambda r: r["zone_id"])
 
 
-def _candidate(distance: Column, row) -> Column:
-    return F.struct(
-        distance.alias("distance_km"),
-        F.lit(row["zone_id"]).cast("int").alias("zone_id"),
-        F.lit(row["city"]).cast("string").alias("city"),
-        F.lit(row["timezone"]).cast("string").alias("timezone"),
-    )
-
-
-def _least(candidates: list[Column]) -> Column:
-    if not candidates:
-        return F.lit(None).cast(_BEST)
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
-
-
-def _with_best(points: DataFrame, best: Column, lat: str, lon: str, keep_city: bool) -> DataFrame:
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    tmp = "_nearest_zone"
-    out = points.withColumn(tmp, F.when(located, best))
-    cols = {
-        "zone_id": F.col(f"{tmp}.zone_id"),
-        "city": F.col(f"{tmp}.city"),
-        "timezone": F.col(f"{tmp}.timezone"),
-        "distance_km": F.col(f"{tmp}.distance_km"),
-    }
-    if not keep_city:
-        cols = {k: v for k, v in cols.items() if k in ("zone_id", "distance_km")}
-    return out.withColumns(cols).drop(tmp)
+def _pick_nearest(points: DataFrame, distances: list[Column], rows: list, keep_city: bool) -> DataFrame:
+    """Add the zone with the smallest distance; ties go to the smaller zone id.
+
+    The minimum is a ``least`` over plain doubles and the zone is the first id
+    (in ascending order) whose distance equals it. Both stay small enough for
+    whole-stage code generation even with hundreds of zones. Spark orders NaN
+    after every number and treats NaN as equal to NaN, so NaN only wins when
+    every distance is NaN.
+    """
+    if not rows:
+        out = points.withColumns(
+            {"zone_id": F.lit(None).cast("int"), "city": F.lit(None).cast("string"),
+             "timezone": F.lit(None).cast("string"), "distance_km": F.lit(None).cast("double")}
+        )
+        return out if keep_city else out.drop("city", "timezone")
+    names = [f"_d{i}" for i in range(len(rows))]
+    out = points.withColumns(dict(zip(names, distances)))
+    best = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
+    out = out.withColumn("distance_km", best)
+    zone = F.coalesce(*[F.when(F.col(n) == F.col("distance_km"), F.lit(r["zone_id"])) for n, r in zip(names, rows)])
+    out = out.withColumn("zone_id", zone.cast("int")).drop(*names)
+    if keep_city:
+        cities = F.create_map(*[x for r in rows for x in (F.lit(r["zone_id"]), F.lit(r["city"]).cast("string"))])
+        tzs = F.create_map(*[x for r in rows for x in (F.lit(r["zone_id"]), F.lit(r["timezone"]).cast("string"))])
+        out = out.withColumns({"city": F.element_at(cities, F.col("zone_id")), "timezone": F.element_at(tzs, F.col("zone_id"))})
+    return out
+
+
+def _reorder(out: DataFrame, points: DataFrame, keep_city: bool) -> DataFrame:
+    added = ["zone_id", "city", "timezone", "distance_km"] if keep_city else ["zone_id", "distance_km"]
+    base = [c for c in points.columns if c not in added]
+    return out.select(*base, *added)
 
 
 def assign_zone(
@@ -90,8 +92,18 @@ def assign_zone(
     rows = _collect_zones(zones, max_inline)
     if rows is None:
         return assign_zone_by_grid(points, zones, lat, lon)
-    best = _least([_candidate(haversine_to_point(lat, lon, r["lat"], r["lon"]), r) for r in rows])
-    return _with_best(points, best, lat, lon, keep_city=True)
+    prepared = points.withColumns(
+        {"_prad": F.radians(F.col(lat)), "_lrad": F.radians(F.col(lon))}
+    ).withColumn("_pcos", F.cos(F.col("_prad")))
+    dists = []
+    for r in rows:
+        p0 = math.radians(r["lat"])
+        a = F.pow(F.sin((F.lit(p0) - F.col("_prad")) / 2), 2) + F.lit(math.cos(p0)) * F.col("_pcos") * F.pow(
+            F.sin((F.lit(math.radians(r["lon"])) - F.col("_lrad")) / 2), 2
+        )
+        dists.append(F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a))))
+    out = _pick_nearest(prepared, dists, rows, keep_city=True).drop("_prad", "_lrad", "_pcos")
+    return _reorder(out, points, keep_city=True)
 
 
 def assign_zone_as_written(
@@ -105,10 +117,9 @@ def assign_zone_as_written(
     rows = _collect_zones(zones, max_inline)
     if rows is None:
         raise ValueError(f"the legacy zone assignment supports at most {max_inline} zones")
-    best = _least(
-        [_candidate(haversine_as_written(F.col(lat), F.col(lon), F.lit(r["lat"]), F.lit(r["lon"])), r) for r in rows]
-    )
-    return _with_best(points, best, lat, lon, keep_city=False)
+    dists = [haversine_as_written(F.col(lat), F.col(lon), F.lit(r["lat"]), F.lit(r["lon"])) for r in rows]
+    out = _pick_nearest(points, dists, rows, keep_city=False)
+    return _reorder(out, points, keep_city=False)
 
 
 def _cell(x: Column, y: Column, z: Column, size: float) -> Column:

@@ -29,12 +29,12 @@ class GeoDataset:
         )
 
     def raw_events(self, spark: SparkSession) -> DataFrame:
-        return read_events(spark, self.events_path)
+        return read_events(spark, self.events_path, min_partitions=spark.sparkContext.defaultParallelism)
 
     def raw_late_events(self, spark: SparkSession) -> DataFrame:
         if not self.late_events_path:
             raise ValueError("this dataset has no late delivery")
-        return read_events(spark, self.late_events_path)
+        return read_events(spark, self.late_events_path, min_partitions=spark.sparkContext.defaultParallelism)
 
     def raw_cities(self, spark: SparkSession) -> DataFrame:
         return read_cities(spark, self.cities_path)

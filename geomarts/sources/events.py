@@ -44,14 +44,22 @@ def check_schema(found: StructType, declared: StructType, what: str) -> None:
         raise SchemaMismatch(f"{what}: " + "; ".join(problems))
 
 
-def read_events(spark: SparkSession, path: str, schema: StructType = RAW_EVENTS) -> DataFrame:
+def read_events(
+    spark: SparkSession, path: str, schema: StructType = RAW_EVENTS, min_partitions: int | None = None
+) -> DataFrame:
     """Read the raw event log, checking the file schema against the declared one.
 
     Only the Parquet footers are read for the check; the scan itself uses the
     declared schema, so column pruning and filter pushdown still reach the files.
+    When the files yield fewer scan partitions than ``min_partitions`` (a small
+    log in a few large row groups), rows are spread round-robin so every core
+    works; a large log already has enough splits and is left as scanned.
     """
     check_schema(spark.read.parquet(path).schema, schema, f"event log {path}")
-    return spark.read.schema(schema).parquet(path)
+    df = spark.read.schema(schema).parquet(path)
+    if min_partitions and df.rdd.getNumPartitions() < min_partitions:
+        df = df.repartition(min_partitions)
+    return df
 
 
 def _stream_glob(path: str) -> tuple[str, str | None]:
