@@ -46,11 +46,11 @@ def _collect_zones(zones: DataFrame, limit: int) -> list | None:
 def _pick_nearest(points: DataFrame, distances: list[Column], rows: list, keep_city: bool) -> DataFrame:
     """Add the zone with the smallest distance; ties go to the smaller zone id.
 
-    The minimum is a ``least`` over plain doubles and the zone is the first id
-    (in ascending order) whose distance equals it. Both stay small enough for
-    whole-stage code generation even with hundreds of zones. Spark orders NaN
-    after every number and treats NaN as equal to NaN, so NaN only wins when
-    every distance is NaN.
+    The distances form one array; its minimum and the first position holding
+    that minimum (zones are sorted by id) give distance and zone, and the
+    zone's name and time zone are read from literal arrays at that position.
+    Spark orders NaN after every number and treats NaN as equal to NaN, so NaN
+    only wins when every distance is NaN; null coordinates give nulls.
     """
     if not rows:
         out = points.withColumns(
@@ -58,17 +58,21 @@ def _pick_nearest(points: DataFrame, distances: list[Column], rows: list, keep_c
              "timezone": F.lit(None).cast("string"), "distance_km": F.lit(None).cast("double")}
         )
         return out if keep_city else out.drop("city", "timezone")
-    names = [f"_d{i}" for i in range(len(rows))]
-    out = points.withColumns(dict(zip(names, distances)))
-    best = F.least(*[F.col(n) for n in names]) if len(names) > 1 else F.col(names[0])
-    out = out.withColumn("distance_km", best)
-    zone = F.coalesce(*[F.when(F.col(n) == F.col("distance_km"), F.lit(r["zone_id"])) for n, r in zip(names, rows)])
-    out = out.withColumn("zone_id", zone.cast("int")).drop(*names)
+    out = points.withColumn("_ds", F.array(*distances))
+    out = out.withColumn("distance_km", F.array_min("_ds"))
+    out = out.withColumn(
+        "_pos", F.when(F.col("distance_km").isNotNull(), F.array_position("_ds", F.col("distance_km"))).cast("int")
+    ).drop("_ds")
+    found = F.col("_pos") > 0
+
+    def lookup(values: Column) -> Column:
+        return F.when(found, F.element_at(values, F.col("_pos")))
+
+    cols = {"zone_id": lookup(F.array(*[F.lit(r["zone_id"]).cast("int") for r in rows]))}
     if keep_city:
-        cities = F.create_map(*[x for r in rows for x in (F.lit(r["zone_id"]), F.lit(r["city"]).cast("string"))])
-        tzs = F.create_map(*[x for r in rows for x in (F.lit(r["zone_id"]), F.lit(r["timezone"]).cast("string"))])
-        out = out.withColumns({"city": F.element_at(cities, F.col("zone_id")), "timezone": F.element_at(tzs, F.col("zone_id"))})
-    return out
+        cols["city"] = lookup(F.array(*[F.lit(r["city"]).cast("string") for r in rows]))
+        cols["timezone"] = lookup(F.array(*[F.lit(r["timezone"]).cast("string") for r in rows]))
+    return out.withColumns(cols).drop("_pos")
 
 
 def _reorder(out: DataFrame, points: DataFrame, keep_city: bool) -> DataFrame:

@@ -16,7 +16,7 @@ def spark():
     session = build_session(
         "local[*]",
         app_name="geomarts-tests",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": scratch},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": scratch, "spark.driver.memory": "4g"},
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
