@@ -78,7 +78,11 @@ def running_zone_counters(counted: DataFrame, regs: DataFrame) -> DataFrame:
     """One row per counted event with running weekly and monthly counters of its zone.
 
     A counter holds the events of the same zone and period at or before the
-    event's time; events with equal times share values.
+    event's time; events with equal times share values. Events and
+    registrations are first summed per (zone, time); running sums inside each
+    (zone, hour) plus offsets from the hourly totals give the counters, and the
+    event rows are re-expanded from the per-time counts, so the events are not
+    joined back onto the result.
     """
     per_time = (
         counted.select(
@@ -102,36 +106,31 @@ def running_zone_counters(counted: DataFrame, regs: DataFrame) -> DataFrame:
         .withColumns({"_hour": hour_index("ts"), "week_start": week_start("ts"), "month_start": month_start("ts")})
     )
     in_hour = Window.partitionBy("zone_id", "_hour").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_time = per_time.withColumns({f"_in_{n}": F.sum(n).over(in_hour) for n in COUNTERS})
+    running = per_time.withColumns({f"_in_{n}": F.sum(n).over(in_hour) for n in COUNTERS})
 
-    hourly = per_time.groupBy("zone_id", "_hour", "week_start", "month_start").agg(
-        *[F.sum(n).alias(n) for n in COUNTERS]
-    )
+    hourly = per_time.groupBy("zone_id", "_hour", "week_start", "month_start").agg(*[F.sum(n).alias(n) for n in COUNTERS])
     before = Window.unboundedPreceding, -1
     wk = Window.partitionBy("zone_id", "week_start").orderBy("_hour").rowsBetween(*before)
     mo = Window.partitionBy("zone_id", "month_start").orderBy("_hour").rowsBetween(*before)
-    hourly = hourly.select(
+    offsets = hourly.select(
         "zone_id",
         "_hour",
         *[F.coalesce(F.sum(n).over(wk), F.lit(0)).alias(f"_wk_{n}") for n in COUNTERS],
         *[F.coalesce(F.sum(n).over(mo), F.lit(0)).alias(f"_mo_{n}") for n in COUNTERS],
     )
-    running = per_time.join(hourly, ["zone_id", "_hour"]).select(
-        "zone_id",
-        "ts",
-        "week_start",
-        "month_start",
-        *[(F.col(f"_wk_{n}") + F.col(f"_in_{n}")).cast("long").alias(f"week_{n}") for n in COUNTERS],
-        *[(F.col(f"_mo_{n}") + F.col(f"_in_{n}")).cast("long").alias(f"month_{n}") for n in COUNTERS],
+    types = F.concat(
+        F.array_repeat(F.lit("message"), F.col("message").cast("int")),
+        F.array_repeat(F.lit("reaction"), F.col("reaction").cast("int")),
+        F.array_repeat(F.lit("subscription"), F.col("subscription").cast("int")),
     )
-    return counted.select("zone_id", "ts", "event_type").join(running, ["zone_id", "ts"]).select(
+    return running.join(offsets, ["zone_id", "_hour"]).select(
         "zone_id",
         "ts",
-        "event_type",
+        F.explode(types).alias("event_type"),
         "week_start",
         "month_start",
         F.weekofyear("week_start").alias("week"),
         F.month("month_start").alias("month"),
-        *[f"week_{n}" for n in COUNTERS],
-        *[f"month_{n}" for n in COUNTERS],
+        *[(F.col(f"_wk_{n}") + F.col(f"_in_{n}")).cast("long").alias(f"week_{n}") for n in COUNTERS],
+        *[(F.col(f"_mo_{n}") + F.col(f"_in_{n}")).cast("long").alias(f"month_{n}") for n in COUNTERS],
     )

@@ -91,42 +91,42 @@ def stays(zoned: DataFrame) -> DataFrame:
 
 
 def with_neighbours(stay_rows: DataFrame) -> DataFrame:
-    """Attach the previous stay's ``last_ts`` and the next stay's ``first_ts`` to each stay.
+    """Attach the previous stay's ``last_ts`` and the next stay's ``first_ts`` and ``zone_id``.
 
-    Instead of a window over all stays of a user, each stay is projected three
-    times, keyed by its own number and by the numbers of its two neighbours, and
-    the projections are combined in a single aggregation keyed by
-    ``(user_id, stay_seq)``, which spreads evenly however many stays a user has.
+    Instead of a window over all stays of a user, each stay is exploded once
+    into three rows keyed by its own number and by the numbers of its two
+    neighbours, and a single aggregation keyed by ``(user_id, stay_seq)``
+    reassembles them. It reads the stays once and spreads evenly however many
+    stays a user has.
     """
-    base = stay_rows.select(
-        "user_id",
-        "stay_seq",
-        F.struct(*[c for c in stay_rows.columns if c not in ("user_id", "stay_seq")]).alias("_self"),
-        F.lit(None).cast("timestamp_ntz").alias("prev_last_ts"),
-        F.lit(None).cast("timestamp_ntz").alias("next_first_ts"),
-    )
-    as_prev = stay_rows.select(
-        "user_id",
-        (F.col("stay_seq") + 1).alias("stay_seq"),
-        F.lit(None).cast(base.schema["_self"].dataType).alias("_self"),
-        F.col("last_ts").alias("prev_last_ts"),
-        F.lit(None).cast("timestamp_ntz").alias("next_first_ts"),
-    )
-    as_next = stay_rows.select(
-        "user_id",
-        (F.col("stay_seq") - 1).alias("stay_seq"),
-        F.lit(None).cast(base.schema["_self"].dataType).alias("_self"),
-        F.lit(None).cast("timestamp_ntz").alias("prev_last_ts"),
-        F.col("first_ts").alias("next_first_ts"),
+    payload = [c for c in stay_rows.columns if c not in ("user_id", "stay_seq")]
+    self_type = stay_rows.select(F.struct(*payload).alias("s")).schema["s"].dataType
+    none_self = F.lit(None).cast(self_type)
+    none_ts = F.lit(None).cast("timestamp_ntz")
+    none_zone = F.lit(None).cast("int")
+
+    def part(key, self_col, prev_last, next_first, next_zone):
+        return F.struct(
+            key.alias("k"), self_col.alias("s"), prev_last.alias("p"), next_first.alias("n"), next_zone.alias("z")
+        )
+
+    parts = F.array(
+        part(F.col("stay_seq"), F.struct(*payload), none_ts, none_ts, none_zone),
+        part(F.col("stay_seq") + 1, none_self, F.col("last_ts"), none_ts, none_zone),
+        part(F.col("stay_seq") - 1, none_self, none_ts, F.col("first_ts"), F.col("zone_id")),
     )
     combined = (
-        base.unionByName(as_prev)
-        .unionByName(as_next)
-        .groupBy("user_id", "stay_seq")
-        .agg(F.max("_self").alias("_self"), F.max("prev_last_ts").alias("prev_last_ts"), F.max("next_first_ts").alias("next_first_ts"))
+        stay_rows.select("user_id", F.explode(parts).alias("_x"))
+        .groupBy("user_id", F.col("_x.k").alias("stay_seq"))
+        .agg(
+            F.max("_x.s").alias("_self"),
+            F.max("_x.p").alias("prev_last_ts"),
+            F.max("_x.n").alias("next_first_ts"),
+            F.max("_x.z").alias("next_zone_id"),
+        )
         .where(F.col("_self").isNotNull())
     )
-    return combined.select("user_id", "stay_seq", "_self.*", "prev_last_ts", "next_first_ts")
+    return combined.select("user_id", "stay_seq", "_self.*", "prev_last_ts", "next_first_ts", "next_zone_id")
 
 
 def stay_durations(stay_rows: DataFrame, single_start: str = "previous", last_stay_hours: int = 24) -> DataFrame:

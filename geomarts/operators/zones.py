@@ -35,50 +35,64 @@ _BEST = StructType(
 )
 
 
-def _collect_zones(zones: DataFrame, limit: int) -> list | None:
-    """Zone rows ordered by id, or None when there are more than ``limit``."""
-    rows = zones.select("zone_id", "city", "lat", "lon", "timezone").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(rows, key=lambda r: r["zone_id"])
+_ZONE_ROWS: dict = {}
 
 
-def _pick_nearest(points: DataFrame, distances: list[Column], rows: list, keep_city: bool) -> DataFrame:
-    """Add the zone with the smallest distance; ties go to the smaller zone id.
+def forget_zone_rows() -> None:
+    """Drop remembered zone rows; every job starts with this so a changed city table is re-read."""
+    _ZONE_ROWS.clear()
 
-    The distances form one array; its minimum and the first position holding
-    that minimum (zones are sorted by id) give distance and zone, and the
-    zone's name and time zone are read from literal arrays at that position.
-    Spark orders NaN after every number and treats NaN as equal to NaN, so NaN
-    only wins when every distance is NaN; null coordinates give nulls.
+
+def _collect_zones(zones: DataFrame, limit: int) -> list | None:
+    """Zone rows ordered by id, or None when there are more than ``limit``.
+
+    At most ``limit + 1`` rows ever reach the driver. The rows are remembered per
+    zone plan within the session, so a job that assigns zones several times
+    collects the dimension once.
     """
-    if not rows:
-        out = points.withColumns(
-            {"zone_id": F.lit(None).cast("int"), "city": F.lit(None).cast("string"),
-             "timezone": F.lit(None).cast("string"), "distance_km": F.lit(None).cast("double")}
-        )
-        return out if keep_city else out.drop("city", "timezone")
-    out = points.withColumn("_ds", F.array(*distances))
-    out = out.withColumn("distance_km", F.array_min("_ds"))
-    out = out.withColumn(
-        "_pos", F.when(F.col("distance_km").isNotNull(), F.array_position("_ds", F.col("distance_km"))).cast("int")
-    ).drop("_ds")
-    found = F.col("_pos") > 0
+    picked = zones.select("zone_id", "city", "lat", "lon", "timezone")
+    key = (id(zones.sparkSession), picked.semanticHash(), limit)
+    if key not in _ZONE_ROWS:
+        rows = picked.limit(limit + 1).collect()
+        _ZONE_ROWS[key] = None if len(rows) > limit else sorted(rows, key=lambda r: r["zone_id"])
+    return _ZONE_ROWS[key]
 
-    def lookup(values: Column) -> Column:
-        return F.when(found, F.element_at(values, F.col("_pos")))
 
-    cols = {"zone_id": lookup(F.array(*[F.lit(r["zone_id"]).cast("int") for r in rows]))}
-    if keep_city:
-        cols["city"] = lookup(F.array(*[F.lit(r["city"]).cast("string") for r in rows]))
-        cols["timezone"] = lookup(F.array(*[F.lit(r["timezone"]).cast("string") for r in rows]))
-    return out.withColumns(cols).drop("_pos")
+def _num(x: float) -> str:
+    """A double literal in Spark SQL text, exact to the last bit."""
+    return f"({float(x)!r}D)"
 
 
-def _reorder(out: DataFrame, points: DataFrame, keep_city: bool) -> DataFrame:
-    added = ["zone_id", "city", "timezone", "distance_km"] if keep_city else ["zone_id", "distance_km"]
-    base = [c for c in points.columns if c not in added]
-    return out.select(*base, *added)
+def _pick_nearest(points: DataFrame, distance_sql: list[str], rows: list, zones: DataFrame | None) -> DataFrame:
+    """Add the zone with the smallest distance; ties go to the smaller zone id.
+
+    The distances form one array expression (given as SQL text, so the plan is
+    built with a handful of calls however many zones there are). Its minimum and
+    the first position holding it (zones sorted by id) give distance and zone.
+    Spark orders NaN after every number and treats NaN as equal to NaN, so NaN
+    only wins when every distance is NaN; null coordinates give nulls. City and
+    time zone come from a broadcast join with the zone table, whose size was
+    checked before its rows were collected.
+    """
+    base = [F.col(c) for c in points.columns if c not in ("zone_id", "city", "timezone", "distance_km")]
+    if not rows:
+        nulls = [F.lit(None).cast("int").alias("zone_id")]
+        if zones is not None:
+            nulls += [F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("timezone")]
+        return points.select(*base, *nulls, F.lit(None).cast("double").alias("distance_km"))
+    ids = ", ".join(str(int(r["zone_id"])) for r in rows)
+    picked = points.select(*base, F.expr("array(" + ", ".join(distance_sql) + ")").alias("_ds")).select(
+        *base,
+        F.expr(
+            "CASE WHEN array_min(_ds) IS NOT NULL "
+            f"THEN element_at(array({ids}), CAST(array_position(_ds, array_min(_ds)) AS INT)) END"
+        ).cast("int").alias("zone_id"),
+        F.array_min("_ds").alias("distance_km"),
+    )
+    if zones is None:
+        return picked
+    names = zones.select("zone_id", "city", "timezone")
+    return picked.join(F.broadcast(names), "zone_id", "left").select(*base, "zone_id", "city", "timezone", "distance_km")
 
 
 def assign_zone(
@@ -91,23 +105,22 @@ def assign_zone(
     """Add ``zone_id, city, timezone, distance_km`` of the nearest zone to every row.
 
     Ties in distance go to the smaller zone id. Rows without coordinates keep
-    null zone columns. The row count is unchanged.
+    null zone columns. The row count is unchanged. Zone coordinates are folded
+    in as constants (radians and cosines computed once on the driver).
     """
     rows = _collect_zones(zones, max_inline)
     if rows is None:
         return assign_zone_by_grid(points, zones, lat, lon)
-    prepared = points.withColumns(
-        {"_prad": F.radians(F.col(lat)), "_lrad": F.radians(F.col(lon))}
-    ).withColumn("_pcos", F.cos(F.col("_prad")))
+    la, lo = f"radians(`{lat}`)", f"radians(`{lon}`)"
     dists = []
     for r in rows:
         p0 = math.radians(r["lat"])
-        a = F.pow(F.sin((F.lit(p0) - F.col("_prad")) / 2), 2) + F.lit(math.cos(p0)) * F.col("_pcos") * F.pow(
-            F.sin((F.lit(math.radians(r["lon"])) - F.col("_lrad")) / 2), 2
+        a = (
+            f"pow(sin(({_num(p0)} - {la}) / 2), 2) + {_num(math.cos(p0))} * cos({la}) "
+            f"* pow(sin(({_num(math.radians(r['lon']))} - {lo}) / 2), 2)"
         )
-        dists.append(F.lit(2.0 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.when(a > 1.0, F.lit(1.0)).otherwise(a))))
-    out = _pick_nearest(prepared, dists, rows, keep_city=True).drop("_prad", "_lrad", "_pcos")
-    return _reorder(out, points, keep_city=True)
+        dists.append(f"{_num(2.0 * EARTH_RADIUS_KM)} * asin(sqrt(CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END))")
+    return _pick_nearest(points, dists, rows, zones)
 
 
 def assign_zone_as_written(
@@ -121,9 +134,13 @@ def assign_zone_as_written(
     rows = _collect_zones(zones, max_inline)
     if rows is None:
         raise ValueError(f"the legacy zone assignment supports at most {max_inline} zones")
-    dists = [haversine_as_written(F.col(lat), F.col(lon), F.lit(r["lat"]), F.lit(r["lon"])) for r in rows]
-    out = _pick_nearest(points, dists, rows, keep_city=False)
-    return _reorder(out, points, keep_city=False)
+    la, lo = f"`{lat}`", f"`{lon}`"
+    dists = [
+        f"{_num(2.0 * EARTH_RADIUS_KM)} * asin(sqrt(pow(sin(({_num(r['lat'])} - {la}) / 2), 2) "
+        f"+ cos({_num(r['lat'])}) * cos({la}) * pow(sin(({_num(r['lon'])} - {lo}) / 2), 2)))"
+        for r in rows
+    ]
+    return _pick_nearest(points, dists, rows, None)
 
 
 def _cell(x: Column, y: Column, z: Column, size: float) -> Column:
