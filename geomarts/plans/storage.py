@@ -91,3 +91,24 @@ def upsert_buckets(
 
 def read_buckets(spark: SparkSession, path: str, bucket_col: str = "key_bucket") -> DataFrame:
     return spark.read.parquet(path).drop(bucket_col)
+
+
+def merge_into_buckets(
+    spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], reduce, buckets: int = 64, bucket_col: str = "key_bucket"
+) -> None:
+    """Fold ``incoming`` rows into a hash-bucketed Parquet folder with ``reduce``.
+
+    ``reduce`` receives the stored rows of the touched buckets together with the
+    incoming rows and returns the merged rows (for example the latest value
+    per key, or distinct rows). With an idempotent ``reduce`` a replayed batch
+    leaves the folder unchanged.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+    fresh = incoming.withColumn(bucket_col, bucket)
+    if path_exists(spark, path):
+        touched = fresh.select(bucket_col).distinct()
+        current = spark.read.parquet(path).join(touched, bucket_col, "left_semi")
+        merged = reduce(current.unionByName(fresh.select(*current.columns))).checkpoint()
+    else:
+        merged = reduce(fresh)
+    overwrite_parquet(merged.select(*fresh.columns), path, partition_by=[bucket_col])

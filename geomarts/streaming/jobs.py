@@ -205,3 +205,69 @@ def stream_zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame
         "subscriptions",
         F.coalesce("registrations", F.lit(0)).cast("long").alias("registrations"),
     )
+
+
+def _latest_position(rows: DataFrame) -> DataFrame:
+    best = F.max(F.struct("ts", "message_id", "lat", "lon")).alias("_p")
+    return rows.groupBy("user_id", "key_bucket").agg(best).select("user_id", "_p.*", "key_bucket")
+
+
+def friend_recommendation_stream(
+    raw_stream: DataFrame, zones: DataFrame, out: str, checkpoint: str, trigger: dict, radius_km: float = 1.0
+) -> None:
+    """Keep the friend mart at ``out/mart`` current as events arrive.
+
+    Each micro-batch folds its latest positions, memberships and contact pairs
+    into bucketed state folders (idempotent merges), then rebuilds the mart
+    from that state, whose size follows the number of users and channels, not
+    the log. The mart folder is swapped in all-or-nothing, so pairs that gained
+    a contact or moved apart disappear. ``processed_dttm`` is kept for pairs
+    whose row did not change.
+    """
+    from geomarts.operators import mobility, social
+    from geomarts.operators.zones import assign_zone
+    from geomarts.plans.storage import merge_into_buckets, path_exists, replace_folder
+
+    events = normalize_events(raw_stream)
+
+    def process(batch: DataFrame, _batch_id: int) -> None:
+        spark = batch.sparkSession
+        positions = mobility.last_position(messages_with_sender(batch))
+        merge_into_buckets(spark, f"{out}/positions", positions, ["user_id"], _latest_position)
+        members = social.memberships(batch).select("channel_id", "user_id")
+        merge_into_buckets(spark, f"{out}/memberships", members, ["channel_id", "user_id"], lambda d: d.distinct())
+        pairs = social.contact_edges(batch).select("user_left", "user_right")
+        merge_into_buckets(spark, f"{out}/contacts", pairs, ["user_left", "user_right"], lambda d: d.distinct())
+
+        if not path_exists(spark, f"{out}/positions"):
+            return
+        pos = read_buckets(spark, f"{out}/positions")
+        mem = read_buckets(spark, f"{out}/memberships") if path_exists(spark, f"{out}/memberships") else members.limit(0)
+        con = read_buckets(spark, f"{out}/contacts") if path_exists(spark, f"{out}/contacts") else pairs.limit(0)
+        near = social.nearby_pairs(pos, radius_km).select("user_left", "user_right")
+        kept = social.exclude_contacts(social.share_a_channel(near, mem), con)
+        located = assign_zone(pos, zones).select(
+            F.col("user_id").alias("user_left"), "zone_id", local_time("ts", "timezone").alias("local_time")
+        )
+        fresh = kept.join(located, "user_left")
+        if path_exists(spark, f"{out}/mart"):
+            before = spark.read.parquet(f"{out}/mart")
+            stamp = F.coalesce(F.col("_old"), F.current_timestamp())
+            fresh = fresh.join(
+                before.select("user_left", "user_right", "zone_id", "local_time", F.col("processed_dttm").alias("_old")),
+                ["user_left", "user_right", "zone_id", "local_time"],
+                "left",
+            ).withColumn("processed_dttm", stamp)
+        else:
+            fresh = fresh.withColumn("processed_dttm", F.current_timestamp())
+        replace_folder(spark, fresh.select("user_left", "user_right", "processed_dttm", "zone_id", "local_time").checkpoint(), f"{out}/mart")
+
+    _run(events.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(process).start())
+
+
+def stream_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Friend recommendations kept current from the streamed log."""
+    ds, raw = _source(spark, data_dir)
+    out = work_path(spark, "stream-friends")
+    friend_recommendation_stream(raw, ds.zones(spark), out, f"{out}/_checkpoint", TRIGGER)
+    return spark.read.parquet(f"{out}/mart")
