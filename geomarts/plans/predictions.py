@@ -191,3 +191,110 @@ def stay_point_clusters(
     from geomarts.operators.zones import assign_zone
 
     return assign_zone(places, zones).select("place_id", "zone_id", "city", "lat", "lon", "cells", "messages")
+
+
+# ---------------------------------------------------------------- friend link prediction
+
+LINK_FEATURES = ["distance_km", "shared_channels", "jaccard", "common_contacts", "min_degree", "max_degree", "same_zone"]
+
+
+def link_candidates(events: DataFrame, zones: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Nearby co-subscribing pairs without a contact, with pair features, over the given events."""
+    from geomarts.operators import social
+
+    positions = mobility.last_position(_messages(events))
+    members = social.memberships(events).select("channel_id", "user_id")
+    contacts = social.contact_edges(events).select("user_left", "user_right")
+    near = social.nearby_pairs(positions, radius_km)
+    pairs = social.exclude_contacts(near, contacts)
+    m = members
+    shared = (
+        pairs.select("user_left", "user_right")
+        .join(m.withColumnRenamed("user_id", "user_left"), "user_left")
+        .join(m.withColumnRenamed("user_id", "user_right"), ["user_right", "channel_id"])
+        .groupBy("user_left", "user_right")
+        .agg(F.count(F.lit(1)).alias("shared_channels"))
+    )
+    per_user = m.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ch"))
+    both = contacts.select(F.col("user_left").alias("a"), F.col("user_right").alias("b")).unionByName(
+        contacts.select(F.col("user_right").alias("a"), F.col("user_left").alias("b"))
+    )
+    degree = both.groupBy(F.col("a").alias("user_id")).agg(F.count(F.lit(1)).alias("_deg"))
+    common = (
+        shared.select("user_left", "user_right")
+        .join(both.select(F.col("a").alias("user_left"), F.col("b").alias("_c")), "user_left")
+        .join(both.select(F.col("a").alias("user_right"), F.col("b").alias("_c")), ["user_right", "_c"])
+        .groupBy("user_left", "user_right")
+        .agg(F.count(F.lit(1)).alias("common_contacts"))
+    )
+    zone_of = assign_zone_for_users(positions, zones)
+    out = (
+        shared.join(near, ["user_left", "user_right"])
+        .join(common, ["user_left", "user_right"], "left")
+        .join(per_user.select(F.col("user_id").alias("user_left"), F.col("_ch").alias("_cl")), "user_left")
+        .join(per_user.select(F.col("user_id").alias("user_right"), F.col("_ch").alias("_cr")), "user_right")
+        .join(degree.select(F.col("user_id").alias("user_left"), F.col("_deg").alias("_dl")), "user_left", "left")
+        .join(degree.select(F.col("user_id").alias("user_right"), F.col("_deg").alias("_dr")), "user_right", "left")
+        .join(zone_of.select(F.col("user_id").alias("user_left"), F.col("zone_id").alias("_zl")), "user_left")
+        .join(zone_of.select(F.col("user_id").alias("user_right"), F.col("zone_id").alias("_zr")), "user_right")
+    )
+    return out.select(
+        "user_left",
+        "user_right",
+        "distance_km",
+        F.col("shared_channels").cast("double").alias("shared_channels"),
+        (F.col("shared_channels") / (F.col("_cl") + F.col("_cr") - F.col("shared_channels"))).alias("jaccard"),
+        F.coalesce("common_contacts", F.lit(0)).cast("double").alias("common_contacts"),
+        F.least(F.coalesce("_dl", F.lit(0)), F.coalesce("_dr", F.lit(0))).cast("double").alias("min_degree"),
+        F.greatest(F.coalesce("_dl", F.lit(0)), F.coalesce("_dr", F.lit(0))).cast("double").alias("max_degree"),
+        (F.col("_zl") == F.col("_zr")).cast("double").alias("same_zone"),
+    )
+
+
+def assign_zone_for_users(positions: DataFrame, zones: DataFrame) -> DataFrame:
+    from geomarts.operators.zones import assign_zone
+
+    return assign_zone(positions, zones).select("user_id", "zone_id")
+
+
+def friend_link_prediction(
+    spark: SparkSession, data_dir: str, cutoff_quantile: float = 0.75, radius_km: float = 1.0
+) -> DataFrame:
+    """Score today's friend candidates by how likely they are to start messaging.
+
+    Training pairs are the candidates as of a cutoff (by default the time by
+    which three quarters of the timed messages were sent), built from the
+    events up to the cutoff; a pair is positive when the two users exchange a
+    message after it. A logistic regression on distance, shared channels,
+    Jaccard, common contacts, degrees and same-zone then scores the candidates
+    built from all events.
+    """
+    from pyspark.ml.classification import LogisticRegression
+
+    events, zones = _inputs(spark, data_dir)
+    timed_msgs = events.where((F.col("event_type") == "message") & F.col("ts").isNotNull())
+    cutoff = timed_msgs.select(
+        F.percentile_approx(F.unix_micros(F.col("ts").cast("timestamp")), cutoff_quantile, 10000).alias("q")
+    ).first()["q"]
+    if cutoff is None:
+        return spark.createDataFrame([], "user_left bigint, user_right bigint, score double")
+    cut = F.timestamp_micros(F.lit(cutoff)).cast("timestamp_ntz")
+    before = events.where(F.col("ts").isNotNull() & (F.col("ts") <= cut))
+    after = events.where(F.col("ts") > cut)
+    from geomarts.operators import social
+
+    later = social.contact_edges(after).select("user_left", "user_right", F.lit(1.0).alias("label"))
+    train = link_candidates(before, zones, radius_km).join(later, ["user_left", "user_right"], "left").fillna(0.0, ["label"])
+    assembler = VectorAssembler(inputCols=LINK_FEATURES, outputCol="features", handleInvalid="keep")
+    train = checkpointed(assembler.transform(train.fillna(0.0, LINK_FEATURES)))
+    current = assembler.transform(link_candidates(events, zones, radius_km).fillna(0.0, LINK_FEATURES))
+    labels = {r["label"] for r in train.select("label").distinct().collect()}
+    if len(labels) < 2:
+        scored = current.withColumn("score", F.lit(float(labels.pop()) if labels else 0.0))
+    else:
+        positives = train.where(F.col("label") == 1.0).count()
+        total = train.count()
+        weight = F.when(F.col("label") == 1.0, F.lit((total - positives) / max(positives, 1))).otherwise(F.lit(1.0))
+        model = LogisticRegression(maxIter=100, regParam=0.01, weightCol="weight").fit(train.withColumn("weight", weight))
+        scored = model.transform(current).withColumn("score", vector_to_array("probability")[1])
+    return scored.select("user_left", "user_right", *LINK_FEATURES, "score")

@@ -75,3 +75,14 @@ def test_stay_point_clusters_are_dense_and_disjoint(spark, inputs):
     places = predictions.stay_point_clusters(spark, folder).toPandas()
     assert places["place_id"].is_unique
     assert (places["messages"] >= 10).all() and (places["cells"] >= 1).all()
+
+
+def test_link_scores_cover_the_friend_candidates(spark, inputs):
+    folder, _, _ = inputs
+    from geomarts.plans import social
+
+    scored = predictions.friend_link_prediction(spark, folder)
+    pairs = {(r.user_left, r.user_right) for r in scored.collect()}
+    mart = {(r.user_left, r.user_right) for r in social.friend_recommendation_mart(spark, folder).collect()}
+    assert pairs == mart
+    assert scored.where((F.col("score") < 0) | (F.col("score") > 1) | F.col("score").isNull()).count() == 0
