@@ -220,10 +220,23 @@ def link_candidates(events: DataFrame, zones: DataFrame, radius_km: float = 1.0)
         contacts.select(F.col("user_right").alias("a"), F.col("user_left").alias("b"))
     )
     degree = both.groupBy(F.col("a").alias("user_id")).agg(F.count(F.lit(1)).alias("_deg"))
-    common = (
+    # Common contacts: walk from the endpoint with fewer contacts and check the other endpoint's edges,
+    # so a pair involving a very connected account costs the smaller degree, not the larger.
+    with_deg = (
         shared.select("user_left", "user_right")
-        .join(both.select(F.col("a").alias("user_left"), F.col("b").alias("_c")), "user_left")
-        .join(both.select(F.col("a").alias("user_right"), F.col("b").alias("_c")), ["user_right", "_c"])
+        .join(degree.select(F.col("user_id").alias("user_left"), F.col("_deg").alias("_dl")), "user_left", "left")
+        .join(degree.select(F.col("user_id").alias("user_right"), F.col("_deg").alias("_dr")), "user_right", "left")
+    )
+    left_smaller = F.coalesce(F.col("_dl"), F.lit(0)) <= F.coalesce(F.col("_dr"), F.lit(0))
+    walk = with_deg.select(
+        "user_left",
+        "user_right",
+        F.when(left_smaller, F.col("user_left")).otherwise(F.col("user_right")).alias("a"),
+        F.when(left_smaller, F.col("user_right")).otherwise(F.col("user_left")).alias("_other"),
+    )
+    common = (
+        walk.join(both, "a")
+        .join(both.select(F.col("a").alias("_other"), F.col("b")), ["_other", "b"])
         .groupBy("user_left", "user_right")
         .agg(F.count(F.lit(1)).alias("common_contacts"))
     )

@@ -7,17 +7,23 @@ a data folder laid out as in ``GeoDataset.in_folder``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators import mobility, sequences
-from geomarts.operators.normalize import EVENT_COLUMNS, messages_with_sender as _messages
+from geomarts.operators.normalize import EVENT_COLUMNS, messages_with_sender as _messages, normalize_zones, rejected_zones
 from geomarts.operators.zones import assign_zone, assign_zone_as_written, zone_distance_matrix as _matrix
 from geomarts.plans import sql
 from geomarts.session import prepare_session
 from geomarts.sources.dataset import GeoDataset
 
 
+# At most this many rejected city rows are listed in the run log.
+MAX_REPORTED_REJECTIONS = 1000
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     prepare_session(spark)
     ds = GeoDataset.in_folder(data_dir)
@@ -48,10 +54,22 @@ def events_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*EVENT_COLUMNS)
 
 
+def report_rejected_zones(raw_cities: DataFrame, logger: logging.Logger | None = None) -> list:
+    """Log the city rows left out of the zone dimension and return them (the city table is small and bounded)."""
+    rejected = rejected_zones(raw_cities).limit(MAX_REPORTED_REJECTIONS).collect()
+    log = logger or logging.getLogger("geomarts.zones")
+    for row in rejected:
+        log.warning("city row %s (%s) rejected: %s", row["zone_id"], row["city"], row["reason"])
+    return rejected
+
+
 def zones_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The zone dimension built from the city table with text coordinates."""
-    _, zones = _inputs(spark, data_dir)
-    return zones
+    """The zone dimension built from the city table with text coordinates; rejected rows are reported."""
+    prepare_session(spark)
+    ds = GeoDataset.in_folder(data_dir)
+    raw = ds.raw_cities(spark)
+    report_rejected_zones(raw)
+    return normalize_zones(raw)
 
 
 def messages_with_sender(spark: SparkSession, data_dir: str) -> DataFrame:
