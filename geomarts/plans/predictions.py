@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
 from geomarts.operators import graph, mobility, sequences
-from geomarts.operators.graph import _checkpointed as checkpointed
+from geomarts.session import checkpointed
 from geomarts.operators.normalize import messages_with_sender as _messages
 from geomarts.plans.profiles import _inputs, stays_of, zoned_messages_of
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from geomarts.session import checkpointed
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -83,7 +85,7 @@ def upsert_buckets(
         touched = incoming.select(bucket_col).distinct()
         current = spark.read.parquet(path).join(touched, bucket_col, "left_semi")
         kept = current.join(incoming.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(incoming.select(*current.columns)).checkpoint()
+        merged = checkpointed(kept.unionByName(incoming.select(*current.columns)))
     else:
         merged = incoming
     overwrite_parquet(merged, path, partition_by=[bucket_col])
@@ -108,7 +110,7 @@ def merge_into_buckets(
     if path_exists(spark, path):
         touched = fresh.select(bucket_col).distinct()
         current = spark.read.parquet(path).join(touched, bucket_col, "left_semi")
-        merged = reduce(current.unionByName(fresh.select(*current.columns))).checkpoint()
+        merged = checkpointed(reduce(current.unionByName(fresh.select(*current.columns))))
     else:
         merged = reduce(fresh)
     overwrite_parquet(merged.select(*fresh.columns), path, partition_by=[bucket_col])

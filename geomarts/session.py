@@ -63,3 +63,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where a plan would otherwise grow round after round (iterative
+    algorithms) or where an estimator needs a stable row order over several passes.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_base(spark))
+    return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from geomarts.operators import activity, quality
 from geomarts.operators.normalize import counted_events, messages_with_sender, normalize_events
 from geomarts.operators.zones import assign_zone
 from geomarts.plans.storage import read_buckets, upsert_buckets
-from geomarts.session import prepare_session, work_path
+from geomarts.session import checkpointed, prepare_session, work_path
 from geomarts.sources.dataset import GeoDataset
 from geomarts.sources.events import read_event_stream
 
@@ -260,7 +260,7 @@ def friend_recommendation_stream(
             ).withColumn("processed_dttm", stamp)
         else:
             fresh = fresh.withColumn("processed_dttm", F.current_timestamp())
-        replace_folder(spark, fresh.select("user_left", "user_right", "processed_dttm", "zone_id", "local_time").checkpoint(), f"{out}/mart")
+        replace_folder(spark, checkpointed(fresh.select("user_left", "user_right", "processed_dttm", "zone_id", "local_time")), f"{out}/mart")
 
     _run(events.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(process).start())
 
