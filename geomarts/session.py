@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -48,12 +49,21 @@ def prepare_session(spark: SparkSession) -> None:
 
 
 def checkpoint_base(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir)."""
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
+
+    On a cluster the setting is required: staged files and checkpoints must live
+    on storage every executor can reach. A local-mode session without the
+    setting (a developer's machine) gets a fresh scratch folder instead.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base and required:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or stage files need a shared folder"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that cut lineage or stage files need a shared folder"
+            )
+        base = tempfile.mkdtemp(prefix="geomarts-local-")
+        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/") if base else None
 
 
