@@ -52,7 +52,7 @@ def next_city_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     current = stays.where(F.col("next_first_ts").isNull()).select("user_id", "zone_id")
     predicted = predict_next_zone(transition_model(stays), current)
     names = zones.select(F.col("zone_id").alias("predicted_zone_id"), F.col("city").alias("predicted_city"))
-    return predicted.join(F.broadcast(names), "predicted_zone_id", "left").select(
+    return predicted.join(names, "predicted_zone_id", "left").select(
         "user_id", "current_zone_id", "predicted_zone_id", "predicted_city", "probability"
     )
 
@@ -139,7 +139,7 @@ def home_city_prediction(spark: SparkSession, data_dir: str, home_days: int = 27
             F.col("prediction").cast("int").alias("predicted_home_zone_id"),
             F.array_max(vector_to_array("probability")).alias("probability"),
         )
-        .join(F.broadcast(names), "predicted_home_zone_id", "left")
+        .join(names, "predicted_home_zone_id", "left")
         .select("user_id", "predicted_home_zone_id", "predicted_home_city", "probability")
     )
 

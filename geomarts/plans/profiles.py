@@ -148,7 +148,7 @@ def home_city(spark: SparkSession, data_dir: str, home_days: int = 27) -> DataFr
 
 
 def user_geo_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user mart."""
+    """The user mart: per sender, current city, home city, route, number of stays, time zone and local time."""
     events, zones = _inputs(spark, data_dir)
     return build_user_profiles(events, zones)
 

@@ -41,7 +41,7 @@ def build_friend_recommendations(
 
 
 def friend_recommendation_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Friend recommendations within 1 km."""
+    """The friend mart: users under 1 km apart who share a channel and never messaged, with zone and local time."""
     return build_friend_recommendations(*_inputs(spark, data_dir))
 
 
