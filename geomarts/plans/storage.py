@@ -32,7 +32,7 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     """Overwrite ``path``; with partition columns and dynamic mode only the partitions present are replaced."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
 
 

@@ -50,3 +50,19 @@ def test_folder_swap_keeps_readers_on_complete_versions(spark):
     assert spark.read.parquet(target).count() == 3
     assert kept and spark.read.parquet(kept).count() == 5
     assert not [n for n in os.listdir(base) if ".staging-" in n]
+
+
+def test_load_date_store_replaces_only_dates_in_the_input(spark):
+    from geomarts.plans.delivery import read_load_date_store, write_load_date_store
+
+    path = os.path.join(tempfile.mkdtemp(prefix="store-"), "store")
+    cols = "event_type string, user_id bigint, recipient_id bigint, channel_id bigint, message_id bigint, reaction_type string, message_text string, ts timestamp_ntz, lat double, lon double, load_date date"
+    import datetime as dt
+
+    def row(day, user):
+        return ("message", user, None, None, user, None, "hi", dt.datetime(2026, 1, day), 0.0, 0.0, dt.date(2026, 1, day))
+
+    write_load_date_store(spark.createDataFrame([row(1, 1), row(2, 2), row(2, 3)], cols), path)
+    write_load_date_store(spark.createDataFrame([row(2, 9)], cols), path)
+    got = sorted((r.load_date.day, r.user_id) for r in read_load_date_store(spark, path).collect())
+    assert got == [(1, 1), (2, 9)]
