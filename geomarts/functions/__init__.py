@@ -7,6 +7,7 @@ from geomarts.functions.time import (
     week_start,
     month_start,
     hour_index,
+    minute_index,
 )
 
 __all__ = [
@@ -19,4 +20,5 @@ __all__ = [
     "week_start",
     "month_start",
     "hour_index",
+    "minute_index",
 ]

@@ -47,3 +47,9 @@ def hour_index(ts) -> Column:
     """Whole hours since 1970-01-01 00:00 of a wall-clock time (no time zone involved)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")) * 24 + F.hour(ts)
+
+
+def minute_index(ts) -> Column:
+    """Whole minutes since 1970-01-01 00:00 of a wall-clock time (no time zone involved)."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return hour_index(ts).cast("long") * 60 + F.minute(ts)

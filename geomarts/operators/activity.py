@@ -3,8 +3,8 @@
 Period totals are aggregations with map-side combine. The running counters
 (one row per event) use a two-level prefix sum so that no window spans a whole
 zone-week: events are first summed per (zone, time), the sums are accumulated
-inside each (zone, hour), and hourly totals (at most 168 per zone-week and 744
-per zone-month) supply the offsets.
+inside each (zone, minute), and per-minute totals (at most 10,080 per zone-week
+and 44,640 per zone-month, whatever the data volume) supply the offsets.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.time import hour_index, month_start, week_start
+from geomarts.functions.time import minute_index, month_start, week_start
 
 COUNTERS = ("message", "reaction", "subscription", "user")
 
@@ -80,7 +80,7 @@ def running_zone_counters(counted: DataFrame, regs: DataFrame) -> DataFrame:
     A counter holds the events of the same zone and period at or before the
     event's time; events with equal times share values. Events and
     registrations are first summed per (zone, time); running sums inside each
-    (zone, hour) plus offsets from the hourly totals give the counters, and the
+    (zone, minute) plus offsets from the per-minute totals give the counters, and the
     event rows are re-expanded from the per-time counts, so the events are not
     joined back onto the result.
     """
@@ -103,18 +103,18 @@ def running_zone_counters(counted: DataFrame, regs: DataFrame) -> DataFrame:
         )
         .groupBy("zone_id", "ts")
         .agg(*[F.sum(n).alias(n) for n in COUNTERS])
-        .withColumns({"_hour": hour_index("ts"), "week_start": week_start("ts"), "month_start": month_start("ts")})
+        .withColumns({"_minute": minute_index("ts"), "week_start": week_start("ts"), "month_start": month_start("ts")})
     )
-    in_hour = Window.partitionBy("zone_id", "_hour").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_time.withColumns({f"_in_{n}": F.sum(n).over(in_hour) for n in COUNTERS})
+    in_minute = Window.partitionBy("zone_id", "_minute").orderBy("ts").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = per_time.withColumns({f"_in_{n}": F.sum(n).over(in_minute) for n in COUNTERS})
 
-    hourly = per_time.groupBy("zone_id", "_hour", "week_start", "month_start").agg(*[F.sum(n).alias(n) for n in COUNTERS])
+    per_minute = per_time.groupBy("zone_id", "_minute", "week_start", "month_start").agg(*[F.sum(n).alias(n) for n in COUNTERS])
     before = Window.unboundedPreceding, -1
-    wk = Window.partitionBy("zone_id", "week_start").orderBy("_hour").rowsBetween(*before)
-    mo = Window.partitionBy("zone_id", "month_start").orderBy("_hour").rowsBetween(*before)
-    offsets = hourly.select(
+    wk = Window.partitionBy("zone_id", "week_start").orderBy("_minute").rowsBetween(*before)
+    mo = Window.partitionBy("zone_id", "month_start").orderBy("_minute").rowsBetween(*before)
+    offsets = per_minute.select(
         "zone_id",
-        "_hour",
+        "_minute",
         *[F.coalesce(F.sum(n).over(wk), F.lit(0)).alias(f"_wk_{n}") for n in COUNTERS],
         *[F.coalesce(F.sum(n).over(mo), F.lit(0)).alias(f"_mo_{n}") for n in COUNTERS],
     )
@@ -123,7 +123,7 @@ def running_zone_counters(counted: DataFrame, regs: DataFrame) -> DataFrame:
         F.array_repeat(F.lit("reaction"), F.col("reaction").cast("int")),
         F.array_repeat(F.lit("subscription"), F.col("subscription").cast("int")),
     )
-    return running.join(offsets, ["zone_id", "_hour"]).select(
+    return running.join(offsets, ["zone_id", "_minute"]).select(
         "zone_id",
         "ts",
         F.explode(types).alias("event_type"),

@@ -3,12 +3,12 @@
 A user's messages are ordered by ``(ts, message_id, lat, lon)``, nulls first.
 A naive ``Window.partitionBy(user)`` puts every message of a user into one
 task, and a single broadcast account can hold a tenth of the log. Instead the
-sequence is cut into (user, hour) chunks:
+sequence is cut into (user, minute) chunks:
 
 1. inside each chunk a window finds zone changes between neighbouring messages;
 2. a per-chunk summary (first zone, last zone, number of changes) is a plain
    aggregation with map-side combine;
-3. a window over the chunk summaries of a user (at most one row per hour of
+3. a window over the chunk summaries of a user (at most one row per of
    the covered time span, whatever the data volume) links each chunk to the
    previous one and turns change counts into stay-number offsets;
 4. each message gets ``stay_seq = offset + (chunk starts a stay) + changes so far``.
@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from geomarts.functions.time import hour_index
+from geomarts.functions.time import minute_index
 
 ORDER_COLUMNS = ["ts", "message_id", "lat", "lon"]
 
@@ -36,7 +36,7 @@ def number_stays(zoned: DataFrame, user: str = "user_id", zone: str = "zone_id")
     A stay is a maximal run of consecutive messages in one zone; a return to a
     zone starts a new stay. Zones are compared null-safely by id.
     """
-    rows = zoned.withColumn("_chunk", hour_index("ts"))
+    rows = zoned.withColumn("_chunk", minute_index("ts"))
     in_chunk = Window.partitionBy(user, "_chunk").orderBy(*ORDER_COLUMNS)
     prev_zone = F.lag(zone).over(in_chunk)
     rows = rows.withColumn(
@@ -153,11 +153,11 @@ def stay_durations(stay_rows: DataFrame, single_start: str = "previous", last_st
 def with_previous(rows: DataFrame, payload: list[str], user: str = "user_id") -> DataFrame:
     """Add ``prev`` (a struct of ``payload``) holding each row's predecessor in the user's order.
 
-    Works chunk by chunk like ``number_stays``: a lag inside each (user, hour)
+    Works chunk by chunk like ``number_stays``: a lag inside each (user, minute)
     chunk, and for a chunk's first row the last row of the user's previous
     non-empty chunk, found by a window over the bounded per-chunk summaries.
     """
-    rows = rows.withColumn("_chunk", hour_index("ts"))
+    rows = rows.withColumn("_chunk", minute_index("ts"))
     fields = F.struct(*[F.col(c) for c in payload])
     in_chunk = Window.partitionBy(user, "_chunk").orderBy(*ORDER_COLUMNS)
     rows = rows.withColumn("_prev_in_chunk", F.lag(fields).over(in_chunk))
