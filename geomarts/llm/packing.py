@@ -117,7 +117,7 @@ def plan_windows(histogram: np.ndarray, depth: int) -> list[tuple[int, list[int]
     return plan
 
 
-def pack_pieces(pieces: DataFrame, window: int, grain: int = 8, depth: int = 3, group_rows: int = 100_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, window: int, grain: int = 8, depth: int = 3, group_rows: int = 10_000) -> DataFrame:
     """Place pieces of 1 to ``window`` tokens (column ``length``) into sequences.
 
     Adds ``sequence_id`` and ``offset``; pieces of a sequence are gapless from 0 and no

@@ -10,10 +10,14 @@ library's own encoding of the whole text.
 from __future__ import annotations
 
 import functools
+import json
 import sys
+from collections.abc import Callable
+from itertools import chain
 
 import numpy as np
 import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 from geomarts.llm.words import SpanHasher
@@ -21,6 +25,8 @@ from geomarts.llm.words import SpanHasher
 _OTHER, _LETTER, _NUMBER, _SPACE = 0, 1, 2, 3
 _TABLE_BITS = 20
 _POOL_LIMIT = 1 << 23
+_COUNT_BITS = 24
+_COUNT_MASK = (1 << _COUNT_BITS) - 1
 
 
 @functools.cache
@@ -81,46 +87,72 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
 
 
+def token_bytes(token: str) -> bytes:
+    """The bytes that a byte-level vocabulary string stands for.
+
+    Printable Latin-1 characters stand for their own byte; the other bytes, in order,
+    are written as the characters from U+0100 on.
+    """
+    return bytes(_BYTE_OF[c] for c in token)
+
+
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_OF = {chr(b): b for b in _PRINTABLE} | {chr(0x100 + i): b for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
+
+
+def merger(path: str, library: Tokenizer) -> Callable[[str], list[int]]:
+    """A function from one pre-token to its ids.
+
+    Where the file numbers its tokens in the order of their merges, ids alone say which
+    pair merges first, and the faster rank-based library gives the same ids.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    vocabulary = model["vocab"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    if merged != sorted(merged) or merged[:1] != [256]:
+        return lambda pretoken: library.encode(pretoken, add_special_tokens=False).ids
+    special = library.get_added_tokens_decoder()
+    ranks = {token_bytes(token): i for token, i in vocabulary.items() if i not in special}
+    return tiktoken.Encoding("pretoken", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 class PretokenEncoder:
     """Token ids and counts of texts through a table of known pre-tokens.
 
-    The table starts with the vocabulary strings that are one token by proof.
-    Other pre-tokens are merged by the library when they are met and kept until
-    another one needs their slot or the pool of ids is full, so memory is bounded.
+    The table starts with the vocabulary strings that are one token by proof. Other
+    pre-tokens are merged when they are met and kept until another one needs their slot
+    or the pool of ids is full, so memory is bounded.
     """
 
     def __init__(self, path: str) -> None:
-        self._library = Tokenizer.from_file(path)
-        added = self._library.get_added_tokens_decoder()
-        self._special = {t.content: i for i, t in added.items()}
+        library = Tokenizer.from_file(path)
+        self._merge = merger(path, library)
+        self._special = {t.content: i for i, t in library.get_added_tokens_decoder().items()}
         self._split = regex.compile("|".join(map(regex.escape, sorted(self._special, key=len, reverse=True))) or r"(?!)")
-        proved = whole_tokens(self._library)
+        proved = whole_tokens(library)
         ends = np.cumsum([len(text) for text, _ in proved])
         starts = np.append(0, ends[:-1])
-        self._proved_hashes = SpanHasher(code_points("".join(text for text, _ in proved)))(starts, ends)
+        self._proved_keys = SpanHasher(code_points("".join(text for text, _ in proved)))(starts, ends)
         self._proved_ids = np.array([i for _, i in proved], dtype=np.uint32)
         self._reset()
 
     def _reset(self) -> None:
         self._keys = np.zeros(1 << _TABLE_BITS, dtype=np.uint64)
-        self._first = np.zeros(1 << _TABLE_BITS, dtype=np.int64)
-        self._count = np.zeros(1 << _TABLE_BITS, dtype=np.int64)
+        # Where the ids of a key begin in the pool, and in the low bits how many they are.
+        self._place = np.zeros(1 << _TABLE_BITS, dtype=np.int64)
         self._pool = np.zeros(_POOL_LIMIT, dtype=np.uint32)
-        n = len(self._proved_ids)
-        self._pool[:n] = self._proved_ids
-        self._store(self._proved_hashes, np.arange(n), np.ones(n, dtype=np.int64))
-        self._used = n
-
-    def _store(self, keys: np.ndarray, first: np.ndarray, count: np.ndarray) -> None:
-        slot = keys >> np.uint64(64 - _TABLE_BITS)
-        _, one = np.unique(slot, return_index=True)
-        self._keys[slot[one]], self._first[slot[one]], self._count[slot[one]] = keys[one], first[one], count[one]
-
-    def _merge(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of pre-tokens by the library, one after the other, and how many each has."""
-        codes = [c.ids for c in self._library.encode_batch_fast(texts, add_special_tokens=False)]
-        count = np.fromiter(map(len, codes), dtype=np.int64, count=len(codes))
-        return np.fromiter((i for c in codes for i in c), dtype=np.uint32, count=int(count.sum())), count
+        self._used = 0
+        self._store(self._proved_keys, self._proved_ids, np.ones(len(self._proved_ids), dtype=np.int64))
+
+    def _store(self, keys: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
+        if self._used + len(ids) <= _POOL_LIMIT:
+            first = self._used + np.cumsum(count) - count
+            slot = keys >> np.uint64(64 - _TABLE_BITS)
+            self._keys[slot] = keys
+            self._place[slot] = (first << _COUNT_BITS) | count
+            self._pool[self._used : self._used + len(ids)] = ids
+            self._used += len(ids)
 
     def _plain(self, text: str, want_ids: bool) -> tuple[int, list[np.ndarray]]:
         points = code_points(text)
@@ -130,34 +162,31 @@ class PretokenEncoder:
         ends = np.append(starts[1:], len(points))
         keys = SpanHasher(points)(starts, ends)
         slot = keys >> np.uint64(64 - _TABLE_BITS)
+        place = self._place[slot]
+        count = place & _COUNT_MASK
         known = self._keys[slot] == keys
-        count = np.where(known, self._count[slot], 0)
-        first = self._first[slot]
-        pool = self._pool
-        if not known.all():
-            missing = np.flatnonzero(~known)
-            unique, one, back = np.unique(keys[missing], return_index=True, return_inverse=True)
-            chosen = missing[one]
-            ids, new_count = self._merge([text[a:b] for a, b in zip(starts[chosen].tolist(), ends[chosen].tolist())])
-            new_first = np.cumsum(new_count) - new_count
-            count[missing] = new_count[back]
+        missing = np.flatnonzero(~known)
+        merge = self._merge
+        codes = [merge(text[a:b]) for a, b in zip(starts[missing].tolist(), ends[missing].tolist())]
+        count[missing] = new_count = np.fromiter(map(len, codes), dtype=np.int64, count=len(codes))
+        ids = np.fromiter(chain.from_iterable(codes), dtype=np.uint32, count=int(new_count.sum()))
+        total = int(count.sum())
+        result = []
+        if want_ids:
+            old_count = count[known]
+            shift = np.repeat((place[known] >> _COUNT_BITS) - (np.cumsum(old_count) - old_count), old_count)
+            found = self._pool[shift + np.arange(len(shift))]
+            if len(missing):
+                looked_up = np.repeat(known, count)
+                result = [np.empty(total, dtype=np.uint32)]
+                result[0][looked_up], result[0][~looked_up] = found, ids
+            else:
+                result = [found]
+        if len(missing):
             if self._used + len(ids) > _POOL_LIMIT:
-                if want_ids:  # the hits of this text still point into the old pool
-                    pool = np.concatenate([self._pool[: self._used], ids])
-                    first[missing] = self._used + new_first[back]
                 self._reset()
-                if self._used + len(ids) > _POOL_LIMIT:
-                    new_count, ids, unique, new_first = new_count[:0], ids[:0], unique[:0], new_first[:0]
-            else:
-                first[missing] = self._used + new_first[back]
-            self._pool[self._used : self._used + len(ids)] = ids
-            self._store(unique, self._used + new_first, new_count)
-            self._used += len(ids)
-        total = int(count.sum())
-        if not want_ids:
-            return total, []
-        shift = np.repeat(first - (np.cumsum(count) - count), count)
-        return total, [pool[shift + np.arange(total)]]
+            self._store(keys[missing], ids, new_count)
+        return total, result
 
     def _parts(self, text: str, want_ids: bool) -> tuple[int, list[np.ndarray]]:
         total, found, at = 0, [], 0
