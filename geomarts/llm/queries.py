@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import packing, quality, sharding, token_counts
+from geomarts.llm import decontamination, packing, quality, repeats, sharding, token_counts, toxicity
 from geomarts.session import checkpointed
 
 SEQUENCE_TOKENS = 2048
@@ -63,3 +63,23 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.select(
         "doc_id", *quality.STATISTICS, failed.alias("base_failed"), (~failed & quality.verdict(rules)).alias("kept")
     )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the ids never serve as examples and measure the result."""
+    docs = table(spark, folder, "documents")
+    labels = table(spark, folder, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    examples = docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id")
+    scores = toxicity.score_toxicity(docs, examples)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of a document and a benchmark item whose question and answer it contains."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents after the removal of passages that an earlier document has."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))

@@ -124,6 +124,29 @@ def map_rows(df: DataFrame, rows: Callable[[Iterator[tuple]], Iterator[tuple]],
     return df.mapInArrow(run, schema)
 
 
+def map_arrays(df: DataFrame, arrays: Callable[[Iterator[tuple]], Iterator[list[np.ndarray]]], schema: str) -> DataFrame:
+    """Like ``map_rows`` for functions that turn one row into many: each result is a list of equally long columns."""
+    target = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed(pending: list[list[np.ndarray]]) -> pa.RecordBatch:
+            columns = [pa.array(np.concatenate(c), type=f.type) for c, f in zip(zip(*pending), target)]
+            return pa.RecordBatch.from_arrays(columns, schema=target)
+
+        pending: list[list[np.ndarray]] = []
+        size = 0
+        for result in arrays(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns))):
+            pending.append(result)
+            size += len(result[0])
+            if size >= 65_536:
+                yield packed(pending)
+                pending, size = [], 0
+        if pending:
+            yield packed(pending)
+
+    return df.mapInArrow(run, schema)
+
+
 def append_columns(df: DataFrame, start: Callable[[], Callable[[int], list]], schema: str) -> DataFrame:
     """Add computed columns to the rows of each partition, in their stored order.
 
@@ -145,3 +168,21 @@ def append_columns(df: DataFrame, start: Callable[[], Callable[[int], list]], sc
 def utf8(column: str = "text"):
     """The UTF-8 bytes of a text column; null counts as an empty text."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b"")).alias(column)
+
+
+class HashTable:
+    """Position of 64-bit hashes in a fixed sorted list; most absent ones cost one bit test."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        self._hashes = hashes
+        self._maybe = np.zeros(1 << 16, dtype=bool)
+        self._maybe[hashes >> np.uint64(48)] = True
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """Index of each hash in the list, or -1."""
+        result = np.full(len(hashes), -1, dtype=np.int64)
+        likely = np.flatnonzero(self._maybe[hashes >> np.uint64(48)])
+        if len(likely):
+            at = np.minimum(np.searchsorted(self._hashes, hashes[likely]), len(self._hashes) - 1)
+            result[likely] = np.where(self._hashes[at] == hashes[likely], at, -1)
+        return result
