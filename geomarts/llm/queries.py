@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontamination, packing, quality, repeats, sharding, token_counts, toxicity
+from geomarts.llm import decontamination, near_duplicates, packing, quality, repeats, sharding, token_counts, toxicity
 from geomarts.session import checkpointed
 
 SEQUENCE_TOKENS = 2048
@@ -83,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents after the removal of passages that an earlier document has."""
     return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near copies and number of links of every document (five-word shingles, Jaccard 0.8)."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))

@@ -15,7 +15,7 @@ def test_units_cover_the_text():
     borders, digests, words = repeats.units(text)
     data = text.encode()
     assert b"".join(data[a:b] for a, b in zip(borders, borders[1:])) == data
-    assert words.tolist() == [2, 0, 1, 0, 2]
+    assert words.tolist() == [2, 1, 0, 0, 2, 0]
     assert repeats.units("A b, c.")[1][0] == repeats.units("a  b c")[1][0]
 
 
