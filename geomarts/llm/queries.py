@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontamination, near_duplicates, packing, quality, repeats, sharding, token_counts, toxicity
+from geomarts.llm import decontamination, near_duplicates, packing, pseudonyms, quality, repeats, sharding, token_counts, toxicity
 from geomarts.session import checkpointed
 
 SEQUENCE_TOKENS = 2048
@@ -68,10 +68,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the ids never serve as examples and measure the result."""
     docs = table(spark, folder, "documents")
-    labels = table(spark, folder, "labels").select("doc_id", "toxic")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    examples = docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id")
-    scores = toxicity.score_toxicity(docs, examples)
+    scores = toxicity.score_toxicity(docs, docs, table(spark, folder, "labels").where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 
@@ -88,3 +86,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near copies and number of links of every document (five-word shingles, Jaccard 0.8)."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format.
+
+    The key is the session setting ``spark.corpus.pseudonymKey``; without it a fixed key is
+    used, which links values but hides them only from readers who lack this code.
+    """
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), spark.conf.get("spark.corpus.pseudonymKey", "corpus"))

@@ -37,7 +37,7 @@ def test_held_out_texts(spark):
     examples = spark.createDataFrame([*rows_with_marks(2, 800), (None, None, 1), (5, "x", None)], schema)
     held_out = rows_with_marks(3, 300)
     docs = spark.createDataFrame([*held_out, (900, None, 0), (901, "", 0), (None, "ba do", 0)], schema)
-    out = toxicity.score_toxicity(docs, examples).collect()
+    out = toxicity.score_toxicity(docs, examples, examples).collect()
     assert len(out) == 303 and all(0 <= r["score"] <= 1 for r in out)
     score = {r["doc_id"]: r["score"] for r in out}
     assert np.mean([(score[i] >= 0.5) == toxic for i, _, toxic in held_out]) > 0.97
@@ -47,4 +47,4 @@ def test_held_out_texts(spark):
 def test_no_examples(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, text string, toxic int")
-    assert [r["score"] for r in toxicity.score_toxicity(docs, none).collect()] == [0.5]
+    assert [r["score"] for r in toxicity.score_toxicity(docs, none, none).collect()] == [0.5]
