@@ -116,24 +116,27 @@ def index_examples(rows: list[tuple[int, str, int]], max_features: int = 1024) -
     return index
 
 
-def score_toxicity(docs: DataFrame, examples: DataFrame, max_examples: int = 6_000, neighbours: int = 15) -> DataFrame:
+def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, max_examples: int = 6_000, neighbours: int = 15) -> DataFrame:
     """Toxicity of every whole text: ``doc_id, score, evidence``.
 
-    ``examples`` has ``doc_id, text, toxic`` (1 or 0; other rows are left out). At most
-    ``max_examples`` of them, chosen by a hash of their id, are indexed and sent to the
+    Examples are rows of ``labels`` (``doc_id``, ``toxic`` of 1 or 0; others are left out)
+    with their text in ``texts``. At most ``max_examples``, chosen by a hash, go to the
     executors; every document is scored. ``evidence`` lists the three nearest examples
     with similarity and label. Texts without any telling word, null and empty texts get
     the rate of toxic texts among such examples. Repeated rows and null ids are scored
     like any others; further columns are ignored.
     """
+    labelled = labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    # Only the texts of these ids, at most max_examples of them, are moved at all.
+    chosen = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     rows = (
-        examples.where("toxic IN (0, 1)")
-        .select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("toxic").cast("int"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "text", "toxic")
-        .limit(max_examples)
+        texts.select("doc_id", F.col("text").cast("string"))
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy(F.col("doc_id").cast("long"))
+        .agg(F.min("text"), F.max("toxic"))
         .collect()
     )
-    shared = docs.sparkSession.sparkContext.broadcast(index_examples([tuple(r) for r in rows]))
+    shared = docs.sparkSession.sparkContext.broadcast(index_examples(sorted(map(tuple, rows))))
 
     def scored(documents):
         index = shared.value
