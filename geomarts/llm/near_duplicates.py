@@ -118,9 +118,10 @@ def near_duplicates(
         for text, *rest in documents:
             yield *rest, np.unique(shingle_hashes(word_hashes(text), shingle_words)).tobytes()
 
-    # An id that is repeated with another text is compared by one of its texts.
+    # An id that is repeated with another text is compared by one of its texts. The number of
+    # candidates has no bound, so they are never broadcast.
     with_sets = map_rows(
-        slim.withColumnRenamed("doc_id", "id").join(placed, "id").select("text", "id", "copies", "candidate_group", "blocks", "block"),
+        slim.withColumnRenamed("doc_id", "id").join(placed.hint("merge"), "id").select("text", "id", "copies", "candidate_group", "blocks", "block"),
         shingled,
         "id long, copies long, candidate_group long, blocks int, block int, shingles binary",
     )
