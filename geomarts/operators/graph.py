@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from geomarts.session import checkpointed
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node with the smallest node id of its connected component.
 
     Min-label propagation with pointer jumping: in each round a node takes the
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ).distinct()
     both = checkpointed(both)
     labels = checkpointed(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         proposals = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         spread = proposals.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
         jumped = (
@@ -42,7 +42,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, max_rounds: int = 500) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6) -> DataFrame:
     """PageRank of a directed graph (``src -> dst``, duplicate edges counted once).
 
     Rank mass of nodes without out-edges is spread evenly over all nodes, so
@@ -66,7 +66,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6, max
     )
     ranks = checkpointed(info.select("node", "out_degree", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("out_degree") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
+    while True:
         sends = weighted.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("_r")), "src").select(
             F.col("dst").alias("node"),
             F.lit(None).cast("long").alias("out_degree"),

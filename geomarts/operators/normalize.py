@@ -101,7 +101,7 @@ def counted_events(events: DataFrame) -> DataFrame:
 
 
 def _coordinate(text: Column) -> Column:
-    cleaned = F.regexp_replace(F.trim(text), ",", ".")
+    cleaned = F.regexp_replace(F.regexp_replace(text, r"^\s+|\s+\z", ""), ",", ".")
     return F.when(cleaned.rlike(DECIMAL_PATTERN), cleaned.try_cast("double"))
 
 

@@ -193,9 +193,11 @@ def top_senders_per_zone_month(spark: SparkSession, data_dir: str, top: int = 10
 def busiest_zone_weeks(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` zone-weeks by messages, with distinct senders; a distributed top-k."""
     events, zones = _inputs(spark, data_dir)
-    msgs = counted_zoned(events.where(F.col("event_type") == "message"), zones).withColumn("week_start", week_start("ts"))
-    weekly = msgs.groupBy("zone_id", "city", "week_start").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_distinct("user_id").alias("senders")
+    message = F.col("event_type") == "message"
+    weekly = (
+        counted_zoned(events, zones)
+        .groupBy("zone_id", "city", week_start("ts").alias("week_start"))
+        .agg(F.count_if(message).alias("messages"), F.count_distinct(F.when(message, F.col("user_id"))).alias("senders"))
     )
     best = weekly.orderBy(F.desc("messages"), "week_start", "zone_id").limit(top)
     return best.select(
@@ -382,8 +384,9 @@ SELECT zone_id, month_start, rank, user_id, messages, share FROM rk WHERE rank <
 
 BUSIEST_ZONE_WEEKS_SQL = sql.BASE + f""",
 wk AS (
-  SELECT zone_id, city, {_WEEK.format('ts')} AS week_start, count(*) AS messages, count(DISTINCT user_id) AS senders
-  FROM counted WHERE event_type = 'message' GROUP BY ALL
+  SELECT zone_id, city, {_WEEK.format('ts')} AS week_start, count(*) FILTER (WHERE event_type = 'message') AS messages,
+         count(DISTINCT user_id) FILTER (WHERE event_type = 'message') AS senders
+  FROM counted GROUP BY ALL
 ),
 rk AS (SELECT *, CAST(row_number() OVER (ORDER BY messages DESC, week_start, zone_id) AS INTEGER) AS rank FROM wk)
 SELECT rank, zone_id, city, week_start, messages, senders FROM rk WHERE rank <= 20"""

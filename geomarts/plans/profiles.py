@@ -21,7 +21,6 @@ from geomarts.sources.dataset import GeoDataset
 
 
 # At most this many rejected city rows are listed in the run log.
-MAX_REPORTED_REJECTIONS = 1000
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -55,8 +54,8 @@ def events_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_rejected_zones(raw_cities: DataFrame, logger: logging.Logger | None = None) -> list:
-    """Log the city rows left out of the zone dimension and return them (the city table is small and bounded)."""
-    rejected = rejected_zones(raw_cities).limit(MAX_REPORTED_REJECTIONS).collect()
+    """Log every city row left out of the zone dimension and return them all."""
+    rejected = rejected_zones(raw_cities).collect()
     log = logger or logging.getLogger("geomarts.zones")
     for row in rejected:
         log.warning("city row %s (%s) rejected: %s", row["zone_id"], row["city"], row["reason"])

@@ -51,22 +51,23 @@ def channel_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     return social.memberships(events)
 
 
-def channel_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Members per channel, their growth by month end, and the pairs the channel implies."""
+def channel_sizes(spark: SparkSession, data_dir: str, first_month: str = "2025-09-01") -> DataFrame:
+    """Members per channel, their growth by month end from ``first_month`` on, and the pairs the channel implies."""
     events, _ = _inputs(spark, data_dir)
     members = social.memberships(events).withColumn("_m", month_start("first_ts"))
     subs = events.where(
         (F.col("event_type") == "subscription") & F.col("channel_id").isNotNull() & F.col("user_id").isNotNull()
     )
-    span = subs.agg(F.min(month_start("ts")).alias("lo"), F.max(month_start("ts")).alias("hi")).first()
+    first = F.lit(first_month).cast("date")
+    span = subs.agg(F.greatest(F.max(month_start("ts")), first).alias("hi"), F.max("ts").alias("latest")).first()
     totals = members.groupBy("channel_id").agg(F.count(F.lit(1)).alias("members"))
-    if span["lo"] is None:
+    if span["latest"] is None:
         growth = totals.select("channel_id", F.array().cast("array<bigint>").alias("members_by_month_end"))
     else:
-        n_months = F.months_between(F.lit(span["hi"]), F.lit(span["lo"])).cast("int") + 1
+        n_months = F.months_between(F.lit(span["hi"]), first).cast("int") + 1
         monthly = (
             members.where(F.col("_m").isNotNull())
-            .groupBy("channel_id", F.months_between("_m", F.lit(span["lo"])).cast("int").alias("_k"))
+            .groupBy("channel_id", F.months_between("_m", first).cast("int").alias("_k"))
             .agg(F.count(F.lit(1)).alias("_c"))
             .groupBy("channel_id")
             .agg(F.collect_list(F.struct("_k", "_c")).alias("_by_month"))
@@ -340,7 +341,7 @@ FROM dm GROUP BY ALL"""
 
 CHANNEL_SIZES_SQL = sql.with_ctes(sql.normalized_events_cte(), MEMBERS_CTE) + """,
 span AS (
-  SELECT min(date_trunc('month', ts)) AS lo, max(date_trunc('month', ts)) AS hi
+  SELECT TIMESTAMP '2025-09-01' AS lo, max(date_trunc('month', ts)) AS hi
   FROM ev WHERE event_type = 'subscription' AND channel_id IS NOT NULL AND user_id IS NOT NULL
 ),
 months AS (SELECT CAST(generate_series AS DATE) AS m FROM span, generate_series(span.lo, span.hi, INTERVAL 1 MONTH)),

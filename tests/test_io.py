@@ -66,3 +66,30 @@ def test_load_date_store_replaces_only_dates_in_the_input(spark):
     write_load_date_store(spark.createDataFrame([row(2, 9)], cols), path)
     got = sorted((r.load_date.day, r.user_id) for r in read_load_date_store(spark, path).collect())
     assert got == [(1, 1), (2, 9)]
+
+
+def test_rewritten_load_date_loses_types_it_no_longer_has(spark, data_root):
+    from geomarts.operators.normalize import normalize_events
+    from geomarts.plans.delivery import read_load_date_store, write_load_date_store
+
+    raw = read_events(spark, os.path.join(data_root, "sf0.001", "geo_events.parquet"))
+    events = normalize_events(raw).where("load_date < '2025-09-15'")
+    path = os.path.join(tempfile.mkdtemp(), "store")
+    write_load_date_store(events, path)
+    days = [r[0] for r in events.where("event_type = 'reaction'").select("load_date").distinct().orderBy("load_date").limit(2).collect()]
+    rewritten = events.where(F.col("load_date").isin(days) & (F.col("event_type") != "reaction"))
+    write_load_date_store(rewritten, path)
+    store = read_load_date_store(spark, path)
+    again = F.col("load_date").isin(days)
+    assert store.where(again & (F.col("event_type") == "reaction")).count() == 0
+    assert store.where(again).count() == rewritten.count()
+    assert store.where(~again).count() == events.where(~again).count()
+
+
+def test_city_coordinates_with_tabs_and_times_with_line_breaks(spark):
+    from geomarts.functions.time import parse_utc_text
+
+    raw = spark.createDataFrame([("1", "A", "\t-33,5 ", "151.2\n", "Australia/Sydney")], "id string, city string, lat string, lng string, timezone string")
+    assert normalize_zones(raw).select("lat").first()[0] == -33.5
+    times = spark.createDataFrame([("2025-01-01 10:00:00",), ("2025-01-01 10:00:00\n",)], "t string").select(parse_utc_text("t").isNull()).collect()
+    assert [r[0] for r in times] == [False, True]
