@@ -75,10 +75,14 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     ids = parsed.where("message_id IS NOT NULL").select("message_id").distinct()
     links = stored(ids.join(parents, "message_id", "left"))
     reached = links.select("message_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("long").alias("depth"))
-    reached, before, now = stored(reached), None, -1
-    while now != before:
-        further = reached.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        reached = stored(reached.join(further, "root").select("message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth")))
-        before, now = now, reached.agg(F.coalesce(F.sum("depth"), F.lit(0))).first()[0]
+    # Only messages that have not met a root yet are joined again.
+    known, open_links = None, stored(reached)
+    while not open_links.isEmpty():
+        every = open_links if known is None else known.unionByName(open_links)
+        further = every.select(F.col("message_id").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
+        jumped = stored(open_links.join(further, "root").select("message_id", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), "more"))
+        met = jumped.where("more = 0").drop("more")
+        known, open_links = met if known is None else known.unionByName(met), jumped.where("more > 0").drop("more")
+    reached = open_links if known is None else known
     placed = reached.join(links, "message_id").select("message_id", F.col("root").alias("conversation_id"), "parent_id", "depth")
     return parsed.select("message_id", "text").join(placed, "message_id", "left").select("message_id", "conversation_id", "parent_id", "depth", "text")
