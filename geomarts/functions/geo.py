@@ -33,18 +33,6 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
 
 
-def haversine_to_point(lat, lon, lat0: float, lon0: float, radius_km: float = EARTH_RADIUS_KM) -> Column:
-    """Haversine distance from a column point to a fixed point, constants folded."""
-    p0 = math.radians(lat0)
-    cos_p0 = math.cos(p0)
-    p1 = F.radians(_col(lat))
-    dphi = F.lit(p0) - p1
-    dlmb = F.lit(math.radians(lon0)) - F.radians(_col(lon))
-    a = F.pow(F.sin(dphi / 2), 2) + F.lit(cos_p0) * F.cos(p1) * F.pow(F.sin(dlmb / 2), 2)
-    a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(a))
-
-
 def haversine_as_written(lat, lon, zlat, zlon, radius_km: float = EARTH_RADIUS_KM) -> Column:
     """The legacy distance that feeds degrees straight into the trigonometry.
 

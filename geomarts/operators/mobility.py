@@ -13,49 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geomarts.functions.time import local_time
+from geomarts.operators.zones import assign_zone
 
 
-def _ordered(*extra: str):
-    return F.struct(*[F.col(c) for c in ("ts", "message_id", "lat", "lon", *extra)])
+def _position(messages: DataFrame, choose) -> DataFrame:
+    chosen = messages.groupBy("user_id").agg(choose(F.struct("ts", "message_id", "lat", "lon")).alias("_m"))
+    return chosen.select("user_id", "_m.lat", "_m.lon", "_m.ts", "_m.message_id")
 
 
 def last_position(messages: DataFrame) -> DataFrame:
     """Each sender's latest located, timed message: ``user_id, lat, lon, ts, message_id``."""
-    return (
-        messages.groupBy("user_id")
-        .agg(F.max(_ordered()).alias("_last"))
-        .select("user_id", "_last.lat", "_last.lon", "_last.ts", "_last.message_id")
-    )
+    return _position(messages, F.max)
+
+
+def first_position(messages: DataFrame) -> DataFrame:
+    """Each sender's earliest located, timed message: ``user_id, lat, lon, ts, message_id``."""
+    return _position(messages, F.min)
 
 
-def current_city(zoned_messages: DataFrame) -> DataFrame:
+def current_city(messages: DataFrame, zones: DataFrame) -> DataFrame:
     """Zone of each sender's last message and the local time of that message."""
-    return (
-        zoned_messages.groupBy("user_id")
-        .agg(F.max(_ordered("zone_id", "city", "timezone")).alias("_last"))
-        .select(
-            "user_id",
-            F.col("_last.zone_id").alias("zone_id"),
-            F.col("_last.city").alias("act_city"),
-            F.col("_last.timezone").alias("timezone"),
-            F.col("_last.ts").alias("last_ts"),
-            local_time(F.col("_last.ts"), F.col("_last.timezone")).alias("local_time"),
-        )
+    return assign_zone(last_position(messages), zones).select(
+        "user_id",
+        "zone_id",
+        F.col("city").alias("act_city"),
+        "timezone",
+        F.col("ts").alias("last_ts"),
+        local_time(F.col("ts"), F.col("timezone")).alias("local_time"),
     )
 
 
-def registrations(zoned_messages: DataFrame) -> DataFrame:
+def registrations(messages: DataFrame, zones: DataFrame) -> DataFrame:
     """Each sender's first located, timed message: when and where the user registered."""
-    return (
-        zoned_messages.groupBy("user_id")
-        .agg(F.min(_ordered("zone_id")).alias("_first"))
-        .select(
-            "user_id",
-            F.col("_first.ts").alias("registered_ts"),
-            F.col("_first.zone_id").alias("zone_id"),
-            F.col("_first.message_id").alias("message_id"),
-        )
-    )
+    return assign_zone(first_position(messages), zones).select("user_id", F.col("ts").alias("registered_ts"), "zone_id", "message_id")
 
 
 def _home_choice(home_days: int):

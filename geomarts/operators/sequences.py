@@ -1,19 +1,11 @@
 """Per-user message sequences: runs of one zone (stays) without one task per user.
 
 A user's messages are ordered by ``(ts, message_id, lat, lon)``, nulls first.
-A naive ``Window.partitionBy(user)`` puts every message of a user into one
-task, and a single broadcast account can hold a tenth of the log. Instead the
-sequence is cut into (user, minute) chunks:
-
-1. inside each chunk a window finds zone changes between neighbouring messages;
-2. a per-chunk summary (first zone, last zone, number of changes) is a plain
-   aggregation with map-side combine;
-3. a window over the chunk summaries of a user (at most one row per of
-   the covered time span, whatever the data volume) links each chunk to the
-   previous one and turns change counts into stay-number offsets;
-4. each message gets ``stay_seq = offset + (chunk starts a stay) + changes so far``.
-
-Stays are then an aggregation over ``(user_id, stay_seq)``.
+A window over all messages of a user would put a broadcast account with a tenth of the
+log into one task. Instead messages are first reduced to runs of one zone inside each
+(user, minute). A user who stays put has one run a minute, whatever the number of messages.
+A window over these runs then joins them to stays. Both steps read the messages once,
+and all that follows keeps the partitioning by user.
 """
 
 from __future__ import annotations
@@ -30,103 +22,51 @@ def _order_struct():
     return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
 
 
-def number_stays(zoned: DataFrame, user: str = "user_id", zone: str = "zone_id") -> DataFrame:
-    """Add ``stay_seq`` (1, 2, ...) to every located, timed message of a user.
-
-    A stay is a maximal run of consecutive messages in one zone; a return to a
-    zone starts a new stay. Zones are compared null-safely by id.
-    """
-    rows = zoned.withColumn("_chunk", minute_index("ts"))
-    in_chunk = Window.partitionBy(user, "_chunk").orderBy(*ORDER_COLUMNS)
-    prev_zone = F.lag(zone).over(in_chunk)
-    rows = rows.withColumn(
-        "_change", F.when(F.lag("ts").over(in_chunk).isNull(), 0).otherwise((~prev_zone.eqNullSafe(F.col(zone))).cast("int"))
-    ).withColumn(
-        "_changes_so_far", F.sum("_change").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-
-    order = _order_struct()
-    chunks = rows.groupBy(user, "_chunk").agg(
-        F.min_by(F.col(zone), order).alias("_first_zone"),
-        F.max_by(F.col(zone), order).alias("_last_zone"),
-        F.sum("_change").alias("_chunk_changes"),
-    )
-    by_user = Window.partitionBy(user).orderBy("_chunk")
-    starts = F.when(
-        F.lag("_chunk").over(by_user).isNull(), 1
-    ).otherwise((~F.lag("_last_zone").over(by_user).eqNullSafe(F.col("_first_zone"))).cast("int"))
-    chunks = chunks.withColumn("_starts", starts).withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum(F.col("_starts") + F.col("_chunk_changes")).over(
-                by_user.rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    return (
-        rows.join(chunks.select(user, "_chunk", "_starts", "_offset"), [user, "_chunk"])
-        .withColumn("stay_seq", (F.col("_offset") + F.col("_starts") + F.col("_changes_so_far")).cast("int"))
-        .drop("_chunk", "_change", "_changes_so_far", "_starts", "_offset")
-    )
-
-
 def stays(zoned: DataFrame) -> DataFrame:
     """One row per stay: ``user_id, stay_seq, zone_id, city, timezone, first_ts, last_ts, n_messages``.
 
-    ``single`` marks a stay whose rows all share one order key, i.e. one message
-    and its re-delivered copies; copies are counted in ``n_messages``.
+    A stay is a maximal run of consecutive located, timed messages in one zone; a return to a
+    zone starts a new stay. Zones are compared null-safely by id. ``single`` marks a stay
+    whose rows all share one order key, i.e. one message and its re-delivered copies; copies
+    are counted in ``n_messages``.
     """
-    numbered = number_stays(zoned)
-    order = _order_struct()
-    return numbered.groupBy("user_id", "stay_seq").agg(
-        F.first("zone_id").alias("zone_id"),
-        F.first("city").alias("city"),
-        F.first("timezone").alias("timezone"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-        F.count(F.lit(1)).alias("n_messages"),
-        (F.min(order) == F.max(order)).alias("single"),
+    in_minute = Window.partitionBy("user_id", "_minute").orderBy(*ORDER_COLUMNS)
+    moved = F.lag("ts").over(in_minute).isNotNull() & ~F.lag("zone_id").over(in_minute).eqNullSafe(F.col("zone_id"))
+    so_far = Window.unboundedPreceding, Window.currentRow
+    place = [F.first(c).alias(c) for c in ("zone_id", "city", "timezone")]
+    runs = (
+        zoned.withColumn("_minute", minute_index("ts"))
+        .withColumn("_moved", moved.cast("int"))
+        .withColumn("_run", F.sum("_moved").over(in_minute.rowsBetween(*so_far)))
+        .groupBy("user_id", "_minute", "_run")
+        .agg(*place, F.min(_order_struct()).alias("_first"), F.max(_order_struct()).alias("_last"), F.count(F.lit(1)).alias("_n"))
+    )
+    by_user = Window.partitionBy("user_id").orderBy("_minute", "_run")
+    starts = F.lag("_minute").over(by_user).isNull() | ~F.lag("zone_id").over(by_user).eqNullSafe(F.col("zone_id"))
+    return (
+        runs.withColumn("_starts", starts.cast("int"))
+        .withColumn("stay_seq", F.sum("_starts").over(by_user.rowsBetween(*so_far)).cast("int"))
+        .groupBy("user_id", "stay_seq")
+        .agg(
+            *place,
+            F.min("_first.ts").alias("first_ts"),
+            F.max("_last.ts").alias("last_ts"),
+            F.sum("_n").alias("n_messages"),
+            (F.min("_first") == F.max("_last")).alias("single"),
+        )
     )
 
 
 def with_neighbours(stay_rows: DataFrame) -> DataFrame:
-    """Attach the previous stay's ``last_ts`` and the next stay's ``first_ts`` and ``zone_id``.
-
-    Instead of a window over all stays of a user, each stay is exploded once
-    into three rows keyed by its own number and by the numbers of its two
-    neighbours, and a single aggregation keyed by ``(user_id, stay_seq)``
-    reassembles them. It reads the stays once and spreads evenly however many
-    stays a user has.
-    """
-    payload = [c for c in stay_rows.columns if c not in ("user_id", "stay_seq")]
-    self_type = stay_rows.select(F.struct(*payload).alias("s")).schema["s"].dataType
-    none_self = F.lit(None).cast(self_type)
-    none_ts = F.lit(None).cast("timestamp_ntz")
-    none_zone = F.lit(None).cast("int")
-
-    def part(key, self_col, prev_last, next_first, next_zone):
-        return F.struct(
-            key.alias("k"), self_col.alias("s"), prev_last.alias("p"), next_first.alias("n"), next_zone.alias("z")
-        )
-
-    parts = F.array(
-        part(F.col("stay_seq"), F.struct(*payload), none_ts, none_ts, none_zone),
-        part(F.col("stay_seq") + 1, none_self, F.col("last_ts"), none_ts, none_zone),
-        part(F.col("stay_seq") - 1, none_self, none_ts, F.col("first_ts"), F.col("zone_id")),
-    )
-    combined = (
-        stay_rows.select("user_id", F.explode(parts).alias("_x"))
-        .groupBy("user_id", F.col("_x.k").alias("stay_seq"))
-        .agg(
-            F.max("_x.s").alias("_self"),
-            F.max("_x.p").alias("prev_last_ts"),
-            F.max("_x.n").alias("next_first_ts"),
-            F.max("_x.z").alias("next_zone_id"),
-        )
-        .where(F.col("_self").isNotNull())
+    """Attach the previous stay's ``last_ts`` and the next stay's ``first_ts`` and ``zone_id``."""
+    by_user = Window.partitionBy("user_id").orderBy("stay_seq")
+    return stay_rows.withColumns(
+        {
+            "prev_last_ts": F.lag("last_ts").over(by_user),
+            "next_first_ts": F.lead("first_ts").over(by_user),
+            "next_zone_id": F.lead("zone_id").over(by_user),
+        }
     )
-    return combined.select("user_id", "stay_seq", "_self.*", "prev_last_ts", "next_first_ts", "next_zone_id")
 
 
 def stay_durations(stay_rows: DataFrame, single_start: str = "previous", last_stay_hours: int = 24) -> DataFrame:
@@ -153,7 +93,7 @@ def stay_durations(stay_rows: DataFrame, single_start: str = "previous", last_st
 def with_previous(rows: DataFrame, payload: list[str], user: str = "user_id") -> DataFrame:
     """Add ``prev`` (a struct of ``payload``) holding each row's predecessor in the user's order.
 
-    Works chunk by chunk like ``number_stays``: a lag inside each (user, minute)
+    Works minute by minute: a lag inside each (user, minute)
     chunk, and for a chunk's first row the last row of the user's previous
     non-empty chunk, found by a window over the bounded per-chunk summaries.
     """

@@ -1,266 +1,129 @@
-"""Nearest-zone assignment and zone-to-zone distances.
+"""Nearest-zone assignment and zone-to-zone distances, for any number of zones.
 
-The zone dimension is small (tens of cities), so the nearest zone of a point is
-one native expression: ``least`` over one ``struct(distance, zone_id, ...)``
-per zone, with the zone coordinates folded in as literals. Events are neither
-shuffled nor multiplied by the number of zones, and the expression stays inside
-whole-stage code generation.
-
-The zone table is collected only after its size is checked. A table above the
-limit is served by an exact grid search instead, which joins points to the
-zones of neighbouring cells and widens the cells only for the points whose
-nearest zone could lie further out.
+The unit sphere is cut into small cubes. A table lists, for every cube, the few zones that
+can be the nearest one to some point in it. Points look up their cube and take the closest of
+its zones. The table does not depend on the points and is stored once for each set of
+zones, so Spark knows its size and chooses the join: the delivered city table is broadcast
+and the log stays where it is.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
-
-from geomarts.functions.geo import EARTH_RADIUS_KM, haversine_as_written, haversine_km, haversine_to_point, unit_vector
-
-# Largest zone table that is folded into the query plan as literals.
-MAX_INLINE_ZONES = 512
-
-_BEST = StructType(
-    [
-        StructField("distance_km", DoubleType()),
-        StructField("zone_id", IntegerType()),
-        StructField("city", StringType()),
-        StructField("timezone", StringType()),
-    ]
-)
 
+from geomarts.functions.geo import haversine_as_written, haversine_km, unit_vector
+from geomarts.session import work_path
 
-_ZONE_ROWS: dict = {}
+# Sides of the cubes, on a sphere of radius 1. Every step cuts a cube into 4 x 4 x 4; the last side is about 200 km.
+CUBE_SIDES = (0.5, 0.125, 0.03125)
+# Allowance for rounding when zones are ruled out.
+TOLERANCE = 1e-9
+# Zones per block when all pairs of zones are formed.
+PAIR_BLOCK = 1000
 
+_STORED_CUBES: dict[tuple, str] = {}
 
-def forget_zone_rows() -> None:
-    """Drop remembered zone rows; every job starts with this so a changed city table is re-read."""
-    _ZONE_ROWS.clear()
 
+def _vector(lat: str, lon: str, as_written: bool) -> tuple[Column, Column, Column]:
+    """Position on the unit sphere; the legacy job takes degrees for radians."""
+    return unit_vector(F.degrees(lat), F.degrees(lon)) if as_written else unit_vector(lat, lon)
 
-def _collect_zones(zones: DataFrame, limit: int) -> list | None:
-    """Zone rows ordered by id, or None when there are more than ``limit``.
-
-    At most ``limit + 1`` rows ever reach the driver. The rows are remembered per
-    zone plan within the session, so a job that assigns zones several times
-    collects the dimension once.
-    """
-    picked = zones.select("zone_id", "city", "lat", "lon", "timezone")
-    key = (id(zones.sparkSession), picked.semanticHash(), limit)
-    if key not in _ZONE_ROWS:
-        rows = picked.limit(limit + 1).collect()
-        _ZONE_ROWS[key] = None if len(rows) > limit else sorted(rows, key=lambda r: r["zone_id"])
-    return _ZONE_ROWS[key]
 
+def _cube_key(x: Column, y: Column, z: Column) -> Column:
+    """One number for the cube of the smallest side that holds a position."""
+    i, j, k = (F.floor(v / CUBE_SIDES[-1]).cast("long") + 64 for v in (x, y, z))
+    return (i * 128 + j) * 128 + k
 
-def _num(x: float) -> str:
-    """A double literal in Spark SQL text, exact to the last bit."""
-    return f"({float(x)!r}D)"
 
+def _possible_zones(zones: DataFrame, as_written: bool) -> DataFrame:
+    """``cube, candidates``: the zones that are nearest to some point of each cube.
 
-def _pick_nearest(points: DataFrame, distance_sql: list[str], rows: list, zones: DataFrame | None) -> DataFrame:
-    """Add the zone with the smallest distance; ties go to the smaller zone id.
-
-    The distances form one array expression (given as SQL text, so the plan is
-    built with a handful of calls however many zones there are). Its minimum and
-    the first position holding it (zones sorted by id) give distance and zone.
-    Spark orders NaN after every number and treats NaN as equal to NaN, so NaN
-    only wins when every distance is NaN; null coordinates give nulls. City and
-    time zone come from a broadcast join with the zone table, whose size was
-    checked before its rows were collected.
+    With ``c`` and ``r`` the centre and half diagonal of a cube and ``b`` the zone nearest to
+    ``c``, zone ``a`` is never nearer than ``b`` when ``c(a - b) + r|a - b| < 0``.
     """
-    base = [F.col(c) for c in points.columns if c not in ("zone_id", "city", "timezone", "distance_km")]
-    if not rows:
-        nulls = [F.lit(None).cast("int").alias("zone_id")]
-        if zones is not None:
-            nulls += [F.lit(None).cast("string").alias("city"), F.lit(None).cast("string").alias("timezone")]
-        return points.select(*base, *nulls, F.lit(None).cast("double").alias("distance_km"))
-    ids = ", ".join(str(int(r["zone_id"])) for r in rows)
-    picked = points.select(*base, F.expr("array(" + ", ".join(distance_sql) + ")").alias("_ds")).select(
-        *base,
-        F.expr(
-            "CASE WHEN array_min(_ds) IS NOT NULL "
-            f"THEN element_at(array({ids}), CAST(array_position(_ds, array_min(_ds)) AS INT)) END"
-        ).cast("int").alias("zone_id"),
-        F.array_min("_ds").alias("distance_km"),
+    x, y, z = _vector("lat", "lon", as_written)
+    rows = zones.where("lat IS NOT NULL AND lon IS NOT NULL").select(
+        F.struct("zone_id", "city", "timezone", "lat", "lon").alias("zone"), x.alias("x"), y.alias("y"), z.alias("z")
+    )
+    rows = rows.withColumns({"cx": F.lit(0.0), "cy": F.lit(0.0), "cz": F.lit(0.0)})
+    before = 2.5  # the first cubes reach past 1, so that a coordinate of exactly 1 has a cube
+    for side in CUBE_SIDES:
+        steps = round(before / side)
+        for axis in ("cx", "cy", "cz"):
+            offsets = F.array(*[F.lit((n + 0.5) * side - before / 2) for n in range(steps)])
+            rows = rows.withColumn("_offset", F.explode(offsets)).withColumn(axis, F.col(axis) + F.col("_offset")).drop("_offset")
+        before, radius = side, side * math.sqrt(3) / 2
+        on_sphere = F.abs(F.sqrt(F.expr("cx * cx + cy * cy + cz * cz")) - 1) <= radius + TOLERANCE
+        nearest = F.max(F.struct(F.expr("cx * x + cy * y + cz * z").alias("near"), "x", "y", "z")).over(Window.partitionBy("cx", "cy", "cz"))
+        apart = [F.col(v) - F.col(f"_best.{v}") for v in ("x", "y", "z")]
+        reach = F.sqrt(apart[0] * apart[0] + apart[1] * apart[1] + apart[2] * apart[2]) * radius
+        gain = F.col("cx") * apart[0] + F.col("cy") * apart[1] + F.col("cz") * apart[2]
+        rows = rows.where(on_sphere).withColumn("_best", nearest).where(gain + reach >= -TOLERANCE).drop("_best")
+    return rows.groupBy(_cube_key(F.col("cx"), F.col("cy"), F.col("cz")).alias("cube")).agg(F.collect_list("zone").alias("candidates"))
+
+
+def zone_cubes(zones: DataFrame, as_written: bool = False) -> DataFrame:
+    """The table of possible zones, stored once in a session for each content of the zone table."""
+    spark = zones.sparkSession
+    rows = F.xxhash64("zone_id", "city", "timezone", "lat", "lon").cast("decimal(38,0)")
+    content = zones.agg(F.count(F.lit(1)), F.sum(rows)).first()
+    key = (spark.sparkContext.applicationId, as_written, *content)
+    if key not in _STORED_CUBES:
+        path = work_path(spark, "zone-cubes")
+        _possible_zones(zones, as_written).coalesce(1).write.parquet(path)
+        _STORED_CUBES[key] = path
+    schema = "cube long, candidates array<struct<zone_id: int, city: string, timezone: string, lat: double, lon: double>>"
+    return spark.read.schema(schema).parquet(_STORED_CUBES[key])
+
+
+def _assign(points: DataFrame, zones: DataFrame, lat: str, lon: str, as_written: bool) -> DataFrame:
+    kept = [c for c in points.columns if c not in ("zone_id", "city", "timezone", "distance_km")]
+    distance = haversine_as_written if as_written else haversine_km
+    nearest = F.array_min(
+        F.transform(
+            "candidates",
+            lambda z: F.struct(distance(lat, lon, z["lat"], z["lon"]).alias("distance_km"), *[z[c].alias(c) for c in ("zone_id", "city", "timezone")]),
+        )
+    )
+    return (
+        points.select(*kept, _cube_key(*_vector(lat, lon, as_written)).alias("cube"))
+        .join(zone_cubes(zones, as_written), "cube", "left")
+        .select(*kept, nearest.alias("_nearest"))
+        .select(*kept, *[f"_nearest.{c}" for c in ("zone_id", "city", "timezone", "distance_km")])
     )
-    if zones is None:
-        return picked
-    names = zones.select("zone_id", "city", "timezone")
-    return picked.join(F.broadcast(names), "zone_id", "left").select(*base, "zone_id", "city", "timezone", "distance_km")
 
 
-def assign_zone(
-    points: DataFrame,
-    zones: DataFrame,
-    lat: str = "lat",
-    lon: str = "lon",
-    max_inline: int = MAX_INLINE_ZONES,
-) -> DataFrame:
+def assign_zone(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Add ``zone_id, city, timezone, distance_km`` of the nearest zone to every row.
 
     Ties in distance go to the smaller zone id. Rows without coordinates keep
-    null zone columns. The row count is unchanged. Zone coordinates are folded
-    in as constants (radians and cosines computed once on the driver).
+    null zone columns. The row count is unchanged.
     """
-    rows = _collect_zones(zones, max_inline)
-    if rows is None:
-        return assign_zone_by_grid(points, zones, lat, lon)
-    la, lo = f"radians(`{lat}`)", f"radians(`{lon}`)"
-    dists = []
-    for r in rows:
-        p0 = math.radians(r["lat"])
-        a = (
-            f"pow(sin(({_num(p0)} - {la}) / 2), 2) + {_num(math.cos(p0))} * cos({la}) "
-            f"* pow(sin(({_num(math.radians(r['lon']))} - {lo}) / 2), 2)"
-        )
-        dists.append(f"{_num(2.0 * EARTH_RADIUS_KM)} * asin(sqrt(CASE WHEN {a} > 1.0D THEN 1.0D ELSE {a} END))")
-    return _pick_nearest(points, dists, rows, zones)
+    return _assign(points, zones, lat, lon, as_written=False)
 
 
-def assign_zone_as_written(
-    points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon", max_inline: int = MAX_INLINE_ZONES
-) -> DataFrame:
+def assign_zone_as_written(points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Zone assignment of the legacy job, which takes degrees as radians.
 
-    Used to compare new marts with ones built by the old job. NaN distances
-    rank after every number; ties go to the smaller zone id.
+    Used to compare new marts with ones built by the old job. Its formula is the same distance
+    between other points of the sphere. NaN distances rank after every number; ties go to
+    the smaller zone id.
     """
-    rows = _collect_zones(zones, max_inline)
-    if rows is None:
-        raise ValueError(f"the legacy zone assignment supports at most {max_inline} zones")
-    la, lo = f"`{lat}`", f"`{lon}`"
-    dists = [
-        f"{_num(2.0 * EARTH_RADIUS_KM)} * asin(sqrt(pow(sin(({_num(r['lat'])} - {la}) / 2), 2) "
-        f"+ cos({_num(r['lat'])}) * cos({la}) * pow(sin(({_num(r['lon'])} - {lo}) / 2), 2)))"
-        for r in rows
-    ]
-    return _pick_nearest(points, dists, rows, None)
-
-
-def _cell(x: Column, y: Column, z: Column, size: float) -> Column:
-    return F.struct(
-        F.floor(x / size).cast("long").alias("cx"),
-        F.floor(y / size).cast("long").alias("cy"),
-        F.floor(z / size).cast("long").alias("cz"),
-    )
+    return _assign(points, zones, lat, lon, as_written=True)
 
 
-def _neighbour_offsets() -> Column:
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    return F.flatten(
-        F.transform(
-            steps,
-            lambda a: F.flatten(
-                F.transform(steps, lambda b: F.transform(steps, lambda c: F.struct(a.alias("a"), b.alias("b"), c.alias("c"))))
-            ),
-        )
-    )
-
-
-def assign_zone_by_grid(
-    points: DataFrame, zones: DataFrame, lat: str = "lat", lon: str = "lon", start_km: float = 50.0
-) -> DataFrame:
-    """Exact nearest zone for zone tables too large to fold into the plan.
-
-    Points and zone centres are placed on the unit sphere and bucketed into
-    cubes of side ``s`` (a chord length). Every zone within chord ``s`` of a
-    point lies in the 27 cubes around the point's cube, so when the best zone
-    found there is within ``s`` it is the true nearest. Other points retry with
-    doubled cubes; at ``s >= 2`` the neighbourhood covers the whole sphere.
-    Every step is an equi-join on the cube key, so nothing is broadcast.
-    """
-    zx, zy, zz = unit_vector("lat", "lon")
-    zone_pts = zones.select("zone_id", "city", "timezone", "lat", "lon", zx.alias("x"), zy.alias("y"), zz.alias("z"))
-    px, py, pz = unit_vector(lat, lon)
-    located = F.col(lat).isNotNull() & F.col(lon).isNotNull()
-    work = points.withColumns({"_x": px, "_y": py, "_z": pz})
-    unlocated = work.where(~located)
-    pending = work.where(located)
-    done = []
-    size = 2.0 * math.sin(min(start_km / EARTH_RADIUS_KM, math.pi) / 2.0)
-    while True:
-        final = size >= 2.0
-        cells = (
-            zone_pts.withColumn("_home", _cell(F.col("x"), F.col("y"), F.col("z"), size))
-            .withColumn("_off", F.explode(_neighbour_offsets()))
-            .select(
-                F.struct(
-                    (F.col("_home.cx") + F.col("_off.a")).alias("cx"),
-                    (F.col("_home.cy") + F.col("_off.b")).alias("cy"),
-                    (F.col("_home.cz") + F.col("_off.c")).alias("cz"),
-                ).alias("_cell"),
-                F.struct("zone_id", "city", "timezone", "lat", "lon").alias("z"),
-            )
-            .groupBy("_cell")
-            .agg(F.collect_list("z").alias("_cands"))
-        )
-        probe = pending.withColumn("_cell", _cell(F.col("_x"), F.col("_y"), F.col("_z"), size))
-        joined = probe.join(cells, "_cell", "left")
-        best = F.array_min(
-            F.transform(
-                F.coalesce(F.col("_cands"), F.array().cast("array<struct<zone_id:int,city:string,timezone:string,lat:double,lon:double>>")),
-                lambda c: F.struct(
-                    haversine_km(F.col(lat), F.col(lon), c["lat"], c["lon"]).alias("distance_km"),
-                    c["zone_id"].alias("zone_id"),
-                    c["city"].alias("city"),
-                    c["timezone"].alias("timezone"),
-                ),
-            )
-        )
-        joined = joined.withColumn("_nearest_zone", best).drop("_cands", "_cell")
-        chord = 2.0 * F.sin(F.col("_nearest_zone.distance_km") / (2.0 * EARTH_RADIUS_KM))
-        if final:
-            done.append(joined)
-            break
-        ok = F.col("_nearest_zone").isNotNull() & (chord <= size)
-        done.append(joined.where(ok))
-        pending = joined.where(~ok | F.col("_nearest_zone").isNull()).drop("_nearest_zone")
-        size *= 2.0
-    out = unlocated.withColumn("_nearest_zone", F.lit(None).cast(_BEST))
-    for part in done:
-        out = out.unionByName(part)
-    out = out.withColumns(
-        {
-            "zone_id": F.col("_nearest_zone.zone_id"),
-            "city": F.col("_nearest_zone.city"),
-            "timezone": F.col("_nearest_zone.timezone"),
-            "distance_km": F.col("_nearest_zone.distance_km"),
-        }
-    )
-    return out.drop("_nearest_zone", "_x", "_y", "_z")
-
-
-def zone_distance_matrix(zones: DataFrame, max_inline: int = MAX_INLINE_ZONES) -> DataFrame:
+def zone_distance_matrix(zones: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Great-circle distance between every ordered pair of zone centres, self pairs included.
 
-    The zone dimension is size-checked and folded in as a literal array, so each
-    zone row explodes into its distances without a join.
+    Zones are hashed into blocks of about ``block`` zones, and every pair of blocks is one
+    group of the join, so the work spreads however many zones there are.
     """
-    rows = _collect_zones(zones, max_inline)
-    if rows is None:
-        raise ValueError(f"the zone distance matrix supports at most {max_inline} zones")
-    targets = F.array(
-        *[
-            F.struct(
-                F.lit(r["zone_id"]).cast("int").alias("to_zone_id"),
-                F.lit(float(r["lat"])).alias("lat2"),
-                F.lit(float(r["lon"])).alias("lon2"),
-            )
-            for r in rows
-        ]
-    ) if rows else F.array().cast("array<struct<to_zone_id:int,lat2:double,lon2:double>>")
-    return (
-        zones.select(F.col("zone_id").alias("from_zone_id"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
-        .withColumn("_to", F.explode(targets))
-        .select(
-            "from_zone_id",
-            F.col("_to.to_zone_id").alias("to_zone_id"),
-            haversine_km("lat1", "lon1", F.col("_to.lat2"), F.col("_to.lon2")).alias("distance_km"),
-        )
-    )
+    blocks = max(1, math.ceil(zones.count() / block))
+    own = F.pmod(F.xxhash64("zone_id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = zones.select(F.col("zone_id").alias("from_zone_id"), F.col("lat").alias("_lat1"), F.col("lon").alias("_lon1"), own.alias("_p"), every.alias("_q"))
+    right = zones.select(F.col("zone_id").alias("to_zone_id"), F.col("lat").alias("_lat2"), F.col("lon").alias("_lon2"), every.alias("_p"), own.alias("_q"))
+    return left.join(right, ["_p", "_q"]).select("from_zone_id", "to_zone_id", haversine_km("_lat1", "_lon1", "_lat2", "_lon2").alias("distance_km"))

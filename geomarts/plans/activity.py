@@ -24,13 +24,13 @@ def counted_zoned(events: DataFrame, zones: DataFrame) -> DataFrame:
 
 def build_zone_activity(events: DataFrame, zones: DataFrame) -> DataFrame:
     """The zone mart: weekly and monthly totals per (zone, month_start, week_start)."""
-    regs = mobility.registrations(zoned_messages_of(events, zones))
+    regs = mobility.registrations(_messages(events), zones)
     return activity.zone_period_totals(counted_zoned(events, zones), regs)
 
 
 def build_zone_activity_running(events: DataFrame, zones: DataFrame) -> DataFrame:
     """The running zone mart: one row per counted event with running counters."""
-    regs = mobility.registrations(zoned_messages_of(events, zones))
+    regs = mobility.registrations(_messages(events), zones)
     return activity.running_zone_counters(counted_zoned(events, zones), regs)
 
 
@@ -47,7 +47,7 @@ def zone_activity_running_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly activity per zone keyed by the Monday of the ISO week."""
     events, zones = _inputs(spark, data_dir)
-    regs = mobility.registrations(zoned_messages_of(events, zones))
+    regs = mobility.registrations(_messages(events), zones)
     counts = activity.period_counts(counted_zoned(events, zones), regs, {"week_start": week_start("ts")})
     return counts.select(
         "zone_id",
@@ -64,14 +64,14 @@ def zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly activity per zone."""
     events, zones = _inputs(spark, data_dir)
-    regs = mobility.registrations(zoned_messages_of(events, zones))
+    regs = mobility.registrations(_messages(events), zones)
     counts = activity.period_counts(counted_zoned(events, zones), regs, {"month_start": month_start("ts")})
     return counts.select("zone_id", "month_start", "messages", "reactions", "subscriptions", "registrations")
 
 
 def _weekly_users(events: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     counted = counted_zoned(events, zones).withColumn("week_start", week_start("ts"))
-    regs = mobility.registrations(zoned_messages_of(events, zones))
+    regs = mobility.registrations(_messages(events), zones)
     new_users = regs.groupBy("zone_id", week_start("registered_ts").alias("week_start")).agg(
         F.count(F.lit(1)).alias("new_users")
     )
@@ -140,7 +140,7 @@ def zone_local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each (zone, registration month) cohort still writing k months later."""
     events, zones = _inputs(spark, data_dir)
-    regs = mobility.registrations(zoned_messages_of(events, zones)).select(
+    regs = mobility.registrations(_messages(events), zones).select(
         "user_id", "zone_id", month_start("registered_ts").alias("cohort_month")
     )
     active = _messages(events).select("user_id", month_start("ts").alias("active_month")).distinct()

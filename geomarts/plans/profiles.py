@@ -108,13 +108,13 @@ def last_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current city and the local time of the last message."""
     events, zones = _inputs(spark, data_dir)
-    return mobility.current_city(zoned_messages_of(events, zones))
+    return mobility.current_city(_messages(events), zones)
 
 
 def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message that registers each user: first located, timed message."""
     events, zones = _inputs(spark, data_dir)
-    return mobility.registrations(zoned_messages_of(events, zones))
+    return mobility.registrations(_messages(events), zones)
 
 
 STAY_COLUMNS = ["user_id", "stay_seq", "zone_id", "city", "first_ts", "last_ts", "n_messages", "days"]

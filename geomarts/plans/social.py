@@ -158,7 +158,7 @@ def channel_zone_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of each channel per current city, with share and the channel's top zone."""
     events, zones = _inputs(spark, data_dir)
     members = social.memberships(events).select("channel_id", "user_id")
-    current = mobility.current_city(zoned_messages_of(events, zones)).select("user_id", "zone_id")
+    current = mobility.current_city(_messages(events), zones).select("user_id", "zone_id")
     per_zone = members.join(current, "user_id").groupBy("channel_id", "zone_id").agg(F.count(F.lit(1)).alias("members"))
     by_channel = Window.partitionBy("channel_id")
     return per_zone.select(

@@ -37,9 +37,6 @@ def prepare_session(spark: SparkSession) -> None:
     Only SQL settings that can change at runtime are touched; the session time
     zone is pinned to UTC because every event time is a UTC wall-clock value.
     """
-    from geomarts.operators.zones import forget_zone_rows
-
-    forget_zone_rows()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     base = checkpoint_base(spark, required=False)
     if base and not spark.sparkContext.getCheckpointDir():

@@ -13,7 +13,7 @@ from geomarts.functions.geo import haversine_km
 from geomarts.functions.time import local_time, parse_utc_text
 from geomarts.operators import activity, graph, mobility, sequences, sketches, social
 from geomarts.operators.normalize import normalize_zones
-from geomarts.operators.zones import assign_zone, assign_zone_by_grid
+from geomarts.operators.zones import assign_zone, assign_zone_as_written, zone_distance_matrix
 from geomarts.schemas import RAW_CITIES
 
 EV = "event_type string, user_id bigint, recipient_id bigint, channel_id bigint, message_id bigint, ts timestamp_ntz, lat double, lon double"
@@ -83,20 +83,39 @@ def _zones(spark, n=40, seed=7):
     return spark.createDataFrame(rows, "zone_id int, city string, lat double, lon double, timezone string")
 
 
-def test_nearest_zone_matches_brute_force_and_grid(spark):
-    zones = _zones(spark)
+def as_written_py(a, b):
+    """The legacy distance: degrees taken as radians."""
+    (la, lo), (zla, zlo) = a, b
+    r = math.sin((zla - la) / 2) ** 2 + math.cos(zla) * math.cos(la) * math.sin((zlo - lo) / 2) ** 2
+    return 2 * 6371.0 * math.asin(math.sqrt(r)) if r <= 1 else math.inf
+
+
+@pytest.mark.parametrize("n", [1, 32, 2000])
+@pytest.mark.parametrize("assign, distance", [(assign_zone, haversine_py), (assign_zone_as_written, as_written_py)])
+def test_nearest_zone_matches_brute_force(spark, n, assign, distance):
+    zones = _zones(spark, n)
     zrows = zones.collect()
     rnd = random.Random(3)
-    pts = [(i, rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for i in range(300)] + [(1000, None, None), (1001, 90.0, 0.0)]
+    pts = [(i, rnd.uniform(-89, 89), rnd.uniform(-180, 180)) for i in range(300)] + [(1000, None, None), (1001, 90.0, 0.0), (1002, 0.0, 0.0)]
     points = spark.createDataFrame(pts, "pid int, lat double, lon double")
-    inline = {r.pid: r.zone_id for r in assign_zone(points, zones).collect()}
-    grid = {r.pid: r.zone_id for r in assign_zone_by_grid(points, zones).collect()}
+    got = {r.pid: r for r in assign(points, zones).collect()}
+    assert len(got) == len(pts)
     for pid, la, lo in pts:
         if la is None:
-            assert inline[pid] is None and grid[pid] is None
+            assert got[pid].zone_id is None and got[pid].distance_km is None
             continue
-        best = min(zrows, key=lambda z: (haversine_py((la, lo), (z.lat, z.lon)), z.zone_id)).zone_id
-        assert inline[pid] == best and grid[pid] == best
+        best = min(zrows, key=lambda z: (distance((la, lo), (z.lat, z.lon)), z.zone_id))
+        assert got[pid].zone_id == best.zone_id
+        assert got[pid].distance_km == pytest.approx(distance((la, lo), (best.lat, best.lon)), abs=1e-3)
+
+
+def test_zone_distance_matrix_in_blocks(spark):
+    zones = _zones(spark)
+    where = {z.zone_id: (z.lat, z.lon) for z in zones.collect()}
+    rows = zone_distance_matrix(zones, block=7).collect()
+    assert sorted((r.from_zone_id, r.to_zone_id) for r in rows) == [(a, b) for a in sorted(where) for b in sorted(where)]
+    for r in rows:
+        assert r.distance_km == pytest.approx(haversine_py(where[r.from_zone_id], where[r.to_zone_id]), abs=1e-6)
 
 
 def test_nearest_zone_tie_goes_to_smaller_id(spark):
@@ -142,18 +161,19 @@ def test_stays_route_and_home(spark, copies):
     assert homes[4] is None
 
 
-def test_stays_across_hour_chunks_match_single_window(spark):
-    """Random trails crossing many hour chunks: the chunked scan equals a plain per-user scan."""
+def test_stays_across_minutes_match_single_scan(spark):
+    """Random trails: runs inside minutes joined to stays equal a plain scan of each user."""
     rnd = random.Random(11)
     rows = []
     for user in range(1, 6):
         t = dt.datetime(2024, 1, 1)
         for i in range(200):
-            t += dt.timedelta(minutes=rnd.choice([1, 5, 30, 90, 400]))
+            t += dt.timedelta(minutes=rnd.choice([0.1, 0.3, 1, 5, 30, 90, 400]))
             z = rnd.choice([1, 1, 1, 2, 3])
             rows.append((user, i if rnd.random() > 0.05 else None, t, float(z), 0.0, z, f"z{z}", "UTC"))
     df = spark.createDataFrame(rows, "user_id bigint, message_id bigint, ts timestamp_ntz, lat double, lon double, zone_id int, city string, timezone string")
-    got = {(r.user_id, r.ts, r.message_id): r.stay_seq for r in sequences.number_stays(df).collect()}
+    got = {(r.user_id, r.stay_seq): (r.zone_id, r.first_ts, r.last_ts, r.n_messages) for r in sequences.stays(df).collect()}
+    expected = {}
     for user in range(1, 6):
         trail = sorted([r for r in rows if r[0] == user], key=lambda r: (r[2], r[1] is not None, r[1] or 0))
         seq, prev = 0, None
@@ -161,7 +181,9 @@ def test_stays_across_hour_chunks_match_single_window(spark):
             if r[5] != prev:
                 seq += 1
             prev = r[5]
-            assert got[(user, r[2], r[1])] == seq
+            _, first, _, n = expected.get((user, seq), (None, r[2], None, 0))
+            expected[(user, seq)] = (r[5], first, r[2], n + 1)
+    assert got == expected
 
 
 def test_zone_counters_hand_worked(spark):
