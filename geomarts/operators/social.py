@@ -10,8 +10,6 @@ Nearby pairs come from a grid join on the unit sphere, never from all pairs.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

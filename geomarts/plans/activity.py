@@ -11,6 +11,8 @@ from geomarts.operators.normalize import counted_events, messages_with_sender as
 from geomarts.operators.zones import assign_zone
 from geomarts.plans import sql
 from geomarts.plans.profiles import _inputs, stays_of, zoned_messages_of
+from geomarts.plans.storage import published
+from geomarts.session import work_path
 
 # Relative standard deviation of the distinct-user sketch, and the size below which counts are recounted exactly.
 APPROX_RSD = 0.01
@@ -34,14 +36,20 @@ def build_zone_activity_running(events: DataFrame, zones: DataFrame) -> DataFram
     return activity.running_zone_counters(counted_zoned(events, zones), regs)
 
 
-def zone_activity_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone, week and month: messages, reactions, subscriptions and new users."""
-    return build_zone_activity(*_inputs(spark, data_dir))
+def zone_activity_mart(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:
+    """Per zone, week and month: messages, reactions, subscriptions and new users.
+
+    Written as the new version of the mart at ``mart_path`` (without one, in a fresh folder) and read back.
+    """
+    return published(build_zone_activity(*_inputs(spark, data_dir)), mart_path or work_path(spark, "zone-activity"))
 
 
-def zone_activity_running_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per counted event: running weekly and monthly counters of its zone."""
-    return build_zone_activity_running(*_inputs(spark, data_dir))
+def zone_activity_running_mart(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:
+    """Per counted event: running weekly and monthly counters of its zone.
+
+    Written as the new version of the mart at ``mart_path`` (without one, in a fresh folder) and read back.
+    """
+    return published(build_zone_activity_running(*_inputs(spark, data_dir)), mart_path or work_path(spark, "zone-activity-running"))
 
 
 def zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

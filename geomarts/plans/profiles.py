@@ -16,7 +16,8 @@ from geomarts.operators import mobility, sequences
 from geomarts.operators.normalize import EVENT_COLUMNS, messages_with_sender as _messages, normalize_zones, rejected_zones
 from geomarts.operators.zones import assign_zone, assign_zone_as_written, zone_distance_matrix as _matrix
 from geomarts.plans import sql
-from geomarts.session import prepare_session
+from geomarts.plans.storage import published
+from geomarts.session import prepare_session, work_path
 from geomarts.sources.dataset import GeoDataset
 
 
@@ -146,10 +147,13 @@ def home_city(spark: SparkSession, data_dir: str, home_days: int = 27) -> DataFr
     return mobility.home_city(stays_of(events, zones), home_days)
 
 
-def user_geo_profile_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user mart: per sender, current city, home city, route, number of stays, time zone and local time."""
+def user_geo_profile_mart(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:
+    """The user mart: per sender, current city, home city, route, number of stays, time zone and local time.
+
+    Written as the new version of the mart at ``mart_path`` (without one, in a fresh folder) and read back.
+    """
     events, zones = _inputs(spark, data_dir)
-    return build_user_profiles(events, zones)
+    return published(build_user_profiles(*_inputs(spark, data_dir)), mart_path or work_path(spark, "user-geo-profile"))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -11,7 +11,9 @@ from geomarts.operators import mobility, social
 from geomarts.operators.normalize import messages_with_sender as _messages
 from geomarts.operators.zones import assign_zone
 from geomarts.plans import sql
-from geomarts.plans.profiles import _inputs, zoned_messages_of
+from geomarts.plans.storage import published
+from geomarts.session import work_path
+from geomarts.plans.profiles import _inputs
 
 FRIEND_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
 
@@ -40,9 +42,12 @@ def build_friend_recommendations(
     )
 
 
-def friend_recommendation_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The friend mart: users under 1 km apart who share a channel and never messaged, with zone and local time."""
-    return build_friend_recommendations(*_inputs(spark, data_dir))
+def friend_recommendation_mart(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:
+    """The friend mart: users under 1 km apart who share a channel and never messaged, with zone and local time.
+
+    Written as the new version of the mart at ``mart_path`` (without one, in a fresh folder) and read back.
+    """
+    return published(build_friend_recommendations(*_inputs(spark, data_dir)), mart_path or work_path(spark, "friend-recommendations"))
 
 
 def channel_memberships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,20 +1,15 @@
-"""Writing marts and the event store: overwrite, all-or-nothing replace, partition upserts.
+"""Writing marts, the event store and the sinks of streams, so that a stop at any moment loses nothing.
 
-Folder swaps use the Hadoop FileSystem of the target path, so they behave the
-same on a local disk, HDFS or an object-store connector with atomic renames.
-A replaced folder is kept beside the new one under a ``.previous-<run>`` name
-rather than deleted; expiring old versions is left to the operator.
+Marts are kept as numbered versions, and streams write every micro-batch to its own folder.
+Nothing is renamed over existing data, so local disks, HDFS and object stores behave the
+same. Removing old versions is left to the operator.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from geomarts.session import checkpointed
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -36,81 +31,60 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
     writer.parquet(path)
 
 
-def replace_folder(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` to ``path`` all-or-nothing: stage beside it, then swap by rename.
+def _versions(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """Version folders below ``path`` in order, each with whether it was written to its end."""
+    fs, hpath = _fs(spark, path)
+    found = [s.getPath() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    names = sorted(p.getName() for p in found if p.getName().startswith("v"))
+    return [(name, path_exists(spark, f"{path}/{name}/_SUCCESS")) for name in names]
 
-    Readers see either the previous complete folder or the new complete one. A
-    run that stops before the swap leaves the old folder in place, and a restart
-    simply stages again. Returns the name the previous folder was kept under ('' if none).
-    """
-    run = uuid.uuid4().hex[:12]
-    staging = f"{path.rstrip('/')}.staging-{run}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staging)
-    fs, final = _fs(spark, path)
-    _, staged = _fs(spark, staging)
-    kept = ""
-    if fs.exists(final):
-        kept = f"{path.rstrip('/')}.previous-{run}"
-        _, previous = _fs(spark, kept)
-        if not fs.rename(final, previous):
-            raise IOError(f"could not move {path} aside")
-    if not fs.rename(staged, final):
-        raise IOError(f"could not move {staging} into place")
-    return kept
-
-
-def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def upsert_buckets(
-    spark: SparkSession, path: str, rows: DataFrame, keys: list[str], buckets: int = 64, bucket_col: str = "key_bucket"
-) -> None:
-    """Upsert ``rows`` (full current values per key) into a Parquet folder bucketed by a hash of ``keys``.
-
-    Only the buckets holding incoming keys are read and rewritten (dynamic
-    partition overwrite). Replaying the same rows gives the same folder, which
-    makes the upsert safe to repeat after a restart. The rewritten buckets are
-    checkpointed first so the job never reads and overwrites the same files in one plan.
-    """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    incoming = rows.withColumn(bucket_col, bucket)
-    if path_exists(spark, path):
-        touched = incoming.select(bucket_col).distinct()
-        current = spark.read.parquet(path).join(touched, bucket_col, "left_semi")
-        kept = current.join(incoming.select(*keys), keys, "left_anti")
-        merged = checkpointed(kept.unionByName(incoming.select(*current.columns)))
-    else:
-        merged = incoming
-    overwrite_parquet(merged, path, partition_by=[bucket_col])
-
-
-def read_buckets(spark: SparkSession, path: str, bucket_col: str = "key_bucket") -> DataFrame:
-    return spark.read.parquet(path).drop(bucket_col)
-
-
-def merge_into_buckets(
-    spark: SparkSession, path: str, incoming: DataFrame, keys: list[str], reduce, buckets: int = 64, bucket_col: str = "key_bucket"
-) -> None:
-    """Fold ``incoming`` rows into a hash-bucketed Parquet folder with ``reduce``.
-
-    ``reduce`` receives the stored rows of the touched buckets together with the
-    incoming rows and returns the merged rows (for example the latest value
-    per key, or distinct rows). With an idempotent ``reduce`` a replayed batch
-    leaves the folder unchanged.
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the next version of the mart at ``path`` and return the folder of that version.
+
+    Nothing is moved or replaced, so the version before stays readable. A version counts once Spark has
+    marked it complete; one left by a stopped run is never read.
     """
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-    fresh = incoming.withColumn(bucket_col, bucket)
-    if path_exists(spark, path):
-        touched = fresh.select(bucket_col).distinct()
-        current = spark.read.parquet(path).join(touched, bucket_col, "left_semi")
-        merged = checkpointed(reduce(current.unionByName(fresh.select(*current.columns))))
-    else:
-        merged = reduce(fresh)
-    overwrite_parquet(merged.select(*fresh.columns), path, partition_by=[bucket_col])
+    spark, path = df.sparkSession, path.rstrip("/")
+    known = _versions(spark, path)
+    folder = f"{path}/v{int(known[-1][0][1:]) + 1 if known else 1:012d}"
+    df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    return folder
+
+
+def has_version(spark: SparkSession, path: str) -> bool:
+    return any(complete for _, complete in _versions(spark, path.rstrip("/")))
+
+
+def read_version(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of the mart at ``path``."""
+    path = path.rstrip("/")
+    complete = [name for name, done in _versions(spark, path) if done]
+    if not complete:
+        raise FileNotFoundError(f"{path} holds no complete version")
+    return spark.read.parquet(f"{path}/{complete[-1]}")
+
+
+def published(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the new version of the mart at ``path`` and read it back."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
+
+
+def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
+    """Write a micro-batch to its own folder of ``sink``; a replayed batch replaces only itself."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{sink}/batch={batch_id}")
+
+
+def read_batches(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """All rows of ``sink`` with the number of their ``batch``; no rows before the first batch."""
+    with_batch = StructType([*schema.fields, StructField("batch", LongType())])
+    if not path_exists(spark, sink):
+        return spark.createDataFrame([], with_batch)
+    return spark.read.schema(with_batch).parquet(sink)
+
+
+def read_latest(spark: SparkSession, sink: str, schema: StructType, keys: list[str]) -> DataFrame:
+    """The values each key had in the last batch that holds it."""
+    values = F.max_by(F.struct(*[c for c in schema.names if c not in keys]), "batch").alias("_latest")
+    rows = read_batches(spark, sink, schema).groupBy(*keys).agg(values)
+    return rows.select(*[c if c in keys else f"_latest.{c}" for c in schema.names])

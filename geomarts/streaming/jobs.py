@@ -3,9 +3,9 @@
 Every job keeps its progress in a checkpoint folder, so a stop and restart
 resumes without losing or double-counting rows. None uses a watermark: late
 rows always count, and state is bounded by the number of keys (users, pairs,
-zone-weeks), not by time. Keyed results are written in update mode and
-upserted into hash-bucketed Parquet folders; an upsert of a key's full
-current value is idempotent, so a replayed micro-batch leaves the sink as it was.
+zone-weeks), not by time. Keyed results are written in update mode, every
+micro-batch to its own folder; a replayed micro-batch replaces only itself, and readers
+take the latest value of each key.
 """
 
 from __future__ import annotations
@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.functions.time import local_time, week_start
-from geomarts.operators import activity, quality
+from geomarts.operators import activity, mobility, quality, social
 from geomarts.operators.normalize import counted_events, messages_with_sender, normalize_events
 from geomarts.operators.zones import assign_zone
-from geomarts.plans.storage import read_buckets, upsert_buckets
-from geomarts.session import checkpointed, prepare_session, work_path
+from geomarts.plans.storage import has_version, published, read_batches, read_latest, read_version, write_batch, write_version
+from geomarts.session import prepare_session, work_path
 from geomarts.sources.dataset import GeoDataset
 from geomarts.sources.events import read_event_stream
 
@@ -63,17 +63,17 @@ def quarantine_stream(raw_stream: DataFrame, good_path: str, quarantine_path: st
     _run(good)
 
 
-def upsert_stream(aggregated: DataFrame, sink: str, keys: list[str], checkpoint: str, trigger: dict) -> None:
-    """Write a streaming aggregation in update mode, upserting changed keys into ``sink``."""
-
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        upsert_buckets(batch.sparkSession, sink, batch, keys)
+def upsert_stream(aggregated: DataFrame, sink: str, checkpoint: str, trigger: dict) -> None:
+    """Write the changed keys of a streaming aggregation, with their full current values, batch by batch.
 
+    ``storage.read_latest`` reads the current value of every key. The sink belongs to the checkpoint:
+    a new checkpoint needs a new sink.
+    """
     _run(
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .foreachBatch(write)
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, sink, batch_id))
         .start()
     )
 
@@ -143,16 +143,18 @@ def stream_contact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact edges maintained from the streamed log."""
     _, raw = _source(spark, data_dir)
     out = work_path(spark, "stream-contacts")
-    upsert_stream(contact_edge_stream(normalize_events(raw)), f"{out}/edges", ["user_left", "user_right"], f"{out}/_checkpoint", TRIGGER)
-    return read_buckets(spark, f"{out}/edges").select("user_left", "user_right", "messages_left_to_right", "messages_right_to_left")
+    edges = contact_edge_stream(normalize_events(raw))
+    upsert_stream(edges, f"{out}/edges", f"{out}/_checkpoint", TRIGGER)
+    return read_latest(spark, f"{out}/edges", edges.schema, ["user_left", "user_right"])
 
 
 def stream_current_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current city per user maintained from the streamed log; a late earlier message changes nothing."""
     ds, raw = _source(spark, data_dir)
     out = work_path(spark, "stream-current-city")
-    upsert_stream(current_city_stream(normalize_events(raw), ds.zones(spark)), f"{out}/users", ["user_id"], f"{out}/_checkpoint", TRIGGER)
-    users = read_buckets(spark, f"{out}/users")
+    cities = current_city_stream(normalize_events(raw), ds.zones(spark))
+    upsert_stream(cities, f"{out}/users", f"{out}/_checkpoint", TRIGGER)
+    users = read_latest(spark, f"{out}/users", cities.schema, ["user_id"])
     return users.select(
         "user_id",
         F.col("last.zone_id").alias("zone_id"),
@@ -167,8 +169,9 @@ def stream_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations detected from the streamed log; an earlier late message replaces a registration."""
     ds, raw = _source(spark, data_dir)
     out = work_path(spark, "stream-registrations")
-    upsert_stream(registration_stream(normalize_events(raw), ds.zones(spark)), f"{out}/users", ["user_id"], f"{out}/_checkpoint", TRIGGER)
-    return read_buckets(spark, f"{out}/users").select(
+    firsts = registration_stream(normalize_events(raw), ds.zones(spark))
+    upsert_stream(firsts, f"{out}/users", f"{out}/_checkpoint", TRIGGER)
+    return read_latest(spark, f"{out}/users", firsts.schema, ["user_id"]).select(
         "user_id",
         F.col("first.ts").alias("registered_ts"),
         F.col("first.zone_id").alias("zone_id"),
@@ -182,20 +185,21 @@ def stream_zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame
     Event counts per zone-week and each user's earliest message are two
     streaming aggregations with their own upsert sinks; registrations are
     counted from the per-user sink, so a late earlier message moves a
-    registration to its true zone-week.
+    registration to its true zone-week. The finished rows are written as a new version of the mart.
     """
     ds, raw = _source(spark, data_dir)
     zones = ds.zones(spark)
     out = work_path(spark, "stream-zone-weeks")
-    events = normalize_events(raw)
-    upsert_stream(zone_week_count_stream(events, zones), f"{out}/counts", ["zone_id", "week_start"], f"{out}/_checkpoint_counts", TRIGGER)
+    weeks = zone_week_count_stream(normalize_events(raw), zones)
+    upsert_stream(weeks, f"{out}/counts", f"{out}/_checkpoint_counts", TRIGGER)
     _, raw2 = _source(spark, data_dir)
-    upsert_stream(registration_stream(normalize_events(raw2), zones), f"{out}/users", ["user_id"], f"{out}/_checkpoint_users", TRIGGER)
-    counts = read_buckets(spark, f"{out}/counts")
-    regs = read_buckets(spark, f"{out}/users").groupBy(
+    firsts = registration_stream(normalize_events(raw2), zones)
+    upsert_stream(firsts, f"{out}/users", f"{out}/_checkpoint_users", TRIGGER)
+    counts = read_latest(spark, f"{out}/counts", weeks.schema, ["zone_id", "week_start"])
+    regs = read_latest(spark, f"{out}/users", firsts.schema, ["user_id"]).groupBy(
         F.col("first.zone_id").alias("zone_id"), week_start(F.col("first.ts")).alias("week_start")
     ).agg(F.count(F.lit(1)).alias("registrations"))
-    return counts.join(regs, ["zone_id", "week_start"], "left").select(
+    finished = counts.join(regs, ["zone_id", "week_start"], "left").select(
         "zone_id",
         "week_start",
         activity.iso_year("week_start").alias("iso_year"),
@@ -205,11 +209,7 @@ def stream_zone_weekly_activity(spark: SparkSession, data_dir: str) -> DataFrame
         "subscriptions",
         F.coalesce("registrations", F.lit(0)).cast("long").alias("registrations"),
     )
-
-
-def _latest_position(rows: DataFrame) -> DataFrame:
-    best = F.max(F.struct("ts", "message_id", "lat", "lon")).alias("_p")
-    return rows.groupBy("user_id", "key_bucket").agg(best).select("user_id", "_p.*", "key_bucket")
+    return published(finished, f"{out}/zone_weeks")
 
 
 def friend_recommendation_stream(
@@ -217,50 +217,36 @@ def friend_recommendation_stream(
 ) -> None:
     """Keep the friend mart at ``out/mart`` current as events arrive.
 
-    Each micro-batch folds its latest positions, memberships and contact pairs
-    into bucketed state folders (idempotent merges), then rebuilds the mart
-    from that state, whose size follows the number of users and channels, not
-    the log. The mart folder is swapped in all-or-nothing, so pairs that gained
-    a contact or moved apart disappear. ``processed_dttm`` is kept for pairs
-    whose row did not change.
+    Each micro-batch adds its latest positions, memberships and contact pairs to the state
+    folders and rebuilds the mart from them; their size follows the number of users and
+    channels, not the log. The mart is written as a new version, so pairs that gained a contact
+    or moved apart disappear. ``processed_dttm`` is kept for pairs whose row did not change.
     """
-    from geomarts.operators import mobility, social
-    from geomarts.operators.zones import assign_zone
-    from geomarts.plans.storage import merge_into_buckets, path_exists, replace_folder
-
     events = normalize_events(raw_stream)
 
-    def process(batch: DataFrame, _batch_id: int) -> None:
+    def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        positions = mobility.last_position(messages_with_sender(batch))
-        merge_into_buckets(spark, f"{out}/positions", positions, ["user_id"], _latest_position)
-        members = social.memberships(batch).select("channel_id", "user_id")
-        merge_into_buckets(spark, f"{out}/memberships", members, ["channel_id", "user_id"], lambda d: d.distinct())
-        pairs = social.contact_edges(batch).select("user_left", "user_right")
-        merge_into_buckets(spark, f"{out}/contacts", pairs, ["user_left", "user_right"], lambda d: d.distinct())
-
-        if not path_exists(spark, f"{out}/positions"):
-            return
-        pos = read_buckets(spark, f"{out}/positions")
-        mem = read_buckets(spark, f"{out}/memberships") if path_exists(spark, f"{out}/memberships") else members.limit(0)
-        con = read_buckets(spark, f"{out}/contacts") if path_exists(spark, f"{out}/contacts") else pairs.limit(0)
+
+        def kept_with(rows: DataFrame, name: str) -> DataFrame:
+            """Rows of this and all earlier batches; a repeat of an earlier one is left to the caller."""
+            write_batch(rows, f"{out}/{name}", batch_id)
+            return read_batches(spark, f"{out}/{name}", rows.schema).drop("batch")
+
+        pos = mobility.last_position(kept_with(mobility.last_position(messages_with_sender(batch)), "positions"))
+        mem = kept_with(social.memberships(batch).select("channel_id", "user_id"), "memberships").distinct()
+        con = kept_with(social.contact_edges(batch).select("user_left", "user_right"), "contacts").distinct()
         near = social.nearby_pairs(pos, radius_km).select("user_left", "user_right")
         kept = social.exclude_contacts(social.share_a_channel(near, mem), con)
         located = assign_zone(pos, zones).select(
             F.col("user_id").alias("user_left"), "zone_id", local_time("ts", "timezone").alias("local_time")
         )
         fresh = kept.join(located, "user_left")
-        if path_exists(spark, f"{out}/mart"):
-            before = spark.read.parquet(f"{out}/mart")
-            stamp = F.coalesce(F.col("_old"), F.current_timestamp())
-            fresh = fresh.join(
-                before.select("user_left", "user_right", "zone_id", "local_time", F.col("processed_dttm").alias("_old")),
-                ["user_left", "user_right", "zone_id", "local_time"],
-                "left",
-            ).withColumn("processed_dttm", stamp)
-        else:
-            fresh = fresh.withColumn("processed_dttm", F.current_timestamp())
-        replace_folder(spark, checkpointed(fresh.select("user_left", "user_right", "processed_dttm", "zone_id", "local_time")), f"{out}/mart")
+        stamp = F.current_timestamp()
+        if has_version(spark, f"{out}/mart"):
+            row = ["user_left", "user_right", "zone_id", "local_time"]
+            before = read_version(spark, f"{out}/mart").select(*row, F.col("processed_dttm").alias("_old"))
+            fresh, stamp = fresh.join(before, row, "left"), F.coalesce("_old", stamp)
+        write_version(fresh.select("user_left", "user_right", stamp.alias("processed_dttm"), "zone_id", "local_time"), f"{out}/mart")
 
     _run(events.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(process).start())
 
@@ -270,4 +256,4 @@ def stream_friend_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     ds, raw = _source(spark, data_dir)
     out = work_path(spark, "stream-friends")
     friend_recommendation_stream(raw, ds.zones(spark), out, f"{out}/_checkpoint", TRIGGER)
-    return spark.read.parquet(f"{out}/mart")
+    return read_version(spark, f"{out}/mart")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geomarts.operators.normalize import normalize_zones, rejected_zones
 from geomarts.operators.quality import with_surrogate_ids
-from geomarts.plans.storage import replace_folder
+from geomarts.plans.storage import published, read_version, write_batch, read_latest, write_version
 from geomarts.schemas import RAW_EVENTS
 from geomarts.sources.cities import read_cities
 from geomarts.sources.events import SchemaMismatch, read_events
@@ -42,14 +42,48 @@ def test_surrogate_ids_are_unique_and_keep_the_rows(spark, data_root):
     assert with_ids.drop("event_id").exceptAll(raw).count() == 0 and raw.exceptAll(with_ids.drop("event_id")).count() == 0
 
 
-def test_folder_swap_keeps_readers_on_complete_versions(spark):
-    base = tempfile.mkdtemp(prefix="swap-")
-    target = os.path.join(base, "mart")
-    replace_folder(spark, spark.range(5), target)
-    kept = replace_folder(spark, spark.range(3), target)
-    assert spark.read.parquet(target).count() == 3
-    assert kept and spark.read.parquet(kept).count() == 5
-    assert not [n for n in os.listdir(base) if ".staging-" in n]
+def test_readers_always_find_a_complete_version(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="versions-"), "mart")
+    with pytest.raises(FileNotFoundError):
+        read_version(spark, target)
+    first = write_version(spark.range(5), target)
+    assert published(spark.range(3), target).count() == 3
+    assert read_version(spark, target).count() == 3 and spark.read.parquet(first).count() == 5
+    # A run that stopped has files but no mark of completion.
+    stopped = os.path.join(target, "v000000000003")
+    os.makedirs(stopped)
+    with open(os.path.join(stopped, "part-0.parquet"), "w") as fh:
+        fh.write("half a file")
+    assert read_version(spark, target).count() == 3
+    write_version(spark.range(7), target)
+    assert read_version(spark, target).count() == 7
+
+
+def test_replayed_batch_replaces_only_itself(spark):
+    sink = os.path.join(tempfile.mkdtemp(prefix="batches-"), "sink")
+    rows = lambda *r: spark.createDataFrame(r, "k int, v int")
+    write_batch(rows((1, 1), (2, 1)), sink, 0)
+    write_batch(rows((2, 2), (None, 5)), sink, 1)
+    write_batch(rows((2, 3), (None, 6)), sink, 1)
+    got = read_latest(spark, sink, rows((1, 1)).schema, ["k"]).collect()
+    assert {(r.k, r.v) for r in got} == {(1, 1), (2, 3), (None, 6)} and len(got) == 3
+
+
+def test_merge_after_a_stop_completes_the_store(spark, data_root):
+    """A merge that stored only some of its rows, and a row without a load date, end in the same store."""
+    from geomarts.plans.delivery import merge_delivery, read_store
+
+    folder = os.path.join(data_root, "sf0.001")
+    first = spark.read.schema(RAW_EVENTS).parquet(os.path.join(folder, "geo_events.parquet"))
+    late = spark.read.schema(RAW_EVENTS).parquet(os.path.join(folder, "geo_events_late.parquet"))
+    late = late.unionByName(late.limit(1).withColumn("date", F.lit(None).cast("string")))
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "raw")
+    merge_delivery(spark, store, first)
+    merge_delivery(spark, store, late.where("event.message_id % 2 = 0"))
+    for _ in range(2):
+        merge_delivery(spark, store, late)
+        got, expected = read_store(spark, store).select(*first.columns), first.unionByName(late).distinct()
+        assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
 
 
 def test_load_date_store_replaces_only_dates_in_the_input(spark):

@@ -7,11 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from geomarts.plans import activity, profiles, quality, social
-from geomarts.plans.storage import read_buckets
+from geomarts.plans import profiles, quality, social
+from geomarts.plans.storage import read_latest, read_version
 from geomarts.schemas import RAW_EVENTS
 from geomarts.sources.dataset import GeoDataset
-from geomarts.sources.events import read_event_stream
 from geomarts.streaming import jobs as st
 from geomarts.operators.normalize import normalize_events
 
@@ -37,10 +36,10 @@ def test_contact_edges_over_many_batches_and_restart(spark, landed):
     out = tempfile.mkdtemp(prefix="contacts-")
     trigger = {"availableNow": True}
     edges = st.contact_edge_stream(normalize_events(_stream(spark, log)))
-    st.upsert_stream(edges, f"{out}/edges", ["user_left", "user_right"], f"{out}/_ck", trigger)
+    st.upsert_stream(edges, f"{out}/edges", f"{out}/_ck", trigger)
     # A second run from the same checkpoint finds nothing new and must not double count.
-    st.upsert_stream(st.contact_edge_stream(normalize_events(_stream(spark, log))), f"{out}/edges", ["user_left", "user_right"], f"{out}/_ck", trigger)
-    got = read_buckets(spark, f"{out}/edges").select("user_left", "user_right", "messages_left_to_right", "messages_right_to_left")
+    st.upsert_stream(st.contact_edge_stream(normalize_events(_stream(spark, log))), f"{out}/edges", f"{out}/_ck", trigger)
+    got = read_latest(spark, f"{out}/edges", edges.schema, ["user_left", "user_right"])
     assert assert_same(got, duck(src), social.CONTACT_EDGES_SQL) > 0
 
 
@@ -49,8 +48,9 @@ def test_current_city_and_registrations_over_many_batches(spark, landed):
     zones = GeoDataset.in_folder(src).zones(spark)
     out = tempfile.mkdtemp(prefix="users-")
     trigger = {"availableNow": True}
-    st.upsert_stream(st.registration_stream(normalize_events(_stream(spark, log)), zones), f"{out}/regs", ["user_id"], f"{out}/_ck1", trigger)
-    regs = read_buckets(spark, f"{out}/regs").select(
+    firsts = st.registration_stream(normalize_events(_stream(spark, log)), zones)
+    st.upsert_stream(firsts, f"{out}/regs", f"{out}/_ck1", trigger)
+    regs = read_latest(spark, f"{out}/regs", firsts.schema, ["user_id"]).select(
         "user_id", F.col("first.ts").alias("registered_ts"), F.col("first.zone_id").alias("zone_id"), F.col("first.message_id").alias("message_id")
     )
     assert assert_same(regs, duck(src), profiles.REGISTRATIONS_SQL) > 0
@@ -61,7 +61,7 @@ def test_friend_stream_over_many_batches(spark, landed):
     zones = GeoDataset.in_folder(src).zones(spark)
     out = tempfile.mkdtemp(prefix="friends-")
     st.friend_recommendation_stream(_stream(spark, log), zones, out, f"{out}/_ck", {"availableNow": True})
-    got = spark.read.parquet(f"{out}/mart").drop("processed_dttm")
+    got = read_version(spark, f"{out}/mart").drop("processed_dttm")
     assert assert_same(got, duck(src), social.FRIEND_RECOMMENDATION_MART_SQL) >= 0
 
 
@@ -75,3 +75,25 @@ def test_quarantine_stream_splits_every_row_once(spark, landed):
     assert assert_same(bad.select(*[c for c in bad.columns]), duck(src), quality.EVENTS_QUARANTINE_SQL) >= 0
     total = duck(src).sql("SELECT count(*) FROM geo_events").fetchall()[0][0]
     assert good.count() + bad.count() == total
+
+
+def test_streams_start_with_a_batch_without_rows_for_a_sink(spark, landed):
+    src, _ = landed
+    log = tempfile.mkdtemp(prefix="late-start-")
+    raw = spark.read.schema(RAW_EVENTS).parquet(os.path.join(src, "geo_events.parquet"))
+    raw.where("event_type = 'reaction'").coalesce(1).write.parquet(os.path.join(log, "part=0"))
+    out = tempfile.mkdtemp(prefix="late-start-out-")
+    zones = GeoDataset.in_folder(src).zones(spark)
+    trigger = {"availableNow": True}
+    edges = st.contact_edge_stream(normalize_events(_stream(spark, log)))
+    st.upsert_stream(edges, f"{out}/edges", f"{out}/_ck", trigger)
+    st.friend_recommendation_stream(_stream(spark, log), zones, f"{out}/friends", f"{out}/_ck_friends", trigger)
+    assert read_latest(spark, f"{out}/edges", edges.schema, ["user_left", "user_right"]).count() == 0
+    assert read_version(spark, f"{out}/friends/mart").count() == 0
+    raw.where("event_type <> 'reaction' OR event_type IS NULL").coalesce(1).write.parquet(os.path.join(log, "part=1"))
+    st.upsert_stream(st.contact_edge_stream(normalize_events(_stream(spark, log))), f"{out}/edges", f"{out}/_ck", trigger)
+    st.friend_recommendation_stream(_stream(spark, log), zones, f"{out}/friends", f"{out}/_ck_friends", trigger)
+    got = read_latest(spark, f"{out}/edges", edges.schema, ["user_left", "user_right"])
+    assert assert_same(got, duck(src), social.CONTACT_EDGES_SQL) > 0
+    friends = read_version(spark, f"{out}/friends/mart").drop("processed_dttm")
+    assert assert_same(friends, duck(src), social.FRIEND_RECOMMENDATION_MART_SQL) >= 0
