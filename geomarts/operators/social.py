@@ -10,6 +10,8 @@ Nearby pairs come from a grid join on the unit sphere, never from all pairs.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from geomarts.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km,
 
 # Members per bucket when pairing inside a channel; a task handles at most bucket_size^2 candidate pairs.
 BUCKET_SIZE = 2000
+# Keys over which the rows of one large group are spread when its size is looked up.
+SALTS = 64
 
 
 def memberships(events: DataFrame) -> DataFrame:
@@ -29,6 +33,18 @@ def memberships(events: DataFrame) -> DataFrame:
     )
 
 
+def _in_blocks(rows: DataFrame, groups: DataFrame, key: str, user: str, block_size: int) -> DataFrame:
+    """Add the number of blocks ``_b`` of each row's group and the row's own block ``_i``.
+
+    ``groups`` decides the size of a group. Only groups above ``block_size`` are looked up, and
+    their rows are spread over ``SALTS`` keys, so that the lookup of a huge group has no hot key.
+    """
+    large = groups.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > block_size)
+    large = large.select(key, F.ceil(F.col("_n") / block_size).cast("int").alias("_b"), F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(user), F.lit(SALTS)).cast("int")).join(large, [key, "_salt"], "left").drop("_salt")
+    return salted.withColumn("_b", F.coalesce("_b", F.lit(1))).withColumn("_i", F.pmod(F.xxhash64(F.lit("block"), user), F.col("_b")).cast("int"))
+
+
 def channel_pairs(members: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFrame:
     """One row per (channel_id, user_left, user_right), user_left < user_right, both members.
 
@@ -39,10 +55,7 @@ def channel_pairs(members: DataFrame, bucket_size: int = BUCKET_SIZE) -> DataFra
     Every pair is produced exactly once, and no task sees more than two buckets.
     """
     m = members.select("channel_id", "user_id")
-    sizes = m.groupBy("channel_id").agg(F.count(F.lit(1)).alias("_n"))
-    m = m.join(sizes, "channel_id").withColumn(
-        "_b", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(bucket_size))).cast("int")
-    ).withColumn("_i", F.pmod(F.xxhash64("user_id"), F.col("_b")).cast("int"))
+    m = _in_blocks(m, m, "channel_id", "user_id", bucket_size)
     left = m.select(
         "channel_id",
         F.col("_i").alias("_p"),
@@ -119,52 +132,41 @@ def _cell(x, y, z, size: float):
     )
 
 
-def nearby_pairs(positions: DataFrame, radius_km: float = 1.0, radius_earth_km: float = EARTH_RADIUS_KM) -> DataFrame:
+def nearby_pairs(
+    positions: DataFrame, radius_km: float = 1.0, radius_earth_km: float = EARTH_RADIUS_KM, bucket_size: int = BUCKET_SIZE
+) -> DataFrame:
     """Pairs of positions strictly closer than ``radius_km``, found by a grid equi-join.
 
     Points go to unit-sphere cubes whose side is the chord of ``radius_km``. A
     chord never exceeds its arc, so a partner lies in one of the 27 cubes around
-    a point's cube. The left side is expanded to those 27 cubes and equi-joined
-    with the right side's own cube; the exact haversine test follows. Poles and
-    the date line need no special case.
+    a point's cube. A point is sent to its own cube and to half of the others, which
+    brings every two cubes together once; the exact haversine test follows. Cubes
+    with more than ``bucket_size`` points are split, as channels are, so that a task compares
+    only a part of them. Poles and the date line need no special case.
     """
     size = chord_for_km(radius_km, radius_earth_km) * (1.0 + 1e-9)
     if radius_km <= 0:
         return positions.sparkSession.createDataFrame([], "user_left bigint, user_right bigint, distance_km double")
     x, y, z = unit_vector("lat", "lon")
-    pts = positions.select("user_id", "lat", "lon", _cell(x, y, z, size).alias("_cell"))
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    left = pts.select(
-        F.col("user_id").alias("user_left"),
-        F.col("lat").alias("_lat1"),
-        F.col("lon").alias("_lon1"),
-        F.explode(
-            F.flatten(
-                F.transform(
-                    steps,
-                    lambda a: F.flatten(
-                        F.transform(
-                            steps,
-                            lambda b: F.transform(
-                                steps,
-                                lambda c: F.struct(
-                                    (F.col("_cell.cx") + a).alias("cx"),
-                                    (F.col("_cell.cy") + b).alias("cy"),
-                                    (F.col("_cell.cz") + c).alias("cz"),
-                                ),
-                            ),
-                        )
-                    ),
-                )
-            )
-        ).alias("_cell"),
+    pts = positions.select("user_id", "lat", "lon", _cell(x, y, z, size).alias("_cell")).where("lat IS NOT NULL AND lon IS NOT NULL")
+    half = [step for step in itertools.product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
+    targets = F.array(*[F.struct(*[(F.col(f"_cell.{c}") + d).alias(c) for c, d in zip(("cx", "cy", "cz"), step)]) for step in half])
+    sent = pts.select(F.struct("user_id", "lat", "lon").alias("_a"), F.col("_cell").alias("_home"), F.explode(targets).alias("_cell"), "user_id")
+    left = _in_blocks(sent, pts, "_cell", "user_id", bucket_size).select(
+        "_a", (F.col("_home") == F.col("_cell")).alias("_own"), "_cell", F.col("_i").alias("_p"), F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_q")
+    )
+    right = _in_blocks(pts, pts, "_cell", "user_id", bucket_size).select(
+        F.struct("user_id", "lat", "lon").alias("_z"), "_cell", F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_p"), F.col("_i").alias("_q")
     )
-    right = pts.select(F.col("user_id").alias("user_right"), F.col("lat").alias("_lat2"), F.col("lon").alias("_lon2"), "_cell")
-    dist = haversine_km("_lat1", "_lon1", "_lat2", "_lon2", radius_earth_km)
+    dist = haversine_km("_a.lat", "_a.lon", "_z.lat", "_z.lon", radius_earth_km)
     return (
-        left.join(right, "_cell")
-        .where(F.col("user_left") < F.col("user_right"))
-        .select("user_left", "user_right", dist.alias("distance_km"))
+        left.join(right, ["_cell", "_p", "_q"])
+        .where((~F.col("_own") & (F.col("_a.user_id") != F.col("_z.user_id"))) | (F.col("_a.user_id") < F.col("_z.user_id")))
+        .select(
+            F.least("_a.user_id", "_z.user_id").alias("user_left"),
+            F.greatest("_a.user_id", "_z.user_id").alias("user_right"),
+            dist.alias("distance_km"),
+        )
         .where(F.col("distance_km") < radius_km)
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from geomarts.operators import graph, sketches, social
 from geomarts.plans import sql
 from geomarts.plans.profiles import _inputs
-from geomarts.plans.social import CONTACTS_CTE, MEMBERS_CTE
+from geomarts.plans.social import CONTACTS_CTE
 
 
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:

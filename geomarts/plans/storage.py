@@ -24,11 +24,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path``; with partition columns and dynamic mode only the partitions present are replaced."""
-    writer = df.write.mode("overwrite")
+    """Overwrite ``path``; with partition columns only the partitions that get rows are replaced.
+
+    Rows of a partition are brought together first, in as many tasks as its size asks for, which
+    keeps files few and large.
+    """
     if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def _versions(spark: SparkSession, path: str) -> list[tuple[str, bool]]:

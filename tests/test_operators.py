@@ -6,7 +6,6 @@ import math
 import random
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
@@ -215,7 +214,8 @@ def test_channel_pairs_bucketed_equal_brute_force(spark):
         assert n == sum(1 for c in range(4) if (c, a) in members and (c, b) in members)
 
 
-def test_nearby_pairs_equal_brute_force_at_poles_and_date_line(spark):
+@pytest.mark.parametrize("bucket_size", [2000, 7])
+def test_nearby_pairs_equal_brute_force_at_poles_and_date_line(spark, bucket_size):
     rnd = random.Random(9)
     pts = []
     for i in range(400):
@@ -223,8 +223,8 @@ def test_nearby_pairs_equal_brute_force_at_poles_and_date_line(spark):
         pts.append((i, base[0] + rnd.uniform(-0.004, 0.004), ((base[1] + rnd.uniform(-0.01, 0.01) + 180) % 360) - 180))
     pts = [(i, max(-90.0, min(90.0, la)), lo) for i, la, lo in pts]
     df = spark.createDataFrame(pts, "user_id bigint, lat double, lon double")
-    got = {(r.user_left, r.user_right) for r in social.nearby_pairs(df, 1.0).collect()}
-    want = {(a[0], b[0]) for a, b in itertools.combinations(pts, 2) if haversine_py(a[1:], b[1:]) < 1.0}
+    got = sorted((r.user_left, r.user_right) for r in social.nearby_pairs(df, 1.0, bucket_size=bucket_size).collect())
+    want = sorted((a[0], b[0]) for a, b in itertools.combinations(pts, 2) if haversine_py(a[1:], b[1:]) < 1.0)
     assert got == want and len(want) > 100
 
 
