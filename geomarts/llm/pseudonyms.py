@@ -17,8 +17,13 @@ ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d-])\d{3}-\d{2,3}-\d{4}(?![\d-])"
 SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PRIVATE = "|".join([EMAIL, ADDRESS, DATE, PHONE, SECRET, CARD])
+_OTHERS = "|".join([EMAIL, ADDRESS, DATE, PHONE, SECRET])
+# Neighbouring numbers, up to the next private value of another kind; the cards among them are found by their check digit.
+NUMBERS = rf"(?<!\d)\d(?:\d|[ -](?!{_OTHERS})\d){{12,}}+"
+PRIVATE = f"{_OTHERS}|{NUMBERS}"
+# The groupings of card numbers. Each match is empty with the card in group 1, so that overlapping ones are found too.
+CARD = r"(?<!\d)(?=(\d{13,19}(?!\d)|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5}|\d{3}\2\d{3}\2\d{3})(?!\d)|\d{8}[ -]\d{8}(?!\d)|\d{6}[ -]\d{13}(?!\d)))"
+LONG_CARD = r"(?<!\d)(?=(\d{4}([ -])\d{4}\2\d{4}\2\d{4}\2\d{3}(?!\d)))"
 
 _DIGITS, _HEX = "0123456789", "0123456789abcdef"
 _LOWER, _UPPER = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -94,6 +99,25 @@ def _with_digits(pattern: Column, digits: Column) -> Column:
     return filled["text"]
 
 
+def _with_new_cards(numbers: Column, key: str) -> Column:
+    """Neighbouring numbers with pseudonyms for the cards among them.
+
+    Usual groupings come first, so a card keeps its pseudonym beside an expiry date or a
+    security code; if there is none, all the numbers together may be one card.
+    """
+    digits = lambda value: F.regexp_replace(value, "[^0-9]", "")
+
+    def replaced(text: Column, card: Column) -> Column:
+        body = permute_text(F.substring(digits(card), F.lit(1), F.length(digits(card)) - 1), key, (_DIGITS,))
+        new = F.concat(body, ((10 - _luhn_sum(body, 0) % 10) % 10).cast("string"))
+        return F.regexp_replace(text, F.concat(F.lit(r"(?<!\d)"), card, F.lit(r"(?!\d)")), _with_digits(card, new))
+
+    whole = F.when(F.length(digits(numbers)) <= 19, F.array(numbers)).otherwise(F.array().cast("array<string>"))
+    grouped = [F.regexp_extract_all(numbers, F.lit(shape), F.lit(1)) for shape in (CARD, LONG_CARD)]
+    cards = F.filter(F.concat(*grouped, whole), lambda c: _luhn_sum(digits(c), 1) % 10 == 0)
+    return F.aggregate(F.array_distinct(cards), numbers, replaced)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one private value; numbers that fail their check stay as they are."""
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -108,9 +132,6 @@ def pseudonym(value: Column, key: str) -> Column:
     new_day = cycle * (_CYCLE[0] * _CYCLE[1]) + moved["l"] * _CYCLE[1] + moved["r"]
     date = F.date_format(F.date_add(F.lit("1600-01-01").cast("date"), new_day.cast("int")), "yyyy-MM-dd")
 
-    body = permute_text(F.substring(digits, F.lit(1), F.length(digits) - 1), key, (_DIGITS,))
-    card = F.concat(body, ((10 - _luhn_sum(body, 0) % 10) % 10).cast("string"))
-
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return (
         F.when(value.contains("@"), F.concat_ws("@", permute_text(name, key, (_DIGITS, _LOWER, _UPPER)), host))
@@ -118,8 +139,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(value.rlike(f"^(?:{DATE})$"), F.coalesce(date, value))
         .when(value.rlike(f"^(?:{PHONE})$"), _with_digits(value, permute_text(digits, key, (_DIGITS,))))
         .when(value.rlike(f"^(?:{SECRET})$"), permute_text(value, key, (_HEX,)))
-        .when(_luhn_sum(digits, 1) % 10 == 0, _with_digits(value, card))
-        .otherwise(value)
+        .otherwise(_with_new_cards(value, key))
     )
 
 

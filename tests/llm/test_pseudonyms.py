@@ -47,6 +47,21 @@ def test_formats_links_and_surroundings(spark):
     assert other != rows[5]["text"]
 
 
+def test_cards_beside_other_numbers(spark):
+    cards = ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "6304 1234 5678 9012 347"]
+    around = ["{} 12/27", "{} 123", "{}-123", "{} 97.51.17.173", "{} 2024-02-29", "{} 123 12 2027", "1234 {}", "12 {}", "{} 5500 0000 0000 0004", "{} 7@example.com"]
+    rows = [(i, card, shape) for i, (card, shape) in enumerate((c, s) for c in cards for s in around)]
+    docs = spark.createDataFrame([(i, shape.format(card)) for i, card, shape in rows] + [(-1 - i, c) for i, c in enumerate(cards)], "doc_id long, text string")
+    out = dict(map(tuple, pseudonyms.pseudonymise(docs, "key").collect()))
+    for i, card, shape in rows:
+        new = out[-1 - cards.index(card)]
+        assert new != card and luhn(new)
+        assert new in out[i], (card, shape, out[i])
+        assert not any(private in out[i] for private in ["97.51", "17.173", "2024-02-29", "5500 0000 0000 0004", "7@"])
+        if shape in around[:3]:
+            assert out[i].endswith(shape[2:])
+
+
 def test_permutations_reach_every_value_once(spark):
     pairs = spark.range(12 * 35).select(pseudonyms.permute_pair(F.floor(F.col("id") / 35), F.col("id") % 35, (12, 35), "k").alias("p"))
     assert pairs.distinct().count() == 12 * 35
