@@ -16,7 +16,7 @@ EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|(?<![\d-])\d{3}-\d{2,3}-\d{4}(?![\d-])"
-SECRET = r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])"
+SECRET = r"(?<![0-9A-Za-z])[0-9A-Fa-f]{32,64}(?![0-9A-Za-z])"
 _OTHERS = "|".join([EMAIL, ADDRESS, DATE, PHONE, SECRET])
 # Neighbouring numbers, up to the next private value of another kind; the cards among them are found by their check digit.
 NUMBERS = rf"(?<!\d)\d(?:\d|[ -](?!{_OTHERS})\d){{12,}}+"
@@ -132,13 +132,19 @@ def pseudonym(value: Column, key: str) -> Column:
     new_day = cycle * (_CYCLE[0] * _CYCLE[1]) + moved["l"] * _CYCLE[1] + moved["r"]
     date = F.date_format(F.date_add(F.lit("1600-01-01").cast("date"), new_day.cast("int")), "yyyy-MM-dd")
 
+    # One secret in upper and in lower case gets one pseudonym, in the case of the original.
+    hidden = permute_text(F.lower(value), key, (_HEX,))
+    secret = F.zip_with(
+        F.split(value, ""), F.split(hidden, ""), lambda old, new: F.when(old.rlike("[A-F]") | (value == F.upper(value)), F.upper(new)).otherwise(new)
+    )
+
     name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
     return (
         F.when(value.contains("@"), F.concat_ws("@", permute_text(name, key, (_DIGITS, _LOWER, _UPPER)), host))
         .when(value.rlike(f"^(?:{ADDRESS})$"), F.concat_ws(".", *(o.cast("string") for o in octets)))
         .when(value.rlike(f"^(?:{DATE})$"), F.coalesce(date, value))
         .when(value.rlike(f"^(?:{PHONE})$"), _with_digits(value, permute_text(digits, key, (_DIGITS,))))
-        .when(value.rlike(f"^(?:{SECRET})$"), permute_text(value, key, (_HEX,)))
+        .when(value.rlike(f"^(?:{SECRET})$"), F.array_join(secret, ""))
         .otherwise(_with_new_cards(value, key))
     )
 

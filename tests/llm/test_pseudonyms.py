@@ -62,6 +62,16 @@ def test_cards_beside_other_numbers(spark):
             assert out[i].endswith(shape[2:])
 
 
+def test_secrets_keep_their_case(spark):
+    lower = "9233a8ec51d07b64f0e19c3d8a7b2256"
+    secrets = [lower, lower.upper(), lower[:16] + lower[16:].upper()]
+    docs = spark.createDataFrame([(i, f'TOKEN = "{s}"') for i, s in enumerate(secrets)], "doc_id long, text string")
+    new = [r["text"][9:-1] for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect()]
+    assert all(a != b and re.fullmatch("[0-9A-Fa-f]{32}", b) for a, b in zip(secrets, new))
+    assert new[0] == new[0].lower() and new[1] == new[0].upper()
+    assert new[2].lower() == new[0] and new[2][:16] == new[0][:16]
+
+
 def test_permutations_reach_every_value_once(spark):
     pairs = spark.range(12 * 35).select(pseudonyms.permute_pair(F.floor(F.col("id") / 35), F.col("id") % 35, (12, 35), "k").alias("p"))
     assert pairs.distinct().count() == 12 * 35
