@@ -63,6 +63,16 @@ def compare_all(sets: list[np.ndarray], blocks: np.ndarray, same_block: bool, si
     return alike if same_block else alike & (blocks[:, None] != blocks[None, :])
 
 
+def in_blocks(member: DataFrame, block_shingles: int, block_texts: int) -> DataFrame:
+    """``member`` with the number of blocks of its candidate group and its own ``block``, chosen by a hash.
+
+    Comparing blocks takes memory for the square of their texts, so short texts are limited by number.
+    """
+    needed = F.greatest(F.ceil(F.sum("size") / block_shingles), F.ceil(F.count(F.lit(1)) / block_texts)).cast("int")
+    blocks = member.groupBy("candidate_group").agg(needed.alias("blocks"))
+    return member.join(blocks, "candidate_group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+
+
 def near_duplicates(
     docs: DataFrame,
     similarity: float = 0.8,
@@ -71,6 +81,7 @@ def near_duplicates(
     depth: int = 10,
     recall: float = 0.999,
     block_shingles: int = 1_000_000,
+    block_texts: int = 2_000,
 ) -> DataFrame:
     """Group of every document and its number of links: ``doc_id, class_id, n_links``.
 
@@ -78,8 +89,8 @@ def near_duplicates(
     neighbouring words is at least ``similarity``; a shorter text is one shingle. Linked
     documents, also by way of others, share ``class_id``, the smallest id among them.
     Copies count as links without being compared. Candidates are compared in blocks of
-    about ``block_shingles`` shingles; larger groups are split into pairs of blocks. Null,
-    empty and blank texts have no links and are their own class, as are rows without an id
+    about ``block_shingles`` shingles or ``block_texts`` texts; larger groups are
+    split into pairs of blocks. Null, empty and blank texts have no links and are their own class, as are rows without an id
     (with a null class). Rows repeating an id and text are copies; other columns are ignored.
     """
     depth = matching_depth(tries, depth, similarity, recall)
@@ -111,8 +122,7 @@ def near_duplicates(
     groups = components(candidates).select(F.col("node").alias("id"), F.col("label").alias("candidate_group"))
 
     member = stored(texts.drop("prefixes", "key").join(groups, "id"))
-    blocks = member.groupBy("candidate_group").agg(F.ceil(F.sum("size") / block_shingles).cast("int").alias("blocks"))
-    placed = member.drop("size").join(blocks, "candidate_group").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+    placed = in_blocks(member, block_shingles, block_texts).drop("size")
 
     def shingled(documents):
         for text, *rest in documents:

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from geomarts.llm import near_duplicates
 
@@ -51,6 +52,17 @@ def test_equals_all_pairs(spark, block_shingles):
     assert {r["doc_id"]: (r["class_id"], r["n_links"]) for r in out} == brute_force(rows)
 
 
+def test_large_group_of_short_texts(spark):
+    """Made-up copies of one text of 30 words, each with another last word."""
+    base = " ".join(f"w{i}" for i in range(29))
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.concat(F.lit(base + " x"), F.col("id").cast("string")).alias("text"))
+    out = near_duplicates.near_duplicates(docs)
+    assert out.where("class_id = 0 AND n_links = 4999").count() == 5000
+    member = docs.select(F.col("doc_id").alias("id"), F.lit(26).alias("size"), F.lit(0).alias("candidate_group"))
+    sizes = near_duplicates.in_blocks(member, 1_000_000, 2_000).groupBy("block").count().collect()
+    assert len(sizes) == 3 and max(r["count"] for r in sizes) <= 2_000
+
+
 def test_prefix_shortens_until_the_recall_is_reached():
     assert near_duplicates.matching_depth(32, 10, 0.8, 0.5) == 10
     k = near_duplicates.matching_depth(32, 10, 0.8, 0.999)
