@@ -14,25 +14,44 @@ from geomarts.llm.components import stored
 from geomarts.llm.queries import table, tokenizer_path
 
 
+ROW = "_row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number for each row, stored so that it stays the same; ids may be null or repeated."""
+    return docs if ROW in docs.columns else stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """Texts of ``docs`` with the number of the row as their id."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not rejected. The number of rejected ids has no bound, so they are never broadcast."""
-    return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Rows whose number is not a ``doc_id`` of ``rejected``. These have no bound, so they are never broadcast."""
+    return docs.join(rejected.select(F.col("doc_id").alias(ROW)).distinct().hint("merge"), ROW, "left_anti").select(docs.columns)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half."""
-    scores = toxicity.score_toxicity(docs, docs, table(spark, sf_dir, "labels"))
+    docs = keyed(docs)
+    scores = toxicity.score_toxicity(by_row(docs), docs, table(spark, sf_dir, "labels"))
     return without(docs, scores.where("score >= 0.5"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
-    return without(docs, near_duplicates.near_duplicates(docs).where("class_id <> doc_id"))
+    """One document, the one with the smallest id, of each group of near copies; blank texts all stay."""
+    docs = keyed(docs)
+    classes = near_duplicates.near_duplicates(by_row(docs)).select(F.col("doc_id").alias(ROW), "class_id")
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", ROW)
+    first = docs.select("doc_id", ROW).join(classes.hint("merge"), ROW).groupBy("class_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{ROW}").hint("merge"), ROW, "left_semi").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return without(docs, decontamination.find_leaks(docs, table(spark, sf_dir, "benchmark")))
+    docs = keyed(docs)
+    return without(docs, decontamination.find_leaks(by_row(docs), table(spark, sf_dir, "benchmark")))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
