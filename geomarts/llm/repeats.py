@@ -2,7 +2,8 @@
 
 Texts are cut into sentences and lines. Each unit is normalised and hashed, digests are
 grouped over the whole corpus, and the earliest document keeps the passage. Other
-documents lose it where enough neighbouring words are repeated to rule out chance.
+documents lose every repeated line, and sentences inside a line where enough neighbouring
+words are repeated to rule out chance.
 """
 
 from __future__ import annotations
@@ -15,13 +16,11 @@ from geomarts.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, SpanHasher, map_ar
 
 _SENTENCE_END = np.zeros(256, dtype=bool)
 _SENTENCE_END[list(b".!?")] = True
+_WHOLE_LINE = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
-def units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Borders of the sentences and lines of a text in UTF-8 bytes, their digests and their numbers of words.
-
-    Units cover the text without gaps. Digests ignore case, punctuation and white space.
-    """
+def units_and_lines(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Units of a text as in ``units``, then the first unit of every line, with the end, and the digests of whole lines."""
     data = np.frombuffer(text.encode(), dtype=np.uint8)
     lowered = np.where((data >= 0x41) & (data <= 0x5A), data + 0x20, data).astype(np.uint8)
     ends = data == 0x0A
@@ -30,8 +29,18 @@ def units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     borders = np.concatenate([[0], borders[borders < len(data)], [len(data)]])
     starts, stops = word_spans(lowered, NOT_ALPHANUMERIC)
     at = np.searchsorted(starts, borders)
-    digests = SpanHasher(SpanHasher(lowered)(starts, stops))(at[:-1], at[1:])
-    return borders, digests.view(np.int64), np.diff(at)
+    hashed = SpanHasher(SpanHasher(lowered)(starts, stops))
+    lines = np.concatenate([[0], np.flatnonzero(data[borders[1:-1] - 1] == 0x0A) + 1, [len(borders) - 1]])
+    whole = hashed(at[lines[:-1]], at[lines[1:]]) ^ _WHOLE_LINE
+    return borders, hashed(at[:-1], at[1:]).view(np.int64), np.diff(at), lines, whole.view(np.int64)
+
+
+def units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Borders of the sentences and lines of a text in UTF-8 bytes, their digests and their numbers of words.
+
+    Units cover the text without gaps. Digests ignore case, punctuation and white space.
+    """
+    return units_and_lines(text)[:3]
 
 
 def repeated_runs(repeated: np.ndarray, words: np.ndarray, min_words: int) -> np.ndarray:
@@ -48,10 +57,11 @@ def repeated_runs(repeated: np.ndarray, words: np.ndarray, min_words: int) -> np
 def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """Documents without the passages that an earlier document has: ``doc_id, text, removed``.
 
-    The occurrence with the smallest ``doc_id``, and in it the first, stays; later ones go
-    if at least ``min_words`` neighbouring words repeat. ``removed`` lists the removed
-    spans as character offsets (start, end) in the original text. A copy of a whole
-    document becomes an empty text. Null texts stay null, rows without an id stay as they
+    The occurrence with the smallest ``doc_id``, and in it the first, stays. Later ones go
+    if they are whole lines of any length, or if at least ``min_words`` neighbouring words
+    repeat. ``removed`` lists the removed spans as character offsets (start, end) in the
+    original text. A copy of a whole document becomes an empty text. Lines and texts without
+    words are not compared. Null texts stay null, rows without an id stay as they
     are, rows that repeat both id and text are treated alike, and further columns are
     ignored.
     """
@@ -59,9 +69,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     def hashed(documents):
         for doc_id, text in documents:
-            _, digests, words = units(text)
+            _, digests, words, lines, whole = units_and_lines(text)
             place = np.flatnonzero(words)
-            yield [digests[place], np.full(len(place), doc_id), place]
+            # Longer lines are found by their sentences.
+            of_line = np.add.reduceat(words, lines[:-1])
+            short = (of_line > 0) & (of_line < min_words)
+            place, digests = np.append(place, lines[:-1][short]), np.append(digests[place], whole[short])
+            yield [digests, np.full(len(place), doc_id), place]
 
     found = map_arrays(slim.where("doc_id IS NOT NULL AND text > ''"), hashed, "digest long, doc_id long, place int")
     first = (
@@ -81,12 +95,17 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
         for doc_id, text, places, digests in documents:
             removed = []
             if places:
-                borders, own, words = units(text)
+                borders, own, words, lines, whole = units_and_lines(text)
                 places, digests = np.array(places), np.array(digests)
                 valid = places < len(own)
                 same = np.zeros(len(own), dtype=bool)
                 same[places[valid][own[places[valid]] == digests[valid]]] = True
-                remove = repeated_runs(same, words, min_words)
+                line_digest = np.zeros(len(own), dtype=np.int64)
+                line_digest[lines[:-1]] = whole
+                same_line = np.zeros(len(own), dtype=bool)
+                same_line[places[valid][line_digest[places[valid]] == digests[valid]]] = True
+                remove = repeated_runs(same, words, min_words) | np.repeat(same_line[lines[:-1]], np.diff(lines))
+                remove |= remove.any() and remove[words > 0].all()
                 if remove.any():
                     data = text.encode()
                     edges = borders[np.flatnonzero(np.diff(np.concatenate([[False], remove, [False]]).astype(np.int8)))]

@@ -30,13 +30,25 @@ def test_passages_stay_in_the_first_document(spark):
     for r in repeats.remove_repeats(out).collect():
         got.setdefault(r["doc_id"], []).append(r)
     original = dict(rows)
-    for i in (0, 1, 2, 3, 4, 6, 21, 22, 23, 24, None):
+    for i in (0, 1, 2, 3, 4, 6, 21, 22, 23, None):
         assert got[i][0]["text"] == original[i] and got[i][0]["removed"] == []
     for i in (5, 7):
         assert passage not in got[i][0]["text"] and own[i] in got[i][0]["text"]
         (start, end), = got[i][0]["removed"]
         assert original[i][start:end].strip() == passage and original[i][:start] + original[i][end:] == got[i][0]["text"]
-    assert got[20][0]["text"] == "" and [r["text"] for r in got[30]] == ["", ""]
+    assert got[20][0]["text"] == got[24][0]["text"] == "" and [r["text"] for r in got[30]] == ["", ""]
+
+
+def test_short_lines_and_short_copies_go(spark):
+    rows = [
+        (1, "All rights reserved.\nBirds sing."),
+        (2, "Fish swim. Birds sing.\nALL rights reserved\nThe end."),
+        (3, "All rights reserved.\n\n--\nBirds sing."),
+        (4, "Fish swim. Cows eat.\n---"),
+        (5, "---"),
+    ]
+    out = {r["doc_id"]: r["text"] for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert out == {1: rows[0][1], 2: "Fish swim. Birds sing.\nThe end.", 3: "", 4: rows[3][1], 5: "---"}
 
 
 def test_empty_table(spark):
