@@ -1,7 +1,8 @@
 """Conversations rebuilt from the quotations in messages.
 
 Mail and forum messages repeat what they answer, behind ``>`` signs. Each quoted passage is
-normalised, hashed and joined to the message that first wrote it. These links give every
+normalised, hashed with the passages it quotes in turn, and joined to the message that first
+wrote it. These links give every
 message its parent, the conversation it belongs to and its depth, and the quotations can
 be dropped. Everything is a DataFrame expression.
 """
@@ -35,41 +36,59 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """Reply structure of messages: ``message_id, conversation_id, parent_id, depth, text``.
 
     ``messages`` has ``message_id`` (rising with time) and ``text``. The passage quoted at the
-    first level, or one of its lines of at least four words, names the parent: the earliest
-    other message that wrote it, a whole message before a line, and always an earlier one.
+    first level, or one of its lines of at least four words, names the parent, always an
+    earlier message. Of several that wrote it, the parent is the one that quotes most of the
+    deeper passages itself, then one whose whole text is quoted before a line, then the earliest.
+    If nobody wrote the first level, the nearest deeper level names an ancestor instead.
     ``text`` is the message without quotations. Order by ``conversation_id, depth, message_id`` to
     read replies after what they answer. Messages that quote nothing known start a
     conversation, as do null and blank texts; rows without an id have no conversation. Rows
     that repeat an id and text get the same links; other columns are ignored.
     """
+    digest = lambda words: F.when(words != "", F.sha2(words, 256)).otherwise("")
+    passage = lambda level: digest(_normalised(F.filter("lines", lambda x: x["level"] == level)))
+    single = F.transform("lines", lambda x: F.struct(x["level"].alias("level"), _normalised(F.array(x)).alias("words")))
     parsed = stored(
         messages.select(F.col("message_id").cast("long"), _lines(F.col("text").cast("string")).alias("lines"), "text").select(
             "message_id",
             F.when(F.col("text").isNotNull(), F.trim(F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n"), F.lit("\n \t"))).alias("text"),
-            F.filter("lines", lambda x: x["level"] == 0).alias("own"),
-            F.filter("lines", lambda x: x["level"] == 1).alias("quoted"),
+            F.transform(F.sequence(F.lit(0), F.array_max("lines.level")), passage).alias("passages"),
+            F.transform(
+                F.filter(single, lambda x: F.size(F.split(x["words"], " ")) >= 4), lambda x: F.struct(x["level"].alias("level"), digest(x["words"]).alias("digest"))
+            ).alias("longer"),
         )
     )
 
-    def digests(lines: str) -> DataFrame:
-        """Digests of the whole passage and of its longer lines."""
-        single = F.transform(lines, lambda x: F.struct(F.lit(1).alias("part"), _normalised(F.array(x)).alias("words")))
-        units = F.concat(F.array(F.struct(F.lit(0).alias("part"), _normalised(F.col(lines)).alias("words"))), single)
+    def digests(levels: str) -> DataFrame:
+        """Digests of the passages of some levels and of their longer lines, each alone and with 1, 2, ... deeper passages."""
+        whole = F.transform("passages", lambda x, i: F.struct(i.alias("level"), x.alias("digest"), F.lit(0).alias("part")))
+        lines = F.transform("longer", lambda x: F.struct(x["level"].alias("level"), x["digest"].alias("digest"), F.lit(1).alias("part")))
+        other = F.filter(lines, lambda x: x["digest"] != F.element_at("passages", x["level"] + 1))
+        # A level takes as many signs on its lines, so there are fewer digests than characters.
+        deeper = F.slice("passages", F.col("unit.level") + 2, F.col("context"))
         return (
             parsed.where("message_id IS NOT NULL")
-            .select("message_id", F.explode(units).alias("unit"))
-            .where("unit.words <> '' AND (unit.part = 0 OR size(split(unit.words, ' ')) >= 4)")
-            .select("message_id", "unit.part", F.sha2("unit.words", 256).alias("digest"))
+            .select("message_id", "passages", F.explode(F.concat(whole, other)).alias("unit"))
+            .where(f"unit.digest <> '' AND unit.level {levels}")
+            .select("message_id", "passages", "unit", F.explode(F.expr("sequence(0, size(passages) - 1 - unit.level)")).alias("context"))
+            .where("context = 0 OR passages[unit.level + context] <> ''")
+            .select(
+                "message_id",
+                "unit.level",
+                "unit.part",
+                "context",
+                F.when(F.col("context") == 0, F.col("unit.digest")).otherwise(F.sha2(F.concat_ws("|", "unit.digest", deeper), 256)).alias("digest"),
+            )
         )
 
-    first = digests("own").groupBy("digest").agg(F.min("message_id").alias("parent_id"))
+    first = digests("= 0").groupBy("digest").agg(F.min("message_id").alias("parent_id"))
     parents = (
-        digests("quoted")
+        digests("> 0")
         .join(first, "digest")
         .where("parent_id < message_id")
         .groupBy("message_id")
-        .agg(F.min(F.struct("part", -F.col("parent_id"))).alias("best"))
-        .select("message_id", (-F.col("best")["col2"]).alias("parent_id"))
+        .agg(F.min(F.struct("level", -F.col("context"), "part", -F.col("parent_id"), "parent_id")).alias("best"))
+        .select("message_id", "best.parent_id")
     )
     # Parents are always earlier, so links form trees. Jumping to the ancestor's ancestor halves what is left.
     ids = parsed.where("message_id IS NOT NULL").select("message_id").distinct()

@@ -30,5 +30,22 @@ def test_nested_quotations(spark):
     assert got[None] == (None, None, None, "lost") and got[9] == (9, None, 0, "Done.")
 
 
+def test_deeper_quotations_tell_parents_apart(spark):
+    rows = [
+        (1, "Shall I book the room?"),
+        (2, "> Shall I book the room?\nYes, please."),
+        (3, "Shall I order some cake?"),
+        (4, "> Shall I order some cake?\nYes, please."),
+        (5, ">> Shall I order some cake?\n> Yes, please.\nOrdered."),
+        (6, ">> Shall I book the room?\n> An answer that was lost\nBooked."),
+        (7, ">>> Shall I order some cake?\n>> Yes, please.\n> An edited answer\nGreat."),
+        (8, ">> Shall I order some cake?\nNo first level here."),
+    ]
+    out = threads.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: (r["conversation_id"], r["parent_id"]) for r in out} == {
+        1: (1, None), 2: (1, 1), 3: (3, None), 4: (3, 3), 5: (3, 4), 6: (1, 1), 7: (3, 4), 8: (3, 3)
+    }
+
+
 def test_empty_table(spark):
     assert threads.link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0
