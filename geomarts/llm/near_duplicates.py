@@ -1,9 +1,9 @@
 """Near-duplicate documents: an exact Jaccard join over word shingles.
 
-A MinHash LSH forest finds the candidates. Every text has a signature in each of many
-prefix tries; texts that share a long enough prefix in any trie are candidates. Matching
-starts at whole signatures and the prefix is shortened until texts at the wanted similarity
-meet in some trie with the target probability. Candidates are grouped, and within a group
+MinHash signatures in many bands find the candidates: texts that agree in all hashes of any
+band. The length of the bands is the longest at which texts at the wanted similarity meet in
+some band with the target probability; it is calculated before any text is read.
+Candidates are grouped, and within a group
 all pairs are compared exactly, in blocks of bounded size that return counts and a few
 edges, not pairs.
 """
