@@ -7,20 +7,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geomarts.llm import decontamination, near_duplicates, packing, pseudonyms, quality, repeats, sharding, token_counts, toxicity
+from geomarts.llm import alignment, decontamination, near_duplicates, packing, pseudonyms, quality, repeats, sharding, token_counts, toxicity, url_rules
 from geomarts.session import checkpointed
 
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 SHARDS = 40
 
+# Hand-written rules for URLs: host, start of the path, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,3 +104,15 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     used, which links values but hides them only from readers who lack this code.
     """
     return pseudonyms.pseudonymise(table(spark, folder, "documents"), spark.conf.get("spark.corpus.pseudonymKey", "corpus"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, to carry embeddings or labels from one to the other."""
+    scored = alignment.score_links(table(spark, folder, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep by their URL: hand-written rules, and rules mined from their verdicts for the rest."""
+    judged = url_rules.judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
