@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.time import minute_index, month_start, week_start
+from geomarts.session import checkpointed
 
 COUNTERS = ("message", "reaction", "subscription", "user")
 
@@ -82,9 +83,9 @@ def running_zone_counters(counted: DataFrame, regs: DataFrame) -> DataFrame:
     registrations are first summed per (zone, time); running sums inside each
     (zone, minute) plus offsets from the per-minute totals give the counters, and the
     event rows are re-expanded from the per-time counts, so the events are not
-    joined back onto the result.
+    joined back onto the result. The counts are checkpointed: they are read twice.
     """
-    per_time = (
+    per_time = checkpointed(
         counted.select(
             "zone_id",
             "ts",

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.functions.geo import EARTH_RADIUS_KM, chord_for_km, haversine_km, unit_vector
@@ -183,3 +183,44 @@ def share_a_channel(pairs: DataFrame, members: DataFrame) -> DataFrame:
         m.withColumnRenamed("user_id", "user_right"), ["user_right", "channel_id"], "left_semi"
     )
     return shared.drop("channel_id").dropDuplicates(["user_left", "user_right"])
+
+
+def suggestions(pairs: DataFrame, positions: DataFrame, members: DataFrame, contacts: DataFrame, top: int = 10) -> DataFrame:
+    """The best ``top`` suggestions of each user: ``user_id, rank, suggested_id, common_contacts, shared_channels, distance_km``.
+
+    Each row of ``pairs`` (``user_left, user_right``) suggests either user to the other. More common
+    contacts come first, then more shared channels, the shorter distance and the smaller id.
+    What two users have in common is counted from the list of the one with the shorter list, so
+    a very popular user's contacts or a collector's channels are never paired with all others.
+    """
+    both = lambda e: e.select(F.col("user_left").alias("user_id"), F.col("user_right").alias("item")).unionByName(
+        e.select(F.col("user_right").alias("user_id"), F.col("user_left").alias("item"))
+    )
+
+    def in_common(lists: DataFrame, name: str) -> DataFrame:
+        size = lists.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+        of = lambda side: size.select(F.col("user_id").alias(f"user_{side}"), F.col("_n").alias(f"_{side}"))
+        sized = pairs.join(of("left"), "user_left").join(of("right"), "user_right")
+        shorter = F.col("_left") <= F.col("_right")
+        asked = sized.select("user_left", "user_right", F.when(shorter, F.col("user_left")).otherwise(F.col("user_right")).alias("user_id"), F.when(shorter, F.col("user_right")).otherwise(F.col("user_left")).alias("_other"))
+        listed = asked.join(lists, "user_id").select("user_left", "user_right", F.col("_other").alias("user_id"), "item")
+        return listed.join(lists, ["user_id", "item"], "left_semi").groupBy("user_left", "user_right").agg(F.count(F.lit(1)).alias(name))
+
+    at = lambda side: positions.select(F.col("user_id").alias(f"user_{side}"), F.struct("lat", "lon").alias(f"_at_{side}"))
+    described = (
+        pairs.join(in_common(both(contacts), "common_contacts"), ["user_left", "user_right"], "left")
+        .join(in_common(members.select("user_id", F.col("channel_id").alias("item")), "shared_channels"), ["user_left", "user_right"], "left")
+        .join(at("left"), "user_left")
+        .join(at("right"), "user_right")
+        .withColumn("distance_km", haversine_km("_at_left.lat", "_at_left.lon", "_at_right.lat", "_at_right.lon"))
+    )
+    way = lambda user, other: F.struct(F.col(user).alias("user_id"), F.col(other).alias("suggested_id"))
+    each = described.select(
+        F.explode(F.array(way("user_left", "user_right"), way("user_right", "user_left"))).alias("_way"),
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("common_contacts", "shared_channels")),
+        "distance_km",
+    ).select("_way.*", "common_contacts", "shared_channels", "distance_km")
+    # Spark keeps only the first rows of each user before it moves them, so a user with many suggestions is no large task.
+    best = Window.partitionBy("user_id").orderBy(F.desc("common_contacts"), F.desc("shared_channels"), "distance_km", "suggested_id")
+    ranked = each.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    return ranked.select("user_id", "rank", "suggested_id", "common_contacts", "shared_channels", "distance_km")

@@ -12,7 +12,7 @@ from geomarts.plans.storage import overwrite_parquet
 from pyspark.sql.types import StringType, StructField, StructType
 
 from geomarts.schemas import RAW_EVENTS
-from geomarts.session import prepare_session, work_path
+from geomarts.session import checkpointed, prepare_session, work_path
 from geomarts.sources.dataset import GeoDataset
 
 RAW_COLUMNS = [f.name for f in RAW_EVENTS.fields]
@@ -23,11 +23,32 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return GeoDataset.in_folder(data_dir).raw_events(spark)
 
 
-def split_quarantine(raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Write rows no mart can use to ``quarantine_path`` (with the reason) and return the usable rows."""
+QUARANTINED = StructType([*RAW_EVENTS.fields, StructField("reason", StringType())])
+
+
+def split_quarantine(raw: DataFrame, quarantine_path: str, usable_path: str) -> None:
+    """Write rows no mart can use to ``quarantine_path``, with the reason, and all others to ``usable_path``.
+
+    The marts read the whole of ``usable_path``; what comes straight from the log lies in its
+    part ``source=log``, repaired rows are added beside it by ``replay_quarantine``.
+    """
     tagged = quality.with_quarantine_reason(raw)
     overwrite_parquet(tagged.where(F.col("reason").isNotNull()), quarantine_path)
-    return tagged.where(F.col("reason").isNull()).drop("reason")
+    overwrite_parquet(tagged.where(F.col("reason").isNull()).drop("reason"), f"{usable_path}/source=log")
+
+
+def replay_quarantine(spark: SparkSession, quarantine_path: str, usable_path: str, broken_path: str) -> DataFrame:
+    """Repair what ``split_quarantine`` set aside and give repaired rows to the marts.
+
+    They go to the part ``source=replay`` of ``usable_path``, rows that stay broken to
+    ``broken_path``. Both are written anew from the same quarantine, so a rerun adds no row twice.
+    Returns every quarantined row after repair.
+    """
+    usable = spark.read.schema(RAW_EVENTS).parquet(f"{usable_path}/source=log")
+    repaired = checkpointed(quality.repair_quarantined(spark.read.schema(QUARANTINED).parquet(quarantine_path), usable))
+    overwrite_parquet(repaired.where("still_broken IS NULL").select(*RAW_COLUMNS), f"{usable_path}/source=replay")
+    overwrite_parquet(repaired.where("still_broken IS NOT NULL"), broken_path)
+    return repaired
 
 
 def events_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +59,15 @@ def events_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined raw rows with their reason, written to their own folder and read back."""
     folder = work_path(spark, "quarantine")
-    split_quarantine(_raw(spark, data_dir), folder)
-    return spark.read.schema(StructType([*RAW_EVENTS.fields, StructField("reason", StringType())])).parquet(folder)
+    split_quarantine(_raw(spark, data_dir), f"{folder}/quarantine", f"{folder}/usable")
+    return spark.read.schema(QUARANTINED).parquet(f"{folder}/quarantine")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows after repair from the log itself, with the rule they still break, if any."""
+    folder = work_path(spark, "replay")
+    split_quarantine(_raw(spark, data_dir), f"{folder}/quarantine", f"{folder}/usable")
+    return replay_quarantine(spark, f"{folder}/quarantine", f"{folder}/usable", f"{folder}/broken")
 
 
 def events_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,6 +131,31 @@ EVENTS_QUARANTINE_SQL = (
     + " OR ".join(f"({_CHECKS[r]})" for r in quality.QUARANTINE_RULES)
 )
 
+_REASON = "CASE " + " ".join(f"WHEN {_CHECKS[r]} THEN '{r}'" for r in quality.QUARANTINE_RULES) + " END"
+
+QUARANTINE_REPLAY_SQL = f"""WITH good AS (
+  SELECT {_ACTOR} AS user_id, {_TIME} AS ts, lat, lon FROM geo_events WHERE {_REASON} IS NULL AND NOT (lat = 0 AND lon = 0)),
+typed AS (
+  SELECT * REPLACE (CASE WHEN {_KNOWN} THEN event_type
+    WHEN event.message_from IS NOT NULL AND event.reaction_from IS NULL AND event."user" IS NULL THEN 'message'
+    WHEN event.message_from IS NULL AND event.reaction_from IS NOT NULL AND event."user" IS NULL THEN 'reaction'
+    WHEN event.message_from IS NULL AND event.reaction_from IS NULL AND event."user" IS NOT NULL THEN 'subscription'
+    ELSE event_type END AS event_type)
+  FROM ({EVENTS_QUARANTINE_SQL})),
+turned AS (
+  SELECT *, {_ACTOR} AS _user, {_TIME} AS _ts,
+         coalesce({_CHECKS['out_of_range_location']} AND lon BETWEEN -90 AND 90 AND lat BETWEEN -180 AND 180, false) AS _swap
+  FROM typed),
+placed AS (SELECT * REPLACE (CASE WHEN _swap THEN lon ELSE lat END AS lat, CASE WHEN _swap THEN lat ELSE lon END AS lon), row_number() OVER () AS _id FROM turned),
+found AS (
+  SELECT _id, max(struct_pack(t := g.ts, a := g.lat, o := g.lon)) AS f
+  FROM placed p JOIN good g ON g.user_id = p._user AND g.ts <= p._ts
+  WHERE NOT coalesce(p.lat BETWEEN -90 AND 90 AND p.lon BETWEEN -180 AND 180, false) GROUP BY _id),
+moved AS (
+  SELECT p.* REPLACE (CASE WHEN f IS NULL THEN lat ELSE f.a END AS lat, CASE WHEN f IS NULL THEN lon ELSE f.o END AS lon)
+  FROM placed p LEFT JOIN found USING (_id))
+SELECT event, event_type, lat, lon, date, reason, {_REASON} AS still_broken FROM moved"""
+
 EVENTS_DEDUPLICATED_SQL = "SELECT DISTINCT * FROM geo_events"
 
 LATE_ARRIVAL_REPORT_SQL = sql.with_ctes(

@@ -7,17 +7,27 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
 from geomarts.functions.time import local_time, month_start
-from geomarts.operators import mobility, social
+from geomarts.operators import encounters, mobility, social
 from geomarts.operators.normalize import messages_with_sender as _messages
 from geomarts.operators.zones import assign_zone
-from geomarts.plans import sql
+from geomarts.plans import profiles, sql
 from geomarts.plans.storage import published
-from geomarts.session import work_path
+from geomarts.session import checkpointed, work_path
 from geomarts.plans.profiles import _inputs
 
 FRIEND_COLUMNS = ["user_left", "user_right", "processed_dttm", "zone_id", "local_time"]
 
 
+def _members(events: DataFrame) -> DataFrame:
+    """Who belongs to which channel, checkpointed: pairing reads it several times and it is far smaller than the log."""
+    return checkpointed(social.memberships(events).select("channel_id", "user_id"))
+
+
+def _positions(events: DataFrame) -> DataFrame:
+    """Each sender's latest position, checkpointed for the same reason."""
+    return checkpointed(mobility.last_position(_messages(events)))
+
+
 def build_friend_recommendations(
     events: DataFrame, zones: DataFrame, radius_km: float = 1.0, processed_at: Column | None = None
 ) -> DataFrame:
@@ -28,8 +38,7 @@ def build_friend_recommendations(
     which is quadratic in channel size, is never built. Zone and local time come
     from the left user's position, located once per user.
     """
-    positions = mobility.last_position(_messages(events))
-    members = social.memberships(events)
+    positions, members = _positions(events), _members(events)
     near = social.nearby_pairs(positions, radius_km)
     candidates = social.share_a_channel(near.select("user_left", "user_right"), members)
     pairs = social.exclude_contacts(candidates, social.contact_edges(events))
@@ -50,6 +59,26 @@ def friend_recommendation_mart(spark: SparkSession, data_dir: str, mart_path: st
     return published(build_friend_recommendations(*_inputs(spark, data_dir)), mart_path or work_path(spark, "friend-recommendations"))
 
 
+def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who were within 1 km and 60 minutes of each other, on how many days, and when first and last.
+
+    Messages at exactly (0, 0) are left out: a failed location is no meeting place.
+    """
+    events, _ = _inputs(spark, data_dir)
+    located = _messages(events).where("NOT (lat = 0 AND lon = 0)").select("user_id", "ts", "lat", "lon")
+    return encounters.user_encounters(checkpointed(located.distinct()))
+
+
+def friend_suggestion_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to ten people nearby for each user to get to know, best first."""
+    events, zones = _inputs(spark, data_dir)
+    positions, members = _positions(events), _members(events)
+    contacts = checkpointed(social.contact_edges(events).select("user_left", "user_right"))
+    near = social.nearby_pairs(positions).select("user_left", "user_right")
+    pairs = checkpointed(social.exclude_contacts(social.share_a_channel(near, members), contacts))
+    return social.suggestions(pairs, positions, members, contacts)
+
+
 def channel_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct channel memberships with first and last subscription time."""
     events, _ = _inputs(spark, data_dir)
@@ -99,13 +128,13 @@ def channel_sizes(spark: SparkSession, data_dir: str, first_month: str = "2025-0
 def co_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All user pairs with a channel in common, giant channels included."""
     events, _ = _inputs(spark, data_dir)
-    return social.co_subscribers(social.memberships(events))
+    return social.co_subscribers(_members(events))
 
 
 def shared_channel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shared channels and Jaccard similarity per co-subscribing pair."""
     events, _ = _inputs(spark, data_dir)
-    return social.shared_channel_counts(social.memberships(events))
+    return social.shared_channel_counts(_members(events))
 
 
 def contact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +146,13 @@ def contact_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncontacted_co_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-subscribing pairs that never exchanged a message."""
     events, _ = _inputs(spark, data_dir)
-    return social.exclude_contacts(social.co_subscribers(social.memberships(events)), social.contact_edges(events))
+    return social.exclude_contacts(social.co_subscribers(_members(events)), social.contact_edges(events))
 
 
 def nearby_pairs(spark: SparkSession, data_dir: str, radius_km: float = 1.0) -> DataFrame:
     """Pairs of users whose last positions are within ``radius_km``."""
     events, _ = _inputs(spark, data_dir)
-    return social.nearby_pairs(mobility.last_position(_messages(events)), radius_km)
+    return social.nearby_pairs(_positions(events), radius_km)
 
 
 def contact_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,9 +321,16 @@ mart AS (
   FROM friends f JOIN posz p ON p.user_id = f.user_left
 )"""
 
-_FRIEND_BASE = sql.with_ctes(
-    sql.normalized_events_cte(), sql.ZONES_CTE, sql.MESSAGES_CTE, MEMBERS_CTE, CONTACTS_CTE, POSITIONS_CTE, NEAR_CTE, FRIEND_CTE
-)
+def _friend_base(events: str = sql.with_ctes(sql.normalized_events_cte())) -> str:
+    return events.rstrip() + ",\n" + ",\n".join((sql.ZONES_CTE, sql.MESSAGES_CTE, MEMBERS_CTE, CONTACTS_CTE, POSITIONS_CTE, NEAR_CTE, FRIEND_CTE))
+
+
+def friend_recommendation_sql(events: str) -> str:
+    """The friend mart, without the run time, over the events that the common table expression ``ev`` of ``events`` gives."""
+    return _friend_base(events) + "\nSELECT user_left, user_right, zone_id, local_time FROM mart"
+
+
+_FRIEND_BASE = _friend_base()
 
 FRIEND_RECOMMENDATION_MART_SQL = _FRIEND_BASE + "SELECT user_left, user_right, zone_id, local_time FROM mart"
 
@@ -360,3 +396,25 @@ arr AS (SELECT channel_id, list(cnt ORDER BY m) AS members_by_month_end FROM gri
 tot AS (SELECT channel_id, count(*) AS members FROM mem GROUP BY ALL)
 SELECT channel_id, members, members_by_month_end, CAST(members * (members - 1) / 2 AS BIGINT) AS pair_count
 FROM tot JOIN arr USING (channel_id)"""
+
+USER_ENCOUNTERS_SQL = sql.with_ctes(sql.normalized_events_cte(), sql.MESSAGES_CTE) + f""",
+spots AS (SELECT DISTINCT user_id, ts, lat, lon FROM msgs WHERE NOT (lat = 0 AND lon = 0)),
+met AS (
+  SELECT a.user_id AS user_left, b.user_id AS user_right, greatest(a.ts, b.ts) AS ts
+  FROM spots a JOIN spots b ON a.user_id < b.user_id AND b.ts BETWEEN a.ts - INTERVAL 60 MINUTE AND a.ts + INTERVAL 60 MINUTE
+  WHERE {sql.haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} < 1.0)
+SELECT user_left, user_right, count(DISTINCT CAST(ts AS DATE)) AS meeting_days, min(ts) AS first_ts, max(ts) AS last_ts
+FROM met GROUP BY ALL"""
+
+FRIEND_SUGGESTION_FEED_SQL = f"""WITH mart AS ({FRIEND_RECOMMENDATION_MART_SQL}),
+pos AS ({profiles.LAST_POSITION_SQL}), edges AS ({CONTACT_EDGES_SQL}), members AS ({CHANNEL_MEMBERSHIPS_SQL}),
+contacts AS (SELECT user_left AS u, user_right AS v FROM edges UNION ALL SELECT user_right, user_left FROM edges),
+ways AS (SELECT user_left AS u, user_right AS v FROM mart UNION ALL SELECT user_right, user_left FROM mart),
+described AS (
+  SELECT w.u, w.v,
+         (SELECT count(*) FROM contacts a JOIN contacts b ON a.v = b.v WHERE a.u = w.u AND b.u = w.v) AS common_contacts,
+         (SELECT count(*) FROM members a JOIN members b USING (channel_id) WHERE a.user_id = w.u AND b.user_id = w.v) AS shared_channels,
+         {sql.haversine_sql('p.lat', 'p.lon', 'q.lat', 'q.lon')} AS distance_km
+  FROM ways w JOIN pos p ON p.user_id = w.u JOIN pos q ON q.user_id = w.v),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY u ORDER BY common_contacts DESC, shared_channels DESC, distance_km, v) AS INTEGER) AS rank FROM described)
+SELECT u AS user_id, rank, v AS suggested_id, common_contacts, shared_channels, distance_km FROM ranked WHERE rank <= 10"""

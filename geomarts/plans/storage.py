@@ -1,8 +1,9 @@
 """Writing marts, the event store and the sinks of streams, so that a stop at any moment loses nothing.
 
-Marts are kept as numbered versions, and streams write every micro-batch to its own folder.
-Nothing is renamed over existing data, so local disks, HDFS and object stores behave the
-same. Removing old versions is left to the operator.
+A mart that one job builds is a plain Parquet folder. Marts that readers use while they are
+rebuilt are kept as numbered versions, of which only the newest holds rows, and streams write
+every micro-batch to its own folder. Any Parquet reader finds the current rows of all but the
+last. Nothing is renamed over existing data, so local disks, HDFS and object stores behave alike.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from geomarts.session import work_path
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -35,24 +38,34 @@ def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None =
         df.write.mode("overwrite").parquet(path)
 
 
+def _names(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Sorted names in a folder that start with ``prefix``; none if there is no such folder."""
+    fs, hpath = _fs(spark, path)
+    found = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return sorted(name for name in found if name.startswith(prefix))
+
+
 def _versions(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
     """Version folders below ``path`` in order, each with whether it was written to its end."""
-    fs, hpath = _fs(spark, path)
-    found = [s.getPath() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
-    names = sorted(p.getName() for p in found if p.getName().startswith("v"))
-    return [(name, path_exists(spark, f"{path}/{name}/_SUCCESS")) for name in names]
+    return [(name, path_exists(spark, f"{path}/{name}/_SUCCESS")) for name in _names(spark, path, "version=")]
 
 
 def write_version(df: DataFrame, path: str) -> str:
     """Write ``df`` as the next version of the mart at ``path`` and return the folder of that version.
 
-    Nothing is moved or replaced, so the version before stays readable. A version counts once Spark has
-    marked it complete; one left by a stopped run is never read.
+    The version before stays readable until this one is complete, and is then overwritten with
+    no rows, as is whatever a stopped run left. So a plain read of ``path`` gives exactly the
+    newest version, with its number as one more column.
     """
     spark, path = df.sparkSession, path.rstrip("/")
-    known = _versions(spark, path)
-    folder = f"{path}/v{int(known[-1][0][1:]) + 1 if known else 1:012d}"
+    known = [name for name, _ in _versions(spark, path)]
+    folder = f"{path}/version={int(known[-1].split('=')[1]) + 1 if known else 1:012d}"
     df.write.mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    # Without rows a partitioned write leaves no data files, which tells emptied versions from others.
+    nothing = spark.createDataFrame([], df.schema).withColumn("_none", F.lit(0))
+    for name in known:
+        if any(not file.startswith(("_SUCCESS", "._SUCCESS")) for file in _names(spark, f"{path}/{name}")):
+            nothing.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("_none").parquet(f"{path}/{name}")
     return folder
 
 
@@ -70,8 +83,20 @@ def read_version(spark: SparkSession, path: str) -> DataFrame:
 
 
 def published(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the new version of the mart at ``path`` and read it back."""
-    return df.sparkSession.read.schema(df.schema).parquet(write_version(df, path))
+    """Overwrite the folder ``path`` with ``df`` and read it back.
+
+    The rows are computed into the shared work folder first, so ``df`` may read ``path`` itself, and
+    the old rows go only when the new ones are complete.
+    """
+    spark, staged = df.sparkSession, work_path(df.sparkSession, "staged")
+    df.write.parquet(staged)
+    spark.read.schema(df.schema).parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def next_batch(spark: SparkSession, sink: str) -> int:
+    """The number after the last batch in ``sink``."""
+    return max((int(name.split("=")[1]) + 1 for name in _names(spark, sink, "batch=")), default=0)
 
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from geomarts.plans import activity, delivery, movement, networks, profiles, quality, social
+from geomarts.plans import activity, changes, delivery, movement, networks, profiles, quality, social
 from geomarts.streaming import jobs as streaming
 
 CASES = [
@@ -34,6 +34,8 @@ CASES = [
     (activity, "top_senders_per_zone_month"),
     (activity, "busiest_zone_weeks"),
     (activity, "geo_grid_heatmap"),
+    (social, "friend_suggestion_feed"),
+    (social, "user_encounters"),
     (social, "channel_memberships"),
     (social, "channel_sizes"),
     (social, "co_subscribers"),
@@ -48,12 +50,14 @@ CASES = [
     (social, "message_recipient_distance"),
     (quality, "events_validation_report"),
     (quality, "events_quarantine"),
+    (quality, "quarantine_replay"),
     (quality, "events_deduplicated"),
     (quality, "late_arrival_report"),
     (delivery, "events_load_date_store"),
     (delivery, "events_late_merge"),
     (delivery, "user_profile_late_refresh"),
     (delivery, "zone_activity_late_refresh"),
+    (changes, "mart_change_feed"),
     (delivery, "mart_roundtrip"),
     (delivery, "user_profile_as_of"),
     (delivery, "geo_marts_nightly_run"),
@@ -87,7 +91,7 @@ def test_stream_matches_batch_sql(spark, data_root, name, query):
     assert assert_same(getattr(streaming, name)(spark, folder), duck(folder), query) >= 0
 
 
-ODD = [(profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
+ODD = [(quality, "quarantine_replay"), (social, "user_encounters"), (profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
 
 
 @pytest.mark.parametrize("module,name", ODD, ids=[c[1] for c in ODD])

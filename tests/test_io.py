@@ -46,17 +46,47 @@ def test_readers_always_find_a_complete_version(spark):
     target = os.path.join(tempfile.mkdtemp(prefix="versions-"), "mart")
     with pytest.raises(FileNotFoundError):
         read_version(spark, target)
-    first = write_version(spark.range(5), target)
-    assert published(spark.range(3), target).count() == 3
-    assert read_version(spark, target).count() == 3 and spark.read.parquet(first).count() == 5
+    write_version(spark.range(5), target)
+    write_version(spark.range(3), target)
+    assert read_version(spark, target).count() == 3
+    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2]
     # A run that stopped has files but no mark of completion.
-    stopped = os.path.join(target, "v000000000003")
+    stopped = os.path.join(target, "version=000000000003")
     os.makedirs(stopped)
     with open(os.path.join(stopped, "part-0.parquet"), "w") as fh:
         fh.write("half a file")
     assert read_version(spark, target).count() == 3
     write_version(spark.range(7), target)
     assert read_version(spark, target).count() == 7
+    assert spark.read.parquet(target).count() == 7
+
+
+def test_an_overwritten_mart_may_read_itself_and_is_plain_parquet(spark):
+    target = os.path.join(tempfile.mkdtemp(prefix="plain-"), "mart")
+    published(spark.range(5), target)
+    published(spark.read.parquet(target).where("id > 1"), target)
+    plain = spark.read.parquet(target)
+    assert plain.columns == ["id"] and sorted(r.id for r in plain.collect()) == [2, 3, 4]
+
+
+def test_refreshed_user_mart_keeps_every_user_after_a_stop(spark, data_root):
+    """A refresh that stops while it writes leaves the mart as it was, and running it again completes it."""
+    from geomarts.plans import delivery, profiles
+    from geomarts.sources.dataset import GeoDataset
+
+    ds = GeoDataset.in_folder(os.path.join(data_root, "sf0.001"))
+    events, zones, late = ds.events(spark), ds.zones(spark), ds.raw_late_events(spark)
+    path = os.path.join(tempfile.mkdtemp(prefix="users-"), "mart")
+    before = profiles.build_user_profiles(events, zones)
+    delivery.write_user_mart(before, path)
+    # Made-up leftovers of the stopped refresh.
+    os.makedirs(os.path.join(path, "batch=1", "_temporary", "0"))
+    assert delivery.read_user_mart(spark, path).exceptAll(before).count() == 0
+    merged = delivery.normalize_events(delivery.read_store(spark, delivery.merged_store(spark, ds)))
+    for _ in range(2):
+        delivery.refresh_user_mart(spark, path, merged, late, zones)
+        found, wanted = delivery.read_user_mart(spark, path), profiles.build_user_profiles(merged, zones)
+        assert found.count() == wanted.count() and found.exceptAll(wanted).count() == 0
 
 
 def test_replayed_batch_replaces_only_itself(spark):
