@@ -47,5 +47,31 @@ def test_deeper_quotations_tell_parents_apart(spark):
     }
 
 
+def test_short_lines_name_a_parent_only_if_one_message_has_them(spark):
+    rows = [
+        (1, "Shall we order cake?\nYes, please.\nOr rather two of them?"),
+        (2, "> Yes, please.\nOrdered."),
+        (3, "Something else entirely.\nYes, please."),
+        (4, "> Yes, please.\nWhich of the two?"),
+        (5, "> Or rather two of them?\n> Yes, please.\nTwo."),
+    ]
+    out = threads.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in out} == {1: None, 2: 1, 3: None, 4: None, 5: 1}
+
+
+def test_very_many_signs(spark):
+    """Runs of signs, with and without blanks, and a message of many levels."""
+    rows = [
+        (1, "Who wrote all these signs?"),
+        (2, ">" * 100_000 + " Who wrote all these signs?\nNot me."),
+        (3, "> \t" * 50_000 + "\nnothing quoted"),
+        (4, "\n".join(">" * n + f" line number {n} of many" for n in range(300, 0, -1)) + "\nstairs"),
+    ]
+    out = threads.link_quotations(spark.createDataFrame(rows, "message_id long, text string")).collect()
+    assert {r["message_id"]: (r["parent_id"], r["text"]) for r in out} == {
+        1: (None, rows[0][1]), 2: (1, "Not me."), 3: (None, "nothing quoted"), 4: (None, "stairs")
+    }
+
+
 def test_empty_table(spark):
     assert threads.link_quotations(spark.createDataFrame([], "message_id long, text string")).count() == 0

@@ -19,17 +19,37 @@ def rows_with_marks(seed, n):
     return rows
 
 
-def test_neighbours_equal_brute_force():
+def indexed(rows):
+    return toxicity.index_examples([(i, label, toxicity.text_key(text), *toxicity.word_features(text)) for i, text, label in rows])
+
+
+def test_neighbours_equal_cosines_over_all_terms():
     rows = rows_with_marks(0, 1500)
-    index = toxicity.index_examples(rows)
-    assert len(index.impacts) > 3
-    every = index.impacts.transpose(0, 2, 1).reshape(-1, index.impacts.shape[1])
-    for _, text, toxic in rows_with_marks(1, 200):
-        found, weight = index.vector(toxicity.word_features(text))
-        where, similarity = index.nearest(found, weight, 10)
-        brute = np.sort(every[:, found] @ weight)[::-1][:10]
-        assert np.allclose(similarity, brute[brute > 1e-6][: len(similarity)], atol=1e-5)
-        assert len(similarity) == (brute > 1e-6).sum()
+    index = indexed(rows)
+    assert len(index.common) and len(index.impact)
+    weight = dict(zip(index.terms._hashes.tolist(), index.weight))
+
+    def vector(text):
+        hashes, count = toxicity.word_features(text)
+        own = {h: (1 + np.log(c)) * weight[h] for h, c in zip(hashes.tolist(), count) if h in weight}
+        length = np.sqrt(sum(w * w for w in own.values()))
+        return {h: w / length for h, w in own.items()}
+
+    every = {i: vector(text) for i, text, _ in rows}
+    for _, text, _ in [*rows_with_marks(1, 40), rows[7]]:
+        own = vector(text)
+        plain = sorted((sum(w * v.get(h, 0) for h, w in own.items()) for i, v in every.items() if rows[i][1] != text), reverse=True)[:10]
+        where, similarity = index.nearest(*index.vector(*toxicity.word_features(text)), 10, toxicity.text_key(text))
+        assert np.allclose(similarity, plain, atol=1e-5)
+        assert all(rows[index.ids[i]][1] != text for i in where)
+
+
+def test_an_insult_of_a_single_example_counts():
+    rows = rows_with_marks(4, 600)
+    rows.append((600, rows_with_marks(5, 1)[0][1] + " qwyxxle", 1))
+    index, clean = indexed(rows), next(text for _, text, toxic in rows_with_marks(6, 50) if not toxic)
+    assert index.score(f"{clean} qwyxxle", 15)[0] > 2 * index.score(clean, 15)[0]
+    assert index.score("qwyxxle", 15)[0] > 2 * index.score("", 15)[0]
 
 
 def test_held_out_texts(spark):
