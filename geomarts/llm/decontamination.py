@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.llm.components import stored
 from geomarts.llm.words import NOT_ALPHANUMERIC, HashTable, map_rows, shingle_hashes, word_hashes
 
 _LANES = 16
@@ -51,7 +52,18 @@ def question_and_answer(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(shingles[:border]), np.unique(shingles[border:])
 
 
-def index_items(items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+@dataclass
+class ItemStatistics:
+    """How many items there are, their mean length in words, and in how many of them each of some terms occurs."""
+
+    items: int
+    mean_length: float
+    terms: np.ndarray
+    frequency: np.ndarray
+
+
+def index_items(items: list[tuple[int, str]], known: ItemStatistics, k1: float = 1.2, b: float = 0.75) -> ItemIndex:
+    """Index some of the items by the statistics of all, so that scores don't depend on how items are divided."""
     words = [_words(text) for _, text in items]
     items, words = [i for i, w in zip(items, words) if len(w) >= _SHINGLE], [w for w in words if len(w) >= _SHINGLE]
     # Items that share their commonest word, mostly of one language, share a block: its bounds stay low.
@@ -64,9 +76,9 @@ def index_items(items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75)
     pair, tf = np.unique(owner * len(terms) + term, return_counts=True)
     owner, term = pair // max(len(terms), 1), pair % max(len(terms), 1)
     length = np.array([len(w) for w in words], dtype=float)
-    df = np.bincount(term, minlength=len(terms))
-    idf = np.log(1 + (len(items) - df + 0.5) / (df + 0.5))
-    impact = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length[owner] / max(length.mean() if len(length) else 1.0, 1.0)))
+    df = known.frequency[np.searchsorted(known.terms, terms)]
+    idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
+    impact = idf[term] * tf * (k1 + 1) / (tf + k1 * (1 - b + b * length[owner] / max(known.mean_length, 1.0)))
     impact /= np.maximum(np.bincount(owner, weights=impact, minlength=len(items))[owner], 1e-12)
     blocks = -(-len(items) // _LANES)
     block_max = np.zeros((len(terms), blocks), dtype=np.float32)
@@ -128,17 +140,33 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.7, overla
     passages whose BM25 score reaches ``threshold`` of the item's score against itself are
     retrieved, and kept if ``overlap`` of the three-word shingles of both the question and
     the answer occur. Items are indexed in parts of about ``items_per_index``, so the index
-    an executor holds is bounded for any benchmark. Items and documents that are null,
+    an executor holds is bounded for any benchmark; word frequencies are those of all items. Items and documents that are null,
     empty or under three words match nothing; repeated documents each get their rows, and
     further columns are ignored.
     """
-    slim = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL")
+    slim = items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id IS NOT NULL").distinct()
     parts = max(1, -(-slim.count() // items_per_index))
+    slim = slim.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)))
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
+    def counted(rows):
+        for part, text in rows:
+            words = _words(text)
+            if len(words) >= _SHINGLE:
+                yield part, len(words), np.unique(words).view(np.int64).tolist()
+
+    terms = stored(map_rows(slim.select("part", "text"), counted, "part long, words long, terms array<long>"), "item-terms")
+    total = terms.agg(F.count("*").alias("items"), F.avg("words").alias("mean")).first()
+    each = terms.select("part", F.explode("terms").alias("term"))
+    frequency = each.groupBy("term").agg(F.count("*").alias("n"))
+
     def against(part: int) -> DataFrame:
-        own = slim.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().orderBy("item_id", "text").collect()
-        shared = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in own]))
+        own = slim.where(F.col("part") == part).select("item_id", "text").orderBy("item_id", "text").collect()
+        found = each.where(F.col("part") == part).select("term").distinct().join(frequency, "term").toPandas()
+        hashes = found["term"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(hashes)
+        known = ItemStatistics(total["items"], total["mean"] or 1.0, hashes[order], found["n"].to_numpy(np.int64)[order])
+        shared = docs.sparkSession.sparkContext.broadcast(index_items([tuple(r) for r in own], known))
 
         def rows(documents):
             index = shared.value

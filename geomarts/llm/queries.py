@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from geomarts.session import checkpointed
 SEQUENCE_TOKENS = 2048
 TOKEN_LIMIT = 1024
 SHARDS = 40
+KEY_SETTING = "spark.corpus.pseudonymKey"
 
 # Hand-written rules for URLs: host, start of the path, verdict.
 URL_RULES = [
@@ -99,11 +101,19 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format.
+    """
+    return pseudonyms.pseudonymise(table(spark, folder, "documents"), pseudonym_key(spark))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret of the session setting ``spark.corpus.pseudonymKey``.
 
-    The key is the session setting ``spark.corpus.pseudonymKey``; without it a fixed key is
-    used, which links values but hides them only from readers who lack this code.
+    Set it to link values between runs. Without it, every session draws a random key and keeps it
+    in that setting, so nobody can undo the pseudonyms afterwards.
     """
-    return pseudonyms.pseudonymise(table(spark, folder, "documents"), spark.conf.get("spark.corpus.pseudonymKey", "corpus"))
+    if not spark.conf.get(KEY_SETTING, ""):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ be dropped. Everything is a DataFrame expression.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geomarts.llm.components import stored
@@ -17,16 +17,21 @@ from geomarts.llm.components import stored
 
 def _lines(text: Column) -> Column:
     """Quote level and content of every line; levels may be written ``>>`` or ``> >``."""
-    marks = lambda line: F.regexp_extract(line, r"^((?:[ \t]*>)*)[ \t]?", 1)
     return F.transform(
         F.split(F.coalesce(text, F.lit("")), r"\r?\n"),
         lambda line: F.struct(
-            F.length(F.regexp_replace(marks(line), "[^>]", "")).alias("level"),
-            F.regexp_replace(line, r"^(?:[ \t]*>)+[ \t]?", "").alias("line"),
+            F.length(F.regexp_replace(F.regexp_extract(line, r"^[ \t>]*>", 0), "[^>]", "")).alias("level"),
+            F.regexp_replace(line, r"^[ \t>]*>[ \t]?", "").alias("line"),
         ),
     )
 
 
+def _without_gaps(lines: Column) -> Column:
+    """The same lines with their levels numbered 0, 1, 2, ... in place of the signs in front; 0 stays with unquoted lines."""
+    levels = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0)), lines["level"])))
+    return F.transform(lines, lambda x: F.struct((F.array_position(levels, x["level"]) - 1).cast("int").alias("level"), x["line"].alias("line")))
+
+
 def _normalised(lines: Column) -> Column:
     """Letters and digits of some lines in lower case, words one space apart."""
     return F.trim(F.regexp_replace(F.lower(F.array_join(lines["line"], " ")), r"[^\p{L}\p{N}]+", " "))
@@ -39,6 +44,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     first level, or one of its lines of at least four words, names the parent, always an
     earlier message. Of several that wrote it, the parent is the one that quotes most of the
     deeper passages itself, then one whose whole text is quoted before a line, then the earliest.
+    A shorter line says so little that it names a parent only if a single earlier message has it.
     If nobody wrote the first level, the nearest deeper level names an ancestor instead.
     ``text`` is the message without quotations. Order by ``conversation_id, depth, message_id`` to
     read replies after what they answer. Messages that quote nothing known start a
@@ -48,14 +54,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     digest = lambda words: F.when(words != "", F.sha2(words, 256)).otherwise("")
     passage = lambda level: digest(_normalised(F.filter("lines", lambda x: x["level"] == level)))
     single = F.transform("lines", lambda x: F.struct(x["level"].alias("level"), _normalised(F.array(x)).alias("words")))
+    digested = lambda lines: F.transform(lines, lambda x: F.struct(x["level"].alias("level"), digest(x["words"]).alias("digest")))
     parsed = stored(
-        messages.select(F.col("message_id").cast("long"), _lines(F.col("text").cast("string")).alias("lines"), "text").select(
+        messages.select(F.col("message_id").cast("long"), _lines(F.col("text").cast("string")).alias("lines"), "text")
+        .withColumn("lines", _without_gaps(F.col("lines")))
+        .select(
             "message_id",
             F.when(F.col("text").isNotNull(), F.trim(F.array_join(F.filter("lines", lambda x: x["level"] == 0)["line"], "\n"), F.lit("\n \t"))).alias("text"),
             F.transform(F.sequence(F.lit(0), F.array_max("lines.level")), passage).alias("passages"),
-            F.transform(
-                F.filter(single, lambda x: F.size(F.split(x["words"], " ")) >= 4), lambda x: F.struct(x["level"].alias("level"), digest(x["words"]).alias("digest"))
-            ).alias("longer"),
+            digested(F.filter(single, lambda x: F.size(F.split(x["words"], " ")) >= 4)).alias("longer"),
+            digested(F.filter(single, lambda x: (x["words"] != "") & (F.size(F.split(x["words"], " ")) < 4))).alias("shorter"),
         )
     )
 
@@ -82,9 +90,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         )
 
     first = digests("= 0").groupBy("digest").agg(F.min("message_id").alias("parent_id"))
+    candidates = digests("> 0").join(first, "digest").select("message_id", "level", "context", "part", "parent_id")
+
+    # The first two messages with each short line show whether a later one could mean another.
+    short = parsed.where("message_id IS NOT NULL").select("message_id", F.explode("shorter").alias("line")).select("message_id", "line.*")
+    place = Window.partitionBy("digest").orderBy("message_id")
+    two = short.where("level = 0").select("digest", "message_id").distinct().withColumn("place", F.row_number().over(place)).where("place <= 2")
+    writers = two.groupBy("digest").agg(F.min("message_id").alias("parent_id"), F.max(F.when(F.col("place") == 2, F.col("message_id"))).alias("second"))
+    named = short.where("level > 0").join(writers, "digest").where("second IS NULL OR second >= message_id")
     parents = (
-        digests("> 0")
-        .join(first, "digest")
+        candidates.unionByName(named.select("message_id", "level", F.lit(0).alias("context"), F.lit(2).alias("part"), "parent_id"))
         .where("parent_id < message_id")
         .groupBy("message_id")
         .agg(F.min(F.struct("level", -F.col("context"), "part", -F.col("parent_id"), "parent_id")).alias("best"))
