@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from geomarts.llm import decontamination, near_duplicates, packing, pseudonyms, toxicity
 from geomarts.llm.components import stored
-from geomarts.llm.queries import table, tokenizer_path
+from geomarts.llm.queries import pseudonym_key, table, tokenizer_path
 
 
 ROW = "_row"
@@ -56,7 +56,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with pseudonyms for personal data."""
-    hidden = pseudonyms.pseudonymise(docs, spark.conf.get("spark.corpus.pseudonymKey", "corpus"))
+    hidden = pseudonyms.pseudonymise(docs, pseudonym_key(spark))
     return hidden.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else hidden
 
 
