@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import functools
 import hashlib
-from collections.abc import Iterable, Iterator
+from array import array
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import sentencepiece
@@ -23,7 +24,8 @@ from geomarts.llm.components import stored
 from geomarts.llm.pretokens import PretokenEncoder, token_bytes
 from geomarts.llm.words import map_arrays, map_rows
 
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
+_STRETCH = 1 << 16
 
 
 class PlainTextEncoder(PretokenEncoder):
@@ -50,7 +52,7 @@ def piece_bytes(model: sentencepiece.SentencePieceProcessor) -> list[bytes]:
     ]
 
 
-def shared_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+def shared_ends(a: Sequence[int], b: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Indexes at which two rising lists hold the same value; both lists end with the same one."""
     runs, i, j, n = [], 0, 0, len(a)
     while i < n:
@@ -101,10 +103,22 @@ class TokenPair:
             return none, none, none, none
         ids = self._a.ids(f" {text}").astype(np.int64), np.array(self._b.encode(text), dtype=np.int64)
         wanted = f" {text}".encode()
-        if any(b"".join(map(side.__getitem__, own.tolist())) != wanted for side, own in zip(self._bytes, ids)):
+        ends = [np.cumsum(lengths[own]) for lengths, own in zip(self._lengths, ids)]
+        if not all(self._writes(wanted, *side) for side in zip(self._bytes, ids, ends)):
             return none, none, none, none
-        ends = [np.cumsum(lengths[own]).tolist() for lengths, own in zip(self._lengths, ids)]
-        return *ids, *shared_ends(*ends)
+        return *ids, *shared_ends(*(array("q", e.tobytes()) for e in ends))
+
+    def _writes(self, wanted: bytes, tokens: list[bytes], ids: np.ndarray, ends: np.ndarray) -> bool:
+        """Whether the bytes of the tokens are those of the text, compared in stretches to save memory."""
+        if ends[-1] != len(wanted):
+            return False
+        done = 0
+        for first in range(0, len(ids), _STRETCH):
+            part = b"".join(map(tokens.__getitem__, ids[first : first + _STRETCH].tolist()))
+            if wanted[done : done + len(part)] != part:
+                return False
+            done += len(part)
+        return True
 
     def groups(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> bytes:
         """Groups as text, such as ``5,6|7;8|9,10``: ids by A, a bar, ids by B."""
