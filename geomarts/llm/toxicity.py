@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,10 +21,11 @@ from pyspark.sql import functions as F
 
 from geomarts.llm.words import NOT_ALPHANUMERIC, HashTable, SpanHasher, map_rows, word_spans
 
-_LANES = 64
+_LANES = 256
 _BEGINNING = 5
 # Terms in more than one of so many examples have a full row of impacts in place of a list.
 _COMMON = 16
+_BATCH = 64
 _WHOLE_WORD = np.uint64(0xA5A5A5A5A5A5A5A5)
 # Weight of a word that says nothing about toxicity, and of how many such words the data must speak against.
 _NEUTRAL = 0.01
@@ -53,7 +55,7 @@ def _spread(start: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Examples:
-    """Labelled examples in blocks of 64.
+    """Labelled examples in blocks.
 
     The list of term t is made of the entries ``entry_of[t]`` to ``entry_of[t + 1]``, one for each
     block that has the term, with its largest impact. The postings of entry e, examples and
@@ -82,11 +84,21 @@ class Examples:
         weight = (1 + np.log(count[found >= 0])) * self.weight[found[found >= 0]]
         return found[found >= 0], weight / max(np.sqrt((weight * weight).sum()), 1e-12)
 
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, key: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The k most similar examples (fewer if similarity is 0), most similar first; none with the text ``key``."""
-        row = self.row[term]
-        similarity = weight[row >= 0].astype(np.float32) @ self.common[row[row >= 0]]
-        term, weight = term[row < 0], weight[row < 0]
+    def from_common(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms add to the similarity of each vector with each example."""
+        queries = np.zeros((len(vectors), len(self.common)), dtype=np.float32)
+        for query, (term, weight) in zip(queries, vectors):
+            row = self.row[term]
+            query[row[row >= 0]] = weight[row >= 0]
+        return queries @ self.common
+
+    def nearest(self, term: np.ndarray, weight: np.ndarray, similarity: np.ndarray, k: int, key: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The k most similar examples (fewer if similarity is 0), most similar first; none with the text ``key``.
+
+        ``similarity`` is the row of ``from_common`` for this vector.
+        """
+        listed = self.row[term] < 0
+        term, weight = term[listed], weight[listed]
         count = self.entry_of[term + 1] - self.entry_of[term]
         entry, weight = _spread(self.entry_of[term], count), np.repeat(weight, count)
         block = self.entry_block[entry]
@@ -105,12 +117,14 @@ class Examples:
         best = likely[np.lexsort((likely, -similarity[likely]))[:k]]
         return best, similarity[best]
 
-    def score(self, text: str, k: int) -> tuple[float, list[tuple[int | None, float, int]]]:
-        term, weight = self.vector(*word_features(text))
-        where, similarity = self.nearest(term, weight, k, text_key(text)) if len(term) else (np.zeros(0, dtype=np.int64), np.zeros(0))
-        votes = similarity**2
-        score = (float(votes @ self.labels[where]) + _WEAK * self.otherwise) / (float(votes.sum()) + _WEAK)
-        return score, [(self.ids[i], float(s), int(self.labels[i])) for i, s in zip(where[:3], similarity[:3])]
+    def score(self, texts: list[str], k: int) -> Iterator[tuple[float, list[tuple[int | None, float, int]]]]:
+        """Score and evidence of each text; texts share one pass over the common terms."""
+        vectors = [self.vector(*word_features(text)) for text in texts]
+        for text, vector, similarity in zip(texts, vectors, self.from_common(vectors)):
+            where, similarity = self.nearest(*vector, similarity, k, text_key(text))
+            votes = similarity**2
+            score = (float(votes @ self.labels[where]) + _WEAK * self.otherwise) / (float(votes.sum()) + _WEAK)
+            yield score, [(self.ids[i], float(s), int(self.labels[i])) for i, s in zip(where[:3], similarity[:3])]
 
 
 def index_examples(rows: list[tuple[int | None, int, int, np.ndarray, np.ndarray]]) -> Examples:
@@ -196,9 +210,10 @@ def score_toxicity(docs: DataFrame, texts: DataFrame, labels: DataFrame, max_exa
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def scored(documents: Iterable[tuple]) -> Iterator[tuple]:
-        index = shared.value
-        for doc_id, text in documents:
-            yield doc_id, *index.score(text or "", neighbours)
+        index, documents = shared.value, iter(documents)
+        while batch := list(islice(documents, _BATCH)):
+            for (doc_id, _), found in zip(batch, index.score([text or "" for _, text in batch], neighbours)):
+                yield doc_id, *found
 
     return map_rows(
         docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")),

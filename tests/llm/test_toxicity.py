@@ -39,7 +39,7 @@ def test_neighbours_equal_cosines_over_all_terms():
     for _, text, _ in [*rows_with_marks(1, 40), rows[7]]:
         own = vector(text)
         plain = sorted((sum(w * v.get(h, 0) for h, w in own.items()) for i, v in every.items() if rows[i][1] != text), reverse=True)[:10]
-        where, similarity = index.nearest(*index.vector(*toxicity.word_features(text)), 10, toxicity.text_key(text))
+        where, similarity = index.nearest(*(v := index.vector(*toxicity.word_features(text))), index.from_common([v])[0], 10, toxicity.text_key(text))
         assert np.allclose(similarity, plain, atol=1e-5)
         assert all(rows[index.ids[i]][1] != text for i in where)
 
@@ -48,8 +48,8 @@ def test_an_insult_of_a_single_example_counts():
     rows = rows_with_marks(4, 600)
     rows.append((600, rows_with_marks(5, 1)[0][1] + " qwyxxle", 1))
     index, clean = indexed(rows), next(text for _, text, toxic in rows_with_marks(6, 50) if not toxic)
-    assert index.score(f"{clean} qwyxxle", 15)[0] > 2 * index.score(clean, 15)[0]
-    assert index.score("qwyxxle", 15)[0] > 2 * index.score("", 15)[0]
+    insulting, plain, alone, empty = (score for score, _ in index.score([f"{clean} qwyxxle", clean, "qwyxxle", ""], 15))
+    assert insulting > 2 * plain and alone > 2 * empty
 
 
 def test_held_out_texts(spark):
