@@ -83,14 +83,14 @@ def normalize_events(raw: DataFrame) -> DataFrame:
     )
 
 
+def places_sender() -> Column:
+    """True for messages that say where a user was and when."""
+    return (F.col("event_type") == "message") & F.col("user_id").isNotNull() & F.col("ts").isNotNull() & F.col("lat").isNotNull()
+
+
 def messages_with_sender(events: DataFrame) -> DataFrame:
     """Messages usable for per-user geography: typed, with sender, time and location."""
-    return events.where(
-        (F.col("event_type") == "message")
-        & F.col("user_id").isNotNull()
-        & F.col("ts").isNotNull()
-        & F.col("lat").isNotNull()
-    ).select("user_id", "recipient_id", "message_id", "ts", "lat", "lon")
+    return events.where(places_sender()).select("user_id", "recipient_id", "message_id", "ts", "lat", "lon")
 
 
 def counted_events(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from geomarts.plans import activity, changes, delivery, movement, networks, profiles, quality, social
+from geomarts.plans import activity, audience, changes, delivery, movement, networks, profiles, quality, recommendation_changes, social
 from geomarts.streaming import jobs as streaming
 
 CASES = [
@@ -34,6 +34,9 @@ CASES = [
     (activity, "top_senders_per_zone_month"),
     (activity, "busiest_zone_weeks"),
     (activity, "geo_grid_heatmap"),
+    (audience, "zone_rolling_active_users"),
+    (audience, "anonymous_heatmap"),
+    (recommendation_changes, "friend_recommendation_daily_changes"),
     (social, "friend_suggestion_feed"),
     (social, "user_encounters"),
     (social, "channel_memberships"),
@@ -91,7 +94,7 @@ def test_stream_matches_batch_sql(spark, data_root, name, query):
     assert assert_same(getattr(streaming, name)(spark, folder), duck(folder), query) >= 0
 
 
-ODD = [(quality, "quarantine_replay"), (social, "user_encounters"), (profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
+ODD = [(audience, "anonymous_heatmap"), (recommendation_changes, "friend_recommendation_daily_changes"), (quality, "quarantine_replay"), (social, "user_encounters"), (profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
 
 
 @pytest.mark.parametrize("module,name", ODD, ids=[c[1] for c in ODD])
