@@ -36,13 +36,22 @@ def draw_without_replacement(colours: np.ndarray, n: int, rng: np.random.Generat
     return taken
 
 
-def communication_matrix(sent: np.ndarray, received: np.ndarray, seed: list[int]) -> np.ndarray:
-    """Rows each sender deals to each receiver, with the given row and column sums."""
-    left, rows = received.copy(), []
-    for i, n in enumerate(sent):
-        rows.append(draw_without_replacement(left, int(n), np.random.default_rng([*seed, i])))
-        left = left - rows[-1]
-    return np.array(rows, dtype=np.int64).reshape(len(sent), len(received))
+def dealt_by(sender: int, sent: np.ndarray, received: np.ndarray, seed: list[int]) -> np.ndarray:
+    """Rows that one sender deals to each receiver: its row of a matrix with the row sums ``sent`` and column sums ``received``.
+
+    The senders are halved again and again, and each time it is drawn what the first half
+    deals. A sender follows only its own half, so nobody holds the matrix, and all agree on it
+    because a draw depends on its half alone.
+    """
+    first, last = 0, len(sent)
+    while last - first > 1:
+        middle = (first + last) // 2
+        half = draw_without_replacement(received, int(sent[first:middle].sum()), np.random.default_rng([*seed, first, last]))
+        if sender < middle:
+            last, received = middle, half
+        else:
+            first, received = middle, received - half
+    return received
 
 
 def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: int = 100_000) -> DataFrame:
@@ -55,7 +64,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
     in the shared folder first, which fixes its partitions: a lost executor repeats the
     same draws. Pass only the columns that are needed.
     """
-    fixed = checkpointed(df.drop("shard", "slot"))
+    names = [c for c in df.columns if c not in ("shard", "slot")]
+    fixed = checkpointed(df.select(names).toDF(*(f"c{i}" for i in range(len(names)))))
     counts = {r["p"]: r["count"] for r in fixed.groupBy(F.spark_partition_id().alias("p")).count().collect()}
     partitions = fixed.rdd.getNumPartitions()
     sent = np.array([counts.get(p, 0) for p in range(partitions)], dtype=np.int64)
@@ -64,18 +74,14 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
     blocks = np.array(
         [(s, size * b // n, size * (b + 1) // n) for s, size in enumerate(sizes) for n in [max(1, -(-size // block_rows))] for b in range(n)]
     )
-    received = blocks[:, 2] - blocks[:, 1]
 
-    # The driver draws for groups of partitions; each task repeats its own group's draw.
-    width = max(1, int(np.sqrt(partitions)))
-    groups = communication_matrix(np.add.reduceat(sent, np.arange(0, partitions, width)), received, [seed, 0])
-    shared = df.sparkSession.sparkContext.broadcast((sent, blocks, groups))
+    # 8 bytes for each partition and 24 for each block: some megabytes for 10 billion rows.
+    shared = df.sparkSession.sparkContext.broadcast((sent, blocks))
 
     def deal():
-        sent, blocks, groups = shared.value
+        sent, blocks = shared.value
         p = TaskContext.get().partitionId()
-        first = p - p % width
-        row = communication_matrix(sent[first : p + 1], groups[p // width], [seed, 1, p // width])[-1]
+        row = dealt_by(p, sent, blocks[:, 2] - blocks[:, 1], [seed, 1])
         rng = np.random.default_rng([seed, 2, p])
         targets, at = rng.permutation(np.repeat(np.arange(len(row), dtype=np.int32), row)), 0
 
@@ -89,4 +95,4 @@ def shuffle_into_shards(df: DataFrame, shards: int, seed: int = 0, block_rows: i
 
     dealt = append_columns(fixed, deal, "shard int, _start long, _draw long, _row long")
     order = Window.partitionBy("shard", "_start").orderBy("_draw", "_row")
-    return dealt.select(*fixed.columns, "shard", (F.col("_start") + F.row_number().over(order) - 1).alias("slot"))
+    return dealt.select(*(F.col(f"c{i}").alias(name) for i, name in enumerate(names)), "shard", (F.col("_start") + F.row_number().over(order) - 1).alias("slot"))

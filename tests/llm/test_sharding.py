@@ -21,7 +21,9 @@ def test_draws_beyond_a_billion():
 
 
 def test_matrix_sums():
-    m = sharding.communication_matrix(np.array([5, 0, 17, 8]), np.array([10, 10, 10]), [3])
+    sent = np.array([5, 0, 17, 8])
+    m = np.array([sharding.dealt_by(p, sent, np.array([10, 10, 10]), [3]) for p in range(4)])
+    assert (m >= 0).all()
     assert m.sum(1).tolist() == [5, 0, 17, 8] and m.sum(0).tolist() == [10, 10, 10]
 
 
@@ -49,5 +51,12 @@ def test_every_row_reaches_every_shard_equally(spark):
     assert 60 < chi < 190  # 120 degrees of freedom
 
 
+def test_columns_named_like_the_helpers_stay(spark):
+    df = spark.range(20).selectExpr("id AS _row", "id * 2 AS _draw", "'x' AS _start", "id AS c1")
+    out = sharding.shuffle_into_shards(df, 3)
+    assert out.columns == ["_row", "_draw", "_start", "c1", "shard", "slot"]
+    assert {tuple(r)[:4] for r in out.collect()} == {(i, 2 * i, "x", i) for i in range(20)}
+
+
 def test_empty_table(spark):
     assert sharding.shuffle_into_shards(spark.createDataFrame([], "doc_id long"), 4).count() == 0
