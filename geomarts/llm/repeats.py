@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geomarts.llm.components import stored
 from geomarts.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, SpanHasher, map_arrays, map_rows, word_spans
 
 _SENTENCE_END = np.zeros(256, dtype=bool)
@@ -78,15 +79,22 @@ def remove_repeats(docs: DataFrame, min_words: int = 25) -> DataFrame:
             yield [digests, np.full(len(place), doc_id), place]
 
     found = map_arrays(slim.where("doc_id IS NOT NULL AND text > ''"), hashed, "digest long, doc_id long, place int")
-    first = (
-        found.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("times"))
-        .where("times > 1")
-        .select("digest", "first")
+    first = stored(
+        found.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.count(F.lit(1)).alias("times")).where("times > 1")
+    )
+    # Units that make up over a thousandth of all repeats are fewer than a thousand: their
+    # first places go to every task, and their rows are spread instead of meeting under one key.
+    repeats = first.agg(F.sum("times")).first()[0] or 0
+    common = F.col("times") * 1000 > repeats
+    everywhere = first.where(common).select("digest", F.col("first").alias("common_first"))
+    elsewhere = first.where(~common).select(F.col("digest").alias("key"), "first")
+    place = F.struct("doc_id", "place")
+    spread = found.join(F.broadcast(everywhere), "digest", "left").withColumn(
+        "key", F.when(F.col("common_first").isNull(), F.col("digest")).otherwise(F.xxhash64("doc_id", "place"))
     )
     repeated = (
-        found.join(first, "digest")
-        .where(F.struct("doc_id", "place") > F.col("first"))
+        spread.join(elsewhere, "key", "left")
+        .where(place > F.coalesce("common_first", "first"))
         .groupBy("doc_id")
         .agg(F.collect_list("place").alias("places"), F.collect_list("digest").alias("digests"))
     )

@@ -53,3 +53,15 @@ def test_short_lines_and_short_copies_go(spark):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_short_lines_equal_brute_force(spark):
+    """Made-up lines: one in every document, and thousands that two or three documents share."""
+    rng = np.random.default_rng(3)
+    lines = [f"line {i} says {i * 7} things" for i in range(4000)]
+    rows = [(i, ["the same words everywhere", *(lines[j] for j in rng.integers(0, 4000, 12))]) for i in range(900)]
+    out = repeats.remove_repeats(spark.createDataFrame([(i, "\n".join(own) + "\n") for i, own in rows], "doc_id long, text string").repartition(7))
+    seen, wanted = set(), {}
+    for i, own in rows:
+        wanted[i] = "".join(f"{line}\n" for line in own if not (line in seen or seen.add(line)))
+    assert {r["doc_id"]: r["text"] for r in out.collect()} == wanted
