@@ -69,6 +69,22 @@ def test_prefix_shortens_until_the_recall_is_reached():
     assert 1 - (1 - 0.8**k) ** 32 >= 0.999 > 1 - (1 - 0.8 ** (k + 1)) ** 32
 
 
+def test_hardly_any_pair_at_the_limit_is_missed(spark):
+    """Made-up pairs of texts that share 80 of their 100 shingles, or just over: the hardest ones to find."""
+    rng, rows = np.random.default_rng(11), []
+    for pair in range(2000):
+        words = [f"p{pair}w{i}" for i in range(94)]
+        changed = list(words)
+        at = int(rng.integers(10, 70))
+        changed[at : at + 6] = [f"p{pair}x{i}" for i in range(6)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(changed))]
+    shingles = lambda t: {tuple(t.split()[i : i + 5]) for i in range(90)}
+    a, b = shingles(rows[0][1]), shingles(rows[1][1])
+    assert 0.8 <= len(a & b) / len(a | b) < 0.81
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).where("n_links = 1").count()
+    assert found >= 0.998 * len(rows)
+
+
 def test_rows_without_id_and_repeated_rows(spark):
     text = "a b c d e f g h"
     docs = spark.createDataFrame([(None, text), (3, text), (3, text), (4, "x"), (None, None)], "doc_id long, text string")
