@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from geomarts.plans import activity, audience, changes, delivery, movement, networks, profiles, quality, recommendation_changes, social
+from geomarts.plans import activity, audience, backtest, changes, delivery, movement, networks, profiles, quality, recommendation_changes, social
 from geomarts.streaming import jobs as streaming
 
 CASES = [
@@ -37,6 +37,7 @@ CASES = [
     (audience, "zone_rolling_active_users"),
     (audience, "anonymous_heatmap"),
     (recommendation_changes, "friend_recommendation_daily_changes"),
+    (backtest, "friend_recommendation_backtest"),
     (social, "friend_suggestion_feed"),
     (social, "user_encounters"),
     (social, "channel_memberships"),
