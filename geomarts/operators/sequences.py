@@ -22,13 +22,11 @@ def _order_struct():
     return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
 
 
-def stays(zoned: DataFrame) -> DataFrame:
-    """One row per stay: ``user_id, stay_seq, zone_id, city, timezone, first_ts, last_ts, n_messages``.
+def numbered_runs(zoned: DataFrame, parts: tuple[str, ...] = ()) -> DataFrame:
+    """Runs of one zone inside each (user, minute), with the number ``stay_seq`` of their stay.
 
-    A stay is a maximal run of consecutive located, timed messages in one zone; a return to a
-    zone starts a new stay. Zones are compared null-safely by id. ``single`` marks a stay
-    whose rows all share one order key, i.e. one message and its re-delivered copies; copies
-    are counted in ``n_messages``.
+    The columns ``parts`` split runs further, without a change to the numbers. ``_first`` and
+    ``_last`` are the order keys of a run's ends and ``_n`` its messages.
     """
     in_minute = Window.partitionBy("user_id", "_minute").orderBy(*ORDER_COLUMNS)
     moved = F.lag("ts").over(in_minute).isNotNull() & ~F.lag("zone_id").over(in_minute).eqNullSafe(F.col("zone_id"))
@@ -38,17 +36,27 @@ def stays(zoned: DataFrame) -> DataFrame:
         zoned.withColumn("_minute", minute_index("ts"))
         .withColumn("_moved", moved.cast("int"))
         .withColumn("_run", F.sum("_moved").over(in_minute.rowsBetween(*so_far)))
-        .groupBy("user_id", "_minute", "_run")
+        .groupBy("user_id", "_minute", "_run", *parts)
         .agg(*place, F.min(_order_struct()).alias("_first"), F.max(_order_struct()).alias("_last"), F.count(F.lit(1)).alias("_n"))
     )
     by_user = Window.partitionBy("user_id").orderBy("_minute", "_run")
     starts = F.lag("_minute").over(by_user).isNull() | ~F.lag("zone_id").over(by_user).eqNullSafe(F.col("zone_id"))
+    return runs.withColumn("_starts", starts.cast("int")).withColumn("stay_seq", F.sum("_starts").over(by_user.rowsBetween(*so_far)).cast("int"))
+
+
+def stays(zoned: DataFrame) -> DataFrame:
+    """One row per stay: ``user_id, stay_seq, zone_id, city, timezone, first_ts, last_ts, n_messages``.
+
+    A stay is a maximal run of consecutive located, timed messages in one zone; a return to a
+    zone starts a new stay. Zones are compared null-safely by id. ``single`` marks a stay
+    whose rows all share one order key, i.e. one message and its re-delivered copies; copies
+    are counted in ``n_messages``.
+    """
     return (
-        runs.withColumn("_starts", starts.cast("int"))
-        .withColumn("stay_seq", F.sum("_starts").over(by_user.rowsBetween(*so_far)).cast("int"))
+        numbered_runs(zoned)
         .groupBy("user_id", "stay_seq")
         .agg(
-            *place,
+            *[F.first(c).alias(c) for c in ("zone_id", "city", "timezone")],
             F.min("_first.ts").alias("first_ts"),
             F.max("_last.ts").alias("last_ts"),
             F.sum("_n").alias("n_messages"),

@@ -5,7 +5,7 @@ the members, computed per set with map-side combine, so a set as large as a
 quarter of the log costs no more than any other. Bands of ``rows_per_band``
 signature values give candidate pairs through an equi-join; the Jaccard
 similarity of a candidate is estimated from the fraction of equal signature
-values.
+values, and counted from the members of the few pairs that pass.
 """
 
 from __future__ import annotations
@@ -57,3 +57,22 @@ def similar_pairs(
         )
         .where(F.col("est_jaccard") >= min_estimate)
     )
+
+
+def exact_similarity(pairs: DataFrame, sets: DataFrame, members: DataFrame, set_col: str, item_col: str) -> DataFrame:
+    """Replace the estimates of ``similar_pairs`` by ``jaccard``, from the ``size`` of both sets and their common members."""
+    left, right = f"{set_col}_left", f"{set_col}_right"
+    side = lambda table, name: table.withColumnRenamed(set_col, name)
+    common = (
+        pairs.select(left, right)
+        .join(side(members.select(set_col, item_col), left), left)
+        .join(side(members.select(set_col, item_col), right), [right, item_col])
+        .groupBy(left, right)
+        .agg(F.count(F.lit(1)).alias("_common"))
+    )
+    sizes = sets.select(set_col, "size")
+    return (
+        common.join(side(sizes, left).withColumnRenamed("size", "_left"), left)
+        .join(side(sizes, right).withColumnRenamed("size", "_right"), right)
+        .select(left, right, (F.col("_common") / (F.col("_left") + F.col("_right") - F.col("_common"))).alias("jaccard"))
+    )

@@ -9,6 +9,7 @@ from geomarts.operators import graph, sketches, social
 from geomarts.plans import sql
 from geomarts.plans.profiles import _inputs
 from geomarts.plans.social import CONTACTS_CTE
+from geomarts.session import checkpointed
 
 
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +33,18 @@ def contact_rank(spark: SparkSession, data_dir: str, damping: float = 0.85) -> D
 def similar_channels_approx(
     spark: SparkSession, data_dir: str, min_members: int = 5, num_hashes: int = 256, rows_per_band: int = 4
 ) -> DataFrame:
-    """Channel pairs with largely the same members, found by MinHash LSH without comparing all pairs."""
+    """Channel pairs with at least half of their members in common, and their Jaccard similarity.
+
+    MinHash signatures find the pairs, so hardly one is missed (1 in 10,000 at a similarity of
+    0.6); the members of those pairs are then counted, so none is listed wrongly.
+    """
     events, _ = _inputs(spark, data_dir)
-    members = social.memberships(events).select("channel_id", "user_id")
-    sig = sketches.minhash_signatures(members, "channel_id", "user_id", num_hashes).where(F.col("size") >= min_members)
-    pairs = sketches.similar_pairs(sig, "channel_id", rows_per_band)
-    return pairs.select(
-        F.col("channel_id_left").alias("channel_left"), F.col("channel_id_right").alias("channel_right"), "est_jaccard"
+    members = checkpointed(social.memberships(events).select("channel_id", "user_id"))
+    sig = checkpointed(sketches.minhash_signatures(members, "channel_id", "user_id", num_hashes).where(F.col("size") >= min_members))
+    pairs = sketches.similar_pairs(sig, "channel_id", rows_per_band, min_estimate=0.4)
+    similar = sketches.exact_similarity(pairs, sig, members, "channel_id", "user_id").where("jaccard >= 0.5")
+    return similar.select(
+        F.col("channel_id_left").alias("channel_left"), F.col("channel_id_right").alias("channel_right"), F.col("jaccard").alias("est_jaccard")
     )
 
 

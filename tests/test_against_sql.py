@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duck
-from geomarts.plans import activity, audience, backtest, changes, delivery, movement, networks, profiles, quality, recommendation_changes, social
+from geomarts.plans import activity, audience, backtest, changes, delivery, history, movement, networks, profiles, quality, recommendation_changes, social
 from geomarts.streaming import jobs as streaming
 
 CASES = [
@@ -62,6 +62,7 @@ CASES = [
     (delivery, "user_profile_late_refresh"),
     (delivery, "zone_activity_late_refresh"),
     (changes, "mart_change_feed"),
+    (history, "user_profile_history"),
     (delivery, "mart_roundtrip"),
     (delivery, "user_profile_as_of"),
     (delivery, "geo_marts_nightly_run"),
@@ -95,7 +96,7 @@ def test_stream_matches_batch_sql(spark, data_root, name, query):
     assert assert_same(getattr(streaming, name)(spark, folder), duck(folder), query) >= 0
 
 
-ODD = [(audience, "anonymous_heatmap"), (recommendation_changes, "friend_recommendation_daily_changes"), (quality, "quarantine_replay"), (social, "user_encounters"), (profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
+ODD = [(history, "user_profile_history"), (audience, "anonymous_heatmap"), (recommendation_changes, "friend_recommendation_daily_changes"), (quality, "quarantine_replay"), (social, "user_encounters"), (profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
 
 
 @pytest.mark.parametrize("module,name", ODD, ids=[c[1] for c in ODD])

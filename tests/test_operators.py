@@ -264,6 +264,11 @@ def test_similar_channels_against_exact_jaccard(spark):
             assert (a, b) not in got
         if (a, b) in got:
             assert abs(got[(a, b)] - j) <= 0.1
+    pairs = sketches.similar_pairs(sig, "channel_id", min_estimate=0.4)
+    counted = sketches.exact_similarity(pairs, sig, df, "channel_id", "user_id").collect()
+    assert len(counted) == pairs.count() > 0
+    for a, b, jaccard in counted:
+        assert jaccard == len(sets[a] & sets[b]) / len(sets[a] | sets[b])
 
 
 def test_components_and_pagerank_small_graph(spark):
