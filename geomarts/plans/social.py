@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from geomarts.functions.geo import haversine_km
 from geomarts.functions.time import local_time, month_start
-from geomarts.operators import encounters, mobility, social
+from geomarts.operators import encounters, mobility, neighbours, social
 from geomarts.operators.normalize import messages_with_sender as _messages
 from geomarts.operators.zones import assign_zone
 from geomarts.plans import profiles, sql
@@ -71,12 +71,22 @@ def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_suggestion_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten people nearby for each user to get to know, best first."""
-    events, zones = _inputs(spark, data_dir)
+    return social.suggestions(*_suggestion_inputs(spark, data_dir))
+
+
+def friend_suggestion_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest people further away, for users to whom the feed suggests fewer than ten."""
+    return neighbours.fill_suggestions(*_suggestion_inputs(spark, data_dir))
+
+
+def _suggestion_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Recommended pairs, last positions, channel members and contacts."""
+    events, _ = _inputs(spark, data_dir)
     positions, members = _positions(events), _members(events)
     contacts = checkpointed(social.contact_edges(events).select("user_left", "user_right"))
     near = social.nearby_pairs(positions).select("user_left", "user_right")
     pairs = checkpointed(social.exclude_contacts(social.share_a_channel(near, members), contacts))
-    return social.suggestions(pairs, positions, members, contacts)
+    return pairs, positions, members, contacts
 
 
 def channel_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,3 +428,17 @@ described AS (
   FROM ways w JOIN pos p ON p.user_id = w.u JOIN pos q ON q.user_id = w.v),
 ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY u ORDER BY common_contacts DESC, shared_channels DESC, distance_km, v) AS INTEGER) AS rank FROM described)
 SELECT u AS user_id, rank, v AS suggested_id, common_contacts, shared_channels, distance_km FROM ranked WHERE rank <= 10"""
+
+FRIEND_SUGGESTION_FILL_SQL = f"""WITH feed AS ({FRIEND_SUGGESTION_FEED_SQL}),
+pos AS ({profiles.LAST_POSITION_SQL}), edges AS ({CONTACT_EDGES_SQL}), members AS ({CHANNEL_MEMBERSHIPS_SQL}),
+contacts AS (SELECT user_left AS u, user_right AS v FROM edges UNION ALL SELECT user_right, user_left FROM edges),
+short AS (SELECT p.user_id, p.lat, p.lon, count(f.rank) AS listed FROM pos p LEFT JOIN feed f USING (user_id) GROUP BY ALL HAVING count(f.rank) < 10),
+shared AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM members a JOIN members b USING (channel_id) WHERE a.user_id <> b.user_id),
+far AS (
+  SELECT s.user_id, s.listed, q.user_id AS suggested_id, {sql.haversine_sql('s.lat', 's.lon', 'q.lat', 'q.lon')} AS distance_km
+  FROM short s JOIN shared ON shared.u = s.user_id JOIN pos q ON q.user_id = shared.v
+  WHERE NOT EXISTS (SELECT 1 FROM contacts c WHERE c.u = s.user_id AND c.v = q.user_id)),
+ranked AS (
+  SELECT *, CAST(listed + row_number() OVER (PARTITION BY user_id ORDER BY distance_km, suggested_id) AS INTEGER) AS rank
+  FROM far WHERE distance_km >= 1)
+SELECT user_id, rank, suggested_id, distance_km FROM ranked WHERE rank <= 10"""

@@ -39,6 +39,7 @@ CASES = [
     (recommendation_changes, "friend_recommendation_daily_changes"),
     (backtest, "friend_recommendation_backtest"),
     (social, "friend_suggestion_feed"),
+    (social, "friend_suggestion_fill"),
     (social, "user_encounters"),
     (social, "channel_memberships"),
     (social, "channel_sizes"),
@@ -96,7 +97,7 @@ def test_stream_matches_batch_sql(spark, data_root, name, query):
     assert assert_same(getattr(streaming, name)(spark, folder), duck(folder), query) >= 0
 
 
-ODD = [(history, "user_profile_history"), (audience, "anonymous_heatmap"), (recommendation_changes, "friend_recommendation_daily_changes"), (quality, "quarantine_replay"), (social, "user_encounters"), (profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
+ODD = [(social, "friend_suggestion_fill"), (history, "user_profile_history"), (audience, "anonymous_heatmap"), (recommendation_changes, "friend_recommendation_daily_changes"), (quality, "quarantine_replay"), (social, "user_encounters"), (profiles, "user_geo_profile_mart"), (activity, "zone_activity_mart"), (quality, "events_validation_report"), (social, "co_subscribers")]
 
 
 @pytest.mark.parametrize("module,name", ODD, ids=[c[1] for c in ODD])

@@ -4,11 +4,13 @@ import datetime as dt
 import itertools
 import math
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from geomarts.operators.encounters import user_encounters
+from geomarts.operators.neighbours import fill_suggestions
 from geomarts.operators.social import suggestions
 from geomarts.plans.changes import publish_changes, table_changes
 from geomarts.plans.erasure import erase_users
@@ -57,6 +59,32 @@ def test_suggestions_rank_by_contacts_channels_distance_and_id(spark):
     assert {(r["user_id"], r["suggested_id"]) for r in found if r["user_id"] != 1} == {(u, 1) for u in range(2, 15)}
 
 
+def test_lists_are_filled_with_the_nearest_on_the_whole_globe(spark):
+    """Made-up people at both poles, on the date line, in villages and on one crowded spot."""
+    rng = random.Random(3)
+    spots = [(90.0, 0.0), (89.99, 180.0), (-90.0, 5.0), (-17.0, 179.99), (-17.0, -179.99), (10.0, 20.0), (-10.0, -160.0)]
+    places = {u: (lat, lon + rng.choice((0, 0, 0.003, 0.02, 0.5))) for u in range(60) for lat, lon in [rng.choice(spots)]}
+    places |= {u: (48.0, 11.0) for u in range(60, 200)}
+    channels = [(c, u) for u in places for c in {rng.randrange(4), rng.randrange(4)}]
+    contacts = {(u, v) for u in (0, 7) for v in range(u + 1, 200) if rng.random() < 0.7} | {(u, u + 1) for u in range(60, 199)}
+    near = lambda a, b: km((0, 0, *places[a]), (0, 0, *places[b])) < 1
+    shared = {(a, b) for c in range(4) for a, b in itertools.combinations(sorted({u for d, u in channels if d == c}), 2)}
+    pairs = {(a, b) for a, b in shared - contacts if near(a, b)}
+    wanted = {}
+    for user in places:
+        listed = sum(user in p for p in pairs)
+        far = [(km((0, 0, *places[a]), (0, 0, *places[b])), a + b - user) for a, b in shared - contacts - pairs if user in (a, b)]
+        wanted |= {(user, listed + n): d for n, (d, _) in enumerate(sorted(far), 1) if listed + n <= 10}
+    edges = lambda rows: spark.createDataFrame(sorted(rows), "user_left long, user_right long")
+    positions = spark.createDataFrame([(u, *p) for u, p in places.items()], "user_id long, lat double, lon double")
+    found = fill_suggestions(edges(pairs), positions, spark.createDataFrame(channels, "channel_id long, user_id long"), edges(contacts)).collect()
+    assert {(r["user_id"], r["rank"]) for r in found} == set(wanted) and len(found) == len(wanted) > 300
+    assert len({(r["user_id"], r["suggested_id"]) for r in found}) == len(found)
+    for row in found:
+        ends = min(row["user_id"], row["suggested_id"]), max(row["user_id"], row["suggested_id"])
+        assert ends in shared - contacts - pairs and math.isclose(row["distance_km"], wanted[row["user_id"], row["rank"]], abs_tol=1e-3)
+
+
 def test_replayed_rows_reach_the_marts_once(spark, data_root):
     raw = spark.read.schema(RAW_EVENTS).parquet(os.path.join(data_root, "sf0.001", "geo_events.parquet"))
     folder = tempfile.mkdtemp(prefix="replay-")
