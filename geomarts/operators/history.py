@@ -62,16 +62,20 @@ def city_history(zoned: DataFrame, home_days: int = 27) -> DataFrame:
     def spans(user: pd.DataFrame) -> pd.DataFrame:
         place = user.drop_duplicates("stay_seq").sort_values("stay_seq")
         zone, city = place["zone_id"].fillna(np.inf).to_numpy(), place["city"].to_numpy()
-        user = user.assign(at=np.searchsorted(place["stay_seq"], user["stay_seq"]))
+        user = user.sort_values("known")
+        stay, known = np.searchsorted(place["stay_seq"], user["stay_seq"]), user["known"].to_numpy()
+        first_day, last_day, alone, sent = (user[c].to_numpy() for c in ("first_day", "last_day", "single", "message"))
         first, last, message = (np.full(len(place), UNSEEN) for _ in range(3))
         single = np.ones(len(place), dtype=bool)
         rows = []
-        for known, piece in user.groupby("known"):
-            at, new = piece["at"].to_numpy(), last[piece["at"]] == UNSEEN
-            single[at] = piece["single"] & (new | (single[at] & (message[at] == piece["message"])))
-            message[at] = piece["message"]
-            first[at] = np.where(new, piece["first_day"], np.minimum(first[at], piece["first_day"]))
-            last[at] = np.maximum(last[at], piece["last_day"])
+        dates = np.flatnonzero(np.r_[True, known[1:] != known[:-1]])
+        for piece in map(slice, dates, np.r_[dates[1:], len(known)]):
+            at = stay[piece]
+            new = last[at] == UNSEEN
+            single[at] = alone[piece] & (new | (single[at] & (message[at] == sent[piece])))
+            message[at] = sent[piece]
+            first[at] = np.where(new, first_day[piece], np.minimum(first[at], first_day[piece]))
+            last[at] = np.maximum(last[at], last_day[piece])
             # Pieces of one zone with nothing known between them are one stay on this date.
             seen = np.flatnonzero(last != UNSEEN)
             starts = np.flatnonzero(np.r_[True, zone[seen][1:] != zone[seen][:-1]])
@@ -79,7 +83,7 @@ def city_history(zoned: DataFrame, home_days: int = 27) -> DataFrame:
             home = home_stay(first[seen[starts]], last[seen[ends]], single[seen[starts]] & (starts == ends), home_days)
             cities = city[seen[-1]], None if home is None else city[seen[starts[home]]]
             if not rows or rows[-1][1:] != cities:
-                rows.append((known, *cities))
+                rows.append((known[piece.start], *cities))
         found = pd.DataFrame(rows, columns=["since", "act_city", "home_city"])
         return found.assign(user_id=user["user_id"].iloc[0], until=(found["since"].shift(-1) - 1).astype("Int64"))
 
