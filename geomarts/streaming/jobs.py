@@ -118,11 +118,16 @@ def zone_week_count_stream(events: DataFrame, zones: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a data folder
 
 
+# Bytes of files in one micro-batch. Every batch commits the state of all keys and runs hundreds of
+# tasks however few rows it has, so a log in many files must not become as many batches.
+BATCH_SIZE = 1 << 30
+
+
 def _source(spark: SparkSession, data_dir: str) -> tuple[GeoDataset, DataFrame]:
     _prepare(spark)
     ds = GeoDataset.in_folder(data_dir)
     ds.raw_events(spark)  # checks the declared schema before the stream starts
-    return ds, read_event_stream(spark, ds.events_path, max_files_per_trigger=1)
+    return ds, read_event_stream(spark, ds.events_path, max_bytes_per_trigger=BATCH_SIZE)
 
 
 TRIGGER = {"availableNow": True}

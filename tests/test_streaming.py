@@ -97,3 +97,19 @@ def test_streams_start_with_a_batch_without_rows_for_a_sink(spark, landed):
     assert assert_same(got, duck(src), social.CONTACT_EDGES_SQL) > 0
     friends = read_version(spark, f"{out}/friends/mart").drop("processed_dttm")
     assert assert_same(friends, duck(src), social.FRIEND_RECOMMENDATION_MART_SQL) >= 0
+
+
+@pytest.mark.parametrize(
+    "query, sink",
+    [
+        ("stream_zone_weekly_activity", "stream-zone-weeks/counts"),
+    ],
+)
+def test_a_log_in_many_small_files_is_one_batch(spark, landed, monkeypatch, query, sink):
+    src, log = landed
+    folder = tempfile.mkdtemp(prefix="many-files-")
+    spark.read.schema(RAW_EVENTS).parquet(log).repartition(5).write.parquet(f"{folder}/geo_events.parquet")
+    GeoDataset.in_folder(src).raw_cities(spark).write.parquet(f"{folder}/geo_cities.parquet")
+    monkeypatch.setattr(st, "work_path", lambda spark, name: f"{folder}/{name}")
+    assert getattr(st, query)(spark, folder).count() > 0
+    assert [name for name in os.listdir(f"{folder}/{sink}") if name.startswith("batch=")] == ["batch=0"]
