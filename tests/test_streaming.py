@@ -105,6 +105,7 @@ def test_streams_start_with_a_batch_without_rows_for_a_sink(spark, landed):
         ("stream_zone_weekly_activity", "stream-zone-weeks/counts"),
         ("stream_registrations", "stream-registrations/users"),
         ("stream_current_city", "stream-current-city/users"),
+        ("stream_contact_edges", "stream-contacts/edges"),
     ],
 )
 def test_a_log_in_many_small_files_is_one_batch(spark, landed, monkeypatch, query, sink):
