@@ -240,12 +240,8 @@ def friend_recommendation_stream(
         pos = mobility.last_position(kept_with(mobility.last_position(messages_with_sender(batch)), "positions"))
         mem = kept_with(social.memberships(batch).select("channel_id", "user_id"), "memberships").distinct()
         con = kept_with(social.contact_edges(batch).select("user_left", "user_right"), "contacts").distinct()
-        near = social.nearby_pairs(pos, radius_km).select("user_left", "user_right")
-        kept = social.exclude_contacts(social.share_a_channel(near, mem), con)
-        located = assign_zone(pos, zones).select(
-            F.col("user_id").alias("user_left"), "zone_id", local_time("ts", "timezone").alias("local_time")
-        )
-        fresh = kept.join(located, "user_left")
+        located = assign_zone(pos, zones).select("user_id", "lat", "lon", "zone_id", local_time("ts", "timezone").alias("local_time"))
+        fresh = social.recommended_pairs(located, mem, con, radius_km)
         stamp = F.current_timestamp()
         if has_version(spark, f"{out}/mart"):
             row = ["user_left", "user_right", "zone_id", "local_time"]
