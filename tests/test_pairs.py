@@ -19,6 +19,7 @@ def steps_after_pairing(df):
     "query",
     [
         plans.uncontacted_co_subscribers,
+        plans.co_subscribers,
     ],
 )
 def test_pairs_are_not_shuffled(spark, data_root, query):
