@@ -20,6 +20,7 @@ def steps_after_pairing(df):
     [
         plans.uncontacted_co_subscribers,
         plans.co_subscribers,
+        plans.shared_channel_counts,
     ],
 )
 def test_pairs_are_not_shuffled(spark, data_root, query):
