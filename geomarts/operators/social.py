@@ -24,6 +24,8 @@ BUCKET_SIZE = 2000
 SALTS = 64
 # Channels that have a bit of their own in a user's set; a long has one more, its sign.
 LARGE_CHANNELS = 63
+# Contacts above which a user's list is too long to be compared with that of everyone nearby.
+POPULAR = 1000
 
 
 def memberships(events: DataFrame) -> DataFrame:
@@ -245,19 +247,72 @@ def nearby_pairs(
     return _near(positions.select("user_id", "lat", "lon"), radius_km, radius_earth_km, bucket_size).select(*_pair("_a", "_z"), "distance_km")
 
 
+def _recommended(positions: DataFrame, described: DataFrame, contacts: DataFrame, radius_km: float) -> DataFrame:
+    """Rows of ``_near`` whose users share a channel and were never in contact.
+
+    Everything a pair is judged by travels with its users (``described`` has their channel sets), so
+    nearby pairs, far more than users, are never moved or stored.
+    """
+    people = positions.join(described, "user_id").join(contact_lists(contacts), "user_id", "left")
+    return _near(checkpointed(people), radius_km).where(shares_a_channel("_a", "_z") & ~have_met("_a", "_z"))
+
+
 def recommended_pairs(positions: DataFrame, members: DataFrame, contacts: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Users nearby who share a channel and were never in contact: ``user_left, user_right, distance_km``.
 
-    Further columns of ``positions`` are added as they are for the left user. Everything a pair is
-    judged by travels with its users, so nearby pairs, far more than users, are never moved or stored.
+    Further columns of ``positions`` are added as they are for the left user.
     """
-    people = positions.join(channel_sets(members), "user_id").join(contact_lists(contacts), "user_id", "left")
-    near = _near(checkpointed(people), radius_km).where(shares_a_channel("_a", "_z") & ~have_met("_a", "_z"))
+    near = _recommended(positions, channel_sets(members), contacts, radius_km)
     a_is_left = F.col("_a.user_id") < F.col("_z.user_id")
     more = [c for c in positions.columns if c not in ("user_id", "lat", "lon")]
     return near.select(*_pair("_a", "_z"), "distance_km", *(F.when(a_is_left, F.col(f"_a.{c}")).otherwise(F.col(f"_z.{c}")).alias(c) for c in more))
 
 
+def contact_sets(contacts: DataFrame, popular: int = POPULAR) -> DataFrame:
+    """Each user's contacts in a form in which two users are quick to compare: ``user_id, degree, contacts, via``.
+
+    ``contacts`` lists the contacts of users with at most ``popular`` of them and is null for the few others. For
+    each of those, ``via`` tells how many of the user's contacts are theirs too.
+    """
+    both = contacts.select(F.explode(F.expr("array(struct(user_left AS user_id, user_right AS other), struct(user_right AS user_id, user_left AS other))")).alias("_e")).select("_e.*")
+    sets = both.groupBy("user_id").agg(F.count(F.lit(1)).alias("degree"), F.collect_list("other").alias("contacts"))
+    sets = sets.withColumn("contacts", F.when(F.col("degree") <= popular, F.col("contacts")))
+    famous = both.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > popular).select("user_id")
+    known_by = both.join(famous, "user_id").select("other", F.col("user_id").alias("_famous"))
+    via = both.join(known_by, "other").where("user_id <> _famous").groupBy("user_id", "_famous").agg(F.count(F.lit(1)).alias("_n"))
+    return sets.join(via.groupBy("user_id").agg(F.map_from_entries(F.collect_list(F.struct("_famous", "_n"))).alias("via")), "user_id", "left")
+
+
+def common_contacts(a: str, z: str, popular: int = POPULAR) -> Column:
+    """How many contacts two users, structs with the columns of ``contact_sets``, have in common."""
+    via = lambda one, other: F.try_element_at(F.col(f"{one}.via"), F.col(f"{other}.user_id"))
+    listed = F.size(F.array_intersect(f"{a}.contacts", f"{z}.contacts")).cast("long")
+    both = F.col(f"{a}.contacts").isNotNull() & F.col(f"{z}.contacts").isNotNull()
+    found = F.when(both, listed).when(F.col(f"{z}.degree") > popular, via(a, z)).when(F.col(f"{a}.degree") > popular, via(z, a))
+    return F.coalesce(found, F.lit(0).cast("long"))
+
+
+def compared_pairs(positions: DataFrame, members: DataFrame, contacts: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """Pairs of ``recommended_pairs`` with what their users have in common.
+
+    ``user_left, user_right, distance_km, shared_channels, jaccard, common_contacts, min_degree, max_degree``; for each
+    further column ``x`` of ``positions``, ``same_x`` tells whether it is the same for both.
+    """
+    described = channel_sets(members).join(contact_sets(contacts), "user_id", "left")
+    near = _recommended(positions, described, contacts, radius_km).withColumn("shared_channels", shared_channels("_a", "_z").cast("long"))
+    degrees = [F.coalesce(f"{side}.degree", F.lit(0)) for side in ("_a", "_z")]
+    return near.select(
+        *_pair("_a", "_z"),
+        "distance_km",
+        "shared_channels",
+        (F.col("shared_channels") / (F.col("_a.channels") + F.col("_z.channels") - F.col("shared_channels"))).alias("jaccard"),
+        common_contacts("_a", "_z").alias("common_contacts"),
+        F.least(*degrees).alias("min_degree"),
+        F.greatest(*degrees).alias("max_degree"),
+        *((F.col(f"_a.{c}") == F.col(f"_z.{c}")).alias(f"same_{c}") for c in positions.columns if c not in ("user_id", "lat", "lon")),
+    )
+
+
 def suggestions(pairs: DataFrame, positions: DataFrame, members: DataFrame, contacts: DataFrame, top: int = 10) -> DataFrame:
     """The best ``top`` suggestions of each user: ``user_id, rank, suggested_id, common_contacts, shared_channels, distance_km``.
 
@@ -287,8 +342,13 @@ def suggestions(pairs: DataFrame, positions: DataFrame, members: DataFrame, cont
         .join(at("right"), "user_right")
         .withColumn("distance_km", haversine_km("_at_left.lat", "_at_left.lon", "_at_right.lat", "_at_right.lon"))
     )
+    return best_suggestions(described, top)
+
+
+def best_suggestions(pairs: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` suggestions of each user, in the order of ``suggestions``, from pairs with what their users have in common."""
     way = lambda user, other: F.struct(F.col(user).alias("user_id"), F.col(other).alias("suggested_id"))
-    each = described.select(
+    each = pairs.select(
         F.explode(F.array(way("user_left", "user_right"), way("user_right", "user_left"))).alias("_way"),
         *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("common_contacts", "shared_channels")),
         "distance_km",

@@ -201,73 +201,13 @@ LINK_FEATURES = ["distance_km", "shared_channels", "jaccard", "common_contacts",
 def link_candidates(events: DataFrame, zones: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Nearby co-subscribing pairs without a contact, with pair features, over the given events."""
     from geomarts.operators import social
-
-    positions = mobility.last_position(_messages(events))
-    members = social.memberships(events).select("channel_id", "user_id")
-    contacts = social.contact_edges(events).select("user_left", "user_right")
-    near = social.nearby_pairs(positions, radius_km)
-    pairs = social.exclude_contacts(near, contacts)
-    m = members
-    shared = (
-        pairs.select("user_left", "user_right")
-        .join(m.withColumnRenamed("user_id", "user_left"), "user_left")
-        .join(m.withColumnRenamed("user_id", "user_right"), ["user_right", "channel_id"])
-        .groupBy("user_left", "user_right")
-        .agg(F.count(F.lit(1)).alias("shared_channels"))
-    )
-    per_user = m.groupBy("user_id").agg(F.count(F.lit(1)).alias("_ch"))
-    both = contacts.select(F.col("user_left").alias("a"), F.col("user_right").alias("b")).unionByName(
-        contacts.select(F.col("user_right").alias("a"), F.col("user_left").alias("b"))
-    )
-    degree = both.groupBy(F.col("a").alias("user_id")).agg(F.count(F.lit(1)).alias("_deg"))
-    # Common contacts: walk from the endpoint with fewer contacts and check the other endpoint's edges,
-    # so a pair involving a very connected account costs the smaller degree, not the larger.
-    with_deg = (
-        shared.select("user_left", "user_right")
-        .join(degree.select(F.col("user_id").alias("user_left"), F.col("_deg").alias("_dl")), "user_left", "left")
-        .join(degree.select(F.col("user_id").alias("user_right"), F.col("_deg").alias("_dr")), "user_right", "left")
-    )
-    left_smaller = F.coalesce(F.col("_dl"), F.lit(0)) <= F.coalesce(F.col("_dr"), F.lit(0))
-    walk = with_deg.select(
-        "user_left",
-        "user_right",
-        F.when(left_smaller, F.col("user_left")).otherwise(F.col("user_right")).alias("a"),
-        F.when(left_smaller, F.col("user_right")).otherwise(F.col("user_left")).alias("_other"),
-    )
-    common = (
-        walk.join(both, "a")
-        .join(both.select(F.col("a").alias("_other"), F.col("b")), ["_other", "b"])
-        .groupBy("user_left", "user_right")
-        .agg(F.count(F.lit(1)).alias("common_contacts"))
-    )
-    zone_of = assign_zone_for_users(positions, zones)
-    out = (
-        shared.join(near, ["user_left", "user_right"])
-        .join(common, ["user_left", "user_right"], "left")
-        .join(per_user.select(F.col("user_id").alias("user_left"), F.col("_ch").alias("_cl")), "user_left")
-        .join(per_user.select(F.col("user_id").alias("user_right"), F.col("_ch").alias("_cr")), "user_right")
-        .join(degree.select(F.col("user_id").alias("user_left"), F.col("_deg").alias("_dl")), "user_left", "left")
-        .join(degree.select(F.col("user_id").alias("user_right"), F.col("_deg").alias("_dr")), "user_right", "left")
-        .join(zone_of.select(F.col("user_id").alias("user_left"), F.col("zone_id").alias("_zl")), "user_left")
-        .join(zone_of.select(F.col("user_id").alias("user_right"), F.col("zone_id").alias("_zr")), "user_right")
-    )
-    return out.select(
-        "user_left",
-        "user_right",
-        "distance_km",
-        F.col("shared_channels").cast("double").alias("shared_channels"),
-        (F.col("shared_channels") / (F.col("_cl") + F.col("_cr") - F.col("shared_channels"))).alias("jaccard"),
-        F.coalesce("common_contacts", F.lit(0)).cast("double").alias("common_contacts"),
-        F.least(F.coalesce("_dl", F.lit(0)), F.coalesce("_dr", F.lit(0))).cast("double").alias("min_degree"),
-        F.greatest(F.coalesce("_dl", F.lit(0)), F.coalesce("_dr", F.lit(0))).cast("double").alias("max_degree"),
-        (F.col("_zl") == F.col("_zr")).cast("double").alias("same_zone"),
-    )
-
-
-def assign_zone_for_users(positions: DataFrame, zones: DataFrame) -> DataFrame:
     from geomarts.operators.zones import assign_zone
 
-    return assign_zone(positions, zones).select("user_id", "zone_id")
+    positions = assign_zone(mobility.last_position(_messages(events)), zones).select("user_id", "lat", "lon", F.col("zone_id").alias("zone"))
+    members = checkpointed(social.memberships(events).select("channel_id", "user_id"))
+    contacts = checkpointed(social.contact_edges(events).select("user_left", "user_right"))
+    pairs = social.compared_pairs(positions, members, contacts, radius_km)
+    return pairs.select("user_left", "user_right", *(F.col(c).cast("double").alias(c) for c in LINK_FEATURES))
 
 
 def friend_link_prediction(

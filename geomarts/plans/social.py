@@ -64,7 +64,10 @@ def user_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def friend_suggestion_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten people nearby for each user to get to know, best first."""
-    return social.suggestions(*_suggestion_inputs(spark, data_dir))
+    events, _ = _inputs(spark, data_dir)
+    positions = mobility.last_position(_messages(events)).select("user_id", "lat", "lon")
+    contacts = checkpointed(social.contact_edges(events).select("user_left", "user_right"))
+    return social.best_suggestions(social.compared_pairs(positions, _members(events), contacts))
 
 
 def friend_suggestion_fill(spark: SparkSession, data_dir: str) -> DataFrame:

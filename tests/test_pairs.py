@@ -4,9 +4,11 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from geomarts.operators import social
 from geomarts.plans import social as plans
+from geomarts.plans.predictions import link_candidates
 from geomarts.plans.profiles import _inputs
 
 
@@ -44,3 +46,20 @@ def test_pairs_with_more_channels_than_a_set_has_bits(spark):
     places = spark.createDataFrame([(u, 0.0, 0.001 * u) for u in range(40)], "user_id long, lat double, lon double")
     near = {(u, v) for u, v in shared if v - u < 9}
     assert sorted((r[0], r[1]) for r in social.recommended_pairs(places, df, contacts).collect()) == sorted(near - met)
+
+
+@pytest.mark.parametrize("popular", [1000, 8])
+def test_common_contacts_of_users_with_short_and_long_lists(spark, popular):
+    """Made-up contacts; with the lower limit, several users are too popular for a list."""
+    rnd = random.Random(4)
+    met = {(u, v) for u, v in itertools.combinations(range(30), 2) if rnd.random() < (0.7 if u < 3 else 0.15)}
+    of = {u: {v for v in range(30) if (min(u, v), max(u, v)) in met} for u in range(31)}
+    sets = spark.range(31).withColumnRenamed("id", "user_id").join(social.contact_sets(spark.createDataFrame(sorted(met), "user_left long, user_right long"), popular), "user_id", "left")
+    each = lambda name: sets.select(F.struct(*sets.columns).alias(name))
+    counted = each("a").crossJoin(each("z")).where("a.user_id < z.user_id").select("a.user_id", "z.user_id", social.common_contacts("a", "z", popular))
+    assert sorted(map(tuple, counted.collect())) == [(u, v, len(of[u] & of[v])) for u, v in itertools.combinations(range(31), 2)]
+
+
+def test_link_candidates_are_not_shuffled(spark, data_root):
+    after = steps_after_pairing(link_candidates(*_inputs(spark, f"{data_root}/sf0.001")))
+    assert "Exchange" not in after and "Aggregate" not in after
