@@ -13,8 +13,10 @@ from geomarts.plans.profiles import _inputs
 
 
 def steps_after_pairing(df):
-    """The physical plan above the last join, which forms the pairs."""
-    return df._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
+    """The physical plan above the last join, which must be the one that forms the pairs, block by block."""
+    after, join = df._jdf.queryExecution().executedPlan().toString().split("Join", 1)
+    assert "_p#" in join.splitlines()[0]
+    return after
 
 
 @pytest.mark.parametrize(
@@ -63,3 +65,8 @@ def test_common_contacts_of_users_with_short_and_long_lists(spark, popular):
 def test_link_candidates_are_not_shuffled(spark, data_root):
     after = steps_after_pairing(link_candidates(*_inputs(spark, f"{data_root}/sf0.001")))
     assert "Exchange" not in after and "Aggregate" not in after
+
+
+def test_recommendations_are_not_shuffled(spark, data_root):
+    after = steps_after_pairing(plans.build_friend_recommendations(*_inputs(spark, f"{data_root}/sf0.001")))
+    assert "Exchange" not in after and "Aggregate" not in after
