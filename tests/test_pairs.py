@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,3 +71,20 @@ def test_link_candidates_are_not_shuffled(spark, data_root):
 def test_recommendations_are_not_shuffled(spark, data_root):
     after = steps_after_pairing(plans.build_friend_recommendations(*_inputs(spark, f"{data_root}/sf0.001")))
     assert "Exchange" not in after and "Aggregate" not in after
+
+
+def test_rows_stay_where_they_are_when_their_blocks_are_looked_up(spark):
+    """Made-up users along a road, so dense that their cubes are split."""
+    places = spark.range(60).selectExpr("id AS user_id", "0.0 AS lat", "0.0005 * id AS lon")
+    pairs = social.nearby_pairs(places, bucket_size=5)
+    assert not re.search(r"hashpartitioning\([^)]*_salt", pairs._jdf.queryExecution().executedPlan().toString())
+    # 17 steps of 0.0005 degrees are 945 metres.
+    assert sorted((r[0], r[1]) for r in pairs.collect()) == [(u, v) for u in range(60) for v in range(u + 1, min(u + 18, 60))]
+
+
+def test_points_go_only_to_cubes_in_reach(spark):
+    rnd, size, steps = random.Random(6), 0.001, list(itertools.product((-1, 0, 1), repeat=3))
+    places = spark.createDataFrame([(u, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for u in range(500)], "user_id long, lat double, lon double")
+    at = social.unit_vector("lat", "lon")
+    points = places.select("user_id", social._cell(*at, size).alias("_cell"), *(v.alias(n) for v, n in zip(at, ("_x", "_y", "_z"))))
+    assert 500 * 8 < social.cubes_in_reach(points, size, steps).count() < 500 * 16
