@@ -20,6 +20,11 @@ def steps_after_pairing(df):
     return after
 
 
+def block_lookup_moves_rows(df):
+    """Whether the physical plan shuffles rows only to look up into how many blocks their group is split."""
+    return bool(re.search(r"hashpartitioning\([^)]*_salt", df._jdf.queryExecution().executedPlan().toString()))
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -77,7 +82,7 @@ def test_rows_stay_where_they_are_when_their_blocks_are_looked_up(spark):
     """Made-up users along a road, so dense that their cubes are split."""
     places = spark.range(60).selectExpr("id AS user_id", "0.0 AS lat", "0.0005 * id AS lon")
     pairs = social.nearby_pairs(places, bucket_size=5)
-    assert not re.search(r"hashpartitioning\([^)]*_salt", pairs._jdf.queryExecution().executedPlan().toString())
+    assert not block_lookup_moves_rows(pairs)
     # 17 steps of 0.0005 degrees are 945 metres.
     assert sorted((r[0], r[1]) for r in pairs.collect()) == [(u, v) for u in range(60) for v in range(u + 1, min(u + 18, 60))]
 
@@ -88,3 +93,7 @@ def test_points_go_only_to_cubes_in_reach(spark):
     at = social.unit_vector("lat", "lon")
     points = places.select("user_id", social._cell(*at, size).alias("_cell"), *(v.alias(n) for v, n in zip(at, ("_x", "_y", "_z"))))
     assert 500 * 8 < social.cubes_in_reach(points, size, steps).count() < 500 * 16
+
+
+def test_recommendations_per_zone_move_users_once(spark, data_root):
+    assert not block_lookup_moves_rows(plans.friend_recommendations_per_zone(spark, f"{data_root}/sf0.001"))
