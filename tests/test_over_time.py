@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import spark_rows
-from geomarts.operators.presence import near_spans, position_spans
+from geomarts.operators.presence import circumstances, near_spans, position_spans
+from geomarts.operators.social import contact_marks
 from geomarts.plans import audience, history, recommendation_changes
 from geomarts.sources.dataset import GeoDataset
 
@@ -68,6 +69,24 @@ def test_near_spans_equal_every_pair_on_every_date(spark):
         assert len(found) == len(set(found)) and set(found) == wanted
 
 
+def test_recommended_spans_are_judged_where_they_are_formed(spark):
+    """Made-up users at one place, of whom 0 and 1 have met; 2 joins the channel a day late, and 3 leaves for a day."""
+    spot = lambda day, lat=0.0: (dt.datetime(2026, 1, 1) + dt.timedelta(days=day), None, lat, 0.0)
+    rows = [(u, days(0), spot(0)) for u in range(4)] + [(3, days(5), spot(5, 9.0)), (3, days(6), spot(6)), (0, days(7), spot(7))]
+    spots = spark.createDataFrame(rows, "user_id long, since date, spot struct<ts:timestamp_ntz,message_id:long,lat:double,lon:double>")
+    joined = spark.createDataFrame([(5, u, days(u == 2)) for u in range(4)], "channel_id long, user_id long, since date")
+    marks = contact_marks(spark.createDataFrame([(0, 1)], "user_left long, user_right long"))
+    spans = circumstances(spots, joined).withColumn("touched", F.lit(True)).join(marks, "user_id", "left").localCheckpoint()
+    found = recommendation_changes._recommended_spans(spans, 1.0)
+    after = found._jdf.queryExecution().executedPlan().toString().split("Join", 1)[0]
+    assert "Exchange" not in after and "Aggregate" not in after
+    told = {tuple(r) for r in found.collect()}
+    assert {r for r in told if r[2]} == {(0, 1, True, days(0), None)}
+    begins = {(0, 2, 1), (1, 2, 1), (0, 3, 0), (1, 3, 0), (2, 3, 1), (0, 3, 6), (1, 3, 6), (2, 3, 6)}
+    assert {(r[0], r[1], r[3]) for r in told if not r[2] and r[3]} == {(a, b, days(n)) for a, b, n in begins}
+    assert {(r[0], r[1], r[4]) for r in told if not r[2] and r[4]} == {(u, 3, days(5)) for u in range(3)}
+
+
 def test_summaries_take_users_once_in_any_order(spark):
     zones = spark.createDataFrame([(1, "Made-up", 0.0, 0.0, "UTC")], "zone_id int, city string, lat double, lon double, timezone string")
 
