@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geomarts.operators.normalize import places_sender
-from geomarts.operators.presence import near_spans, position_spans
-from geomarts.operators.social import direct_messages
+from geomarts.operators.presence import circumstances, near_spans
+from geomarts.operators.social import contact_marks, direct_messages, may_have_met, shares_a_channel
 from geomarts.operators.zones import assign_zone
 from geomarts.plans import sql
 from geomarts.plans.profiles import _inputs
@@ -49,31 +49,35 @@ def backtest_recommendations(events: DataFrame, zones: DataFrame, radius_km: flo
 
     known = events.withColumn("since", known_at).where("since IS NOT NULL")
     spots = known.where(places_sender()).groupBy("user_id", "since").agg(F.max(F.struct("ts", "message_id", "lat", "lon")).alias("spot"))
-    spans = checkpointed(position_spans(spots).withColumn("touched", F.lit(True)))
     members = known.where("event_type = 'subscription' AND channel_id IS NOT NULL AND user_id IS NOT NULL")
-    members = checkpointed(members.groupBy("channel_id", "user_id").agg(F.min("since").alias("since")))
+    members = members.groupBy("channel_id", "user_id").agg(F.min("since").alias("since"))
     ends = [F.least("user_id", "recipient_id").alias("user_left"), F.greatest("user_id", "recipient_id").alias("user_right")]
     # Contacts know both when the first message was known and when it was sent.
     contacts = direct_messages(events).withColumn("since", known_at).groupBy(*ends).agg(F.min("since").alias("_met"), F.min("ts").alias("_began"))
     contacts = checkpointed(contacts)
 
-    near = checkpointed(near_spans(spans, radius_km, period_days=28))
-    of = lambda side: members.select("channel_id", F.col("user_id").alias(f"user_{side}"), F.col("since").alias(f"_{side}"))
-    sharing = near.select(PAIR).distinct().join(of("left"), "user_left").join(of("right"), ["user_right", "channel_id"])
-    sharing = sharing.groupBy(PAIR).agg(F.min(F.greatest("_left", "_right")).alias("_sharing"))
+    spans = assign_zone(circumstances(spots, members).drop("was", "next").withColumn("touched", F.lit(True)), zones).drop("city", "timezone", "distance_km")
+    spans = checkpointed(spans.join(contact_marks(contacts), "user_id", "left"))
+
+    # Most pairs never meet and are only counted. The few that may have met are kept one by one.
+    near = near_spans(spans, radius_km, period_days=28).where(shares_a_channel("_a", "_z"))
+    zone = F.when(F.col("_a.user_id") < F.col("_z.user_id"), F.col("_a.zone_id")).otherwise(F.col("_z.zone_id")).alias("zone_id")
+    kept = [F.when(may_have_met("_a", "_z"), F.col(user)).alias(user) for user in PAIR]
+    found = checkpointed(near.select(*kept, zone, each(within)).groupBy("as_of", "zone_id", *PAIR).agg(F.count(F.lit(1)).alias("pairs")))
     recommended = (
-        near.join(sharing, PAIR)
+        found.where("user_left IS NOT NULL")
         .join(contacts, PAIR, "left")
-        .select(*PAIR, F.greatest("since", "_sharing").alias("since"), F.least("until", "_met").alias("until"))
-        .select(*PAIR, each(within), F.lit(1).alias("recommended"), F.lit(0).alias("new"))
+        .where("_met IS NULL OR as_of < _met")
+        .select(*PAIR, "as_of", F.lit(1).alias("recommended"), F.lit(0).alias("new"))
     )
     soon = lambda m: (F.col("_began") > m.cast("timestamp_ntz")) & (F.col("_began") <= F.date_add(m, days).cast("timestamp_ntz"))
     new = contacts.select(*PAIR, each(soon), F.lit(0).alias("recommended"), F.lit(1).alias("new"))
     pairs = recommended.unionByName(new).groupBy("as_of", *PAIR).agg(F.max("recommended").alias("recommended"), F.max("new").alias("new"))
-    zoned = assign_zone(spans, zones).select(F.col("user_id").alias("user_left"), "zone_id", each(within))
+    zoned = spans.select(F.col("user_id").alias("user_left"), "zone_id", each(within))
+    pairs = pairs.join(zoned, ["as_of", "user_left"]).select("as_of", "zone_id", "recommended", "new", (F.col("recommended") * F.col("new")).alias("both"))
+    strangers = found.where("user_left IS NULL").select("as_of", "zone_id", F.col("pairs").alias("recommended"), F.lit(0).alias("new"), F.lit(0).alias("both"))
     total = lambda value, name: F.sum(value).cast("long").alias(name)
-    counted = pairs.join(zoned, ["as_of", "user_left"]).groupBy("as_of", "zone_id")
-    counted = counted.agg(total("recommended", "recommended"), total("new", "new_pairs"), total(F.col("recommended") * F.col("new"), "came_true"))
+    counted = pairs.unionByName(strangers).groupBy("as_of", "zone_id").agg(total("recommended", "recommended"), total("new", "new_pairs"), total("both", "came_true"))
     return counted.withColumn("as_of", F.col("as_of").cast("timestamp_ntz"))
 
 

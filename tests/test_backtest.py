@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from geomarts.plans import backtest
 from geomarts.plans.backtest import backtest_recommendations
 
 SCHEMA = "event_type string, user_id long, recipient_id long, channel_id long, message_id long, ts timestamp_ntz, lat double, lon double, load_date date"
@@ -38,6 +39,18 @@ def test_borders_of_knowledge_and_of_the_thirty_days(spark):
     assert found == {(at(2, 1), 1): (27, 3, 2), (at(3, 1), 1): (21 - 3, 2, 2)}
 
 
+def test_pairs_that_never_meet_are_only_counted(spark, monkeypatch):
+    """Made-up users at one place: 60 make 1,770 pairs, of whom one meets."""
+    stored, keep = [], backtest.checkpointed
+    monkeypatch.setattr(backtest, "checkpointed", lambda df: stored.append(keep(df)) or stored[-1])
+    rows = [message(u, None, at(1, 10), 0.0) for u in range(60)] + [joins(u, at(1, 11)) for u in range(60)]
+    rows += [message(1, 2, at(2, 5)), message(1, None, at(3, 20), 0.0)]
+    zones = spark.createDataFrame([(1, "Made-up", 0.0, 0.0, "UTC")], "zone_id int, city string, lat double, lon double, timezone string")
+    found = backtest_recommendations(spark.createDataFrame(rows, SCHEMA), zones)
+    assert [tuple(r) for r in found.collect()] == [(at(2, 1), 1, 1770, 1, 1)]
+    assert max(df.count() for df in stored) < 200
+
+
 def test_no_events(spark):
     zones = spark.createDataFrame([], "zone_id int, city string, lat double, lon double, timezone string")
     assert backtest_recommendations(spark.createDataFrame([], SCHEMA), zones).count() == 0
