@@ -67,7 +67,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-6) ->
     ranks = checkpointed(info.select("node", "out_degree", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("out_degree") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     while True:
-        sends = weighted.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("_r")), "src").select(
+        # Spark would send ranks that fit to every task through the driver, in every round anew.
+        sends = weighted.join(ranks.select(F.col("node").alias("src"), F.col("rank").alias("_r")).hint("merge"), "src").select(
             F.col("dst").alias("node"),
             F.lit(None).cast("long").alias("out_degree"),
             F.lit(None).cast("double").alias("_prev"),

@@ -301,3 +301,12 @@ def test_plans_avoid_python_udfs_and_cartesian_products(spark, data_root):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_rounds_of_pagerank_send_no_ranks_through_the_driver(spark, monkeypatch):
+    rounds, keep = [], graph.checkpointed
+    monkeypatch.setattr(graph, "checkpointed", lambda df: rounds.append(df) or keep(df))
+    graph.pagerank(spark.createDataFrame([(1, 2), (2, 3), (3, 1), (3, 2)], "src long, dst long"), rel_tol=0.5)
+    last = [df for df in rounds if "_prev" in df.columns][-1]
+    last.collect()
+    assert "BroadcastExchange" not in last._jdf.queryExecution().executedPlan().toString()
