@@ -1,6 +1,7 @@
 """Readers, writers and folder swaps."""
 
 import os
+import re
 import tempfile
 
 import pytest
@@ -116,6 +117,29 @@ def test_merge_after_a_stop_completes_the_store(spark, data_root):
         assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
 
 
+def test_merge_compares_all_columns_but_moves_stored_rows_as_fingerprints(spark):
+    """Made-up rows that differ only in which column is null, or in where a comma stands."""
+    from geomarts.plans.delivery import merge_delivery, missing_rows, read_store
+
+    event = lambda **values: tuple(values.get(c) for c in RAW_EVENTS["event"].dataType.names)
+    payloads = [None, event(), event(message_from=1), event(message_to=1), event(message=""), event(message="a,", datetime="b"), event(message="a", datetime=",b")]
+    rows = [(payload, "message", lat, float("nan"), "2026-01-01") for payload in payloads for lat in (0.0, None)]
+    again = [(payload, kind, lat if lat is None else -0.0, lon, date) for payload, kind, lat, lon, date in rows]
+    store = os.path.join(tempfile.mkdtemp(prefix="store-"), "raw")
+    for held in range(0, len(rows) + 1, 7):
+        merge_delivery(spark, store, spark.createDataFrame(rows[:held] * 2, RAW_EVENTS))
+        left = missing_rows(spark, store, spark.createDataFrame(again, RAW_EVENTS))
+        assert left.count() == len(rows) - held == len(rows) - read_store(spark, store).count()
+    # As with stores too large to be sent to every task.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = missing_rows(spark, store, left)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert set(re.findall(r"hashpartitioning\((\w+)#", plan)) == {"_row"} and "hashpartitioning(event" not in plan
+
+
 def test_load_date_store_replaces_only_dates_in_the_input(spark):
     from geomarts.plans.delivery import read_load_date_store, write_load_date_store
 
