@@ -298,14 +298,47 @@ def nearby_pairs(
     return _near(positions.select("user_id", "lat", "lon"), radius_km, radius_earth_km, bucket_size).select(*_pair("_a", "_z"), "distance_km")
 
 
-def _recommended(positions: DataFrame, described: DataFrame, contacts: DataFrame, radius_km: float) -> DataFrame:
+def _people(positions: DataFrame, described: DataFrame, contacts: DataFrame) -> DataFrame:
+    """One row per user with all that a pair is judged by, checkpointed; ``described`` has the channel sets."""
+    return checkpointed(positions.join(described, "user_id").join(contact_lists(contacts), "user_id", "left"))
+
+
+def _judged(people: DataFrame, radius_km: float) -> DataFrame:
     """Rows of ``_near`` whose users share a channel and were never in contact.
 
-    Everything a pair is judged by travels with its users (``described`` has their channel sets), so
-    nearby pairs, far more than users, are never moved or stored.
+    Everything a pair is judged by travels with its users, so nearby pairs, far more than users, are
+    never moved or stored.
+    """
+    return _near(people, radius_km).where(shares_a_channel("_a", "_z") & ~have_met("_a", "_z"))
+
+
+def _recommended(positions: DataFrame, described: DataFrame, contacts: DataFrame, radius_km: float) -> DataFrame:
+    return _judged(_people(positions, described, contacts), radius_km)
+
+
+def recommendable(positions: DataFrame, members: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Users with all that ``pairs_among`` judges them by, and the further columns of ``positions``."""
+    return _people(positions, channel_sets(members), contacts)
+
+
+def pairs_among(people: DataFrame, radius_km: float = 1.0, unlike: DataFrame | None = None) -> DataFrame:
+    """Pairs of ``recommended_pairs`` from the users that ``recommendable`` gives.
+
+    With ``unlike``, the same users at another time, pairs are left out if they are recommended at both times
+    and neither user's position, nor a further column of it, is another. So to compare two times only few pairs are moved.
     """
-    people = positions.join(described, "user_id").join(contact_lists(contacts), "user_id", "left")
-    return _near(checkpointed(people), radius_km).where(shares_a_channel("_a", "_z") & ~have_met("_a", "_z"))
+    more = [c for c in people.columns if c not in ("user_id", "lat", "lon", "large", "others", "channels", "met")]
+    if unlike is not None:
+        place = F.struct("lat", "lon", *more)
+        then = unlike.select("user_id", place.alias("_place"), F.struct("user_id", "large", "others", "met").alias("_then"))
+        both = people.join(then, "user_id", "left").withColumn("_then", F.when(F.col("_place").eqNullSafe(place), F.col("_then")))
+        people = checkpointed(both.drop("_place"))
+    near = _judged(people, radius_km)
+    if unlike is not None:
+        stayed = F.col("_a._then").isNotNull() & F.col("_z._then").isNotNull()
+        near = near.where(~F.coalesce(stayed & shares_a_channel("_a._then", "_z._then") & ~have_met("_a._then", "_z._then"), F.lit(False)))
+    a_is_left = F.col("_a.user_id") < F.col("_z.user_id")
+    return near.select(*_pair("_a", "_z"), "distance_km", *(F.when(a_is_left, F.col(f"_a.{c}")).otherwise(F.col(f"_z.{c}")).alias(c) for c in more))
 
 
 def recommended_pairs(positions: DataFrame, members: DataFrame, contacts: DataFrame, radius_km: float = 1.0) -> DataFrame:
@@ -313,10 +346,7 @@ def recommended_pairs(positions: DataFrame, members: DataFrame, contacts: DataFr
 
     Further columns of ``positions`` are added as they are for the left user.
     """
-    near = _recommended(positions, channel_sets(members), contacts, radius_km)
-    a_is_left = F.col("_a.user_id") < F.col("_z.user_id")
-    more = [c for c in positions.columns if c not in ("user_id", "lat", "lon")]
-    return near.select(*_pair("_a", "_z"), "distance_km", *(F.when(a_is_left, F.col(f"_a.{c}")).otherwise(F.col(f"_z.{c}")).alias(c) for c in more))
+    return pairs_among(recommendable(positions, members, contacts), radius_km)
 
 
 def contact_sets(contacts: DataFrame, popular: int = POPULAR) -> DataFrame:

@@ -70,14 +70,18 @@ def mart_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = ds.zones(spark)
     merged = delivery.merged_store(spark, ds)
 
-    def marts(events: DataFrame) -> dict[str, DataFrame]:
+    logs = ds.events(spark), normalize_events(delivery.read_store(spark, merged))
+    # Pairs are far more than users, so those that both logs recommend alike are left out where they are formed.
+    users = [social.recommendable_users(events, zones) for events in logs]
+
+    def marts(events: DataFrame, own: DataFrame, other: DataFrame) -> dict[str, DataFrame]:
         return {
             "user_geo_profile": profiles.build_user_profiles(events, zones),
             "zone_activity": activity.build_zone_activity(events, zones),
-            "friend_recommendations": social.build_friend_recommendations(events, zones),
+            "friend_recommendations": social.recommend_friends(own, unlike=other),
         }
 
-    before, after = marts(ds.events(spark)), marts(normalize_events(delivery.read_store(spark, merged)))
+    before, after = marts(logs[0], *users), marts(logs[1], *reversed(users))
     return publish_changes(before, after, work_path(spark, "mart-changes"))
 
 

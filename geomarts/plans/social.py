@@ -28,6 +28,22 @@ def _positions(events: DataFrame) -> DataFrame:
     return checkpointed(mobility.last_position(_messages(events)))
 
 
+def recommendable_users(events: DataFrame, zones: DataFrame) -> DataFrame:
+    """Users with their last position, its zone and local time, and the channels and contacts that recommendations depend on."""
+    located = assign_zone(mobility.last_position(_messages(events)), zones)
+    located = located.select("user_id", "lat", "lon", "zone_id", local_time("ts", "timezone").alias("local_time"))
+    return social.recommendable(located, _members(events), social.contact_edges(events))
+
+
+def recommend_friends(
+    users: DataFrame, radius_km: float = 1.0, processed_at: Column | None = None, unlike: DataFrame | None = None
+) -> DataFrame:
+    """The friend mart from ``recommendable_users``; with ``unlike``, those of another time, without most rows that are the same at both."""
+    pairs = social.pairs_among(users, radius_km, unlike)
+    stamp = processed_at if processed_at is not None else F.current_timestamp()
+    return pairs.select("user_left", "user_right", stamp.cast("timestamp").alias("processed_dttm"), "zone_id", "local_time")
+
+
 def build_friend_recommendations(
     events: DataFrame, zones: DataFrame, radius_km: float = 1.0, processed_at: Column | None = None
 ) -> DataFrame:
@@ -37,11 +53,7 @@ def build_friend_recommendations(
     quadratic in channel size, is never built. Zone and local time come from the left
     user's position, located once per user.
     """
-    located = assign_zone(mobility.last_position(_messages(events)), zones)
-    located = located.select("user_id", "lat", "lon", "zone_id", local_time("ts", "timezone").alias("local_time"))
-    pairs = social.recommended_pairs(located, _members(events), social.contact_edges(events), radius_km)
-    stamp = processed_at if processed_at is not None else F.current_timestamp()
-    return pairs.select("user_left", "user_right", stamp.cast("timestamp").alias("processed_dttm"), "zone_id", "local_time")
+    return recommend_friends(recommendable_users(events, zones), radius_km, processed_at)
 
 
 def friend_recommendation_mart(spark: SparkSession, data_dir: str, mart_path: str | None = None) -> DataFrame:

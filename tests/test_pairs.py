@@ -78,6 +78,30 @@ def test_recommendations_are_not_shuffled(spark, data_root):
     assert "Exchange" not in after and "Aggregate" not in after
 
 
+def test_pairs_recommended_at_two_times_are_left_out_of_their_comparison(spark):
+    """Made-up users along a road, of whom some move, meet, join a channel, leave one or vanish."""
+    rnd = random.Random(5)
+    places = {u: (0.0, 0.001 * u, u % 4) for u in range(60)}
+    members = {(c, u) for c in range(70) for u in range(60) if rnd.random() < 0.03}
+    met = {(u, v) for u, v in itertools.combinations(range(60), 2) if rnd.random() < 0.1}
+    moved = {**places, 7: (0.0, 0.03, 3), 20: (0.0, 0.02, 1), 60: (0.0, 0.01, 0)}
+    del moved[33]
+    changed = {m for m in members if m != min(members)} | {(1, 12), (69, 13), (1, 60)}
+
+    def people(places, members, met):
+        at = spark.createDataFrame([(u, *place) for u, place in places.items()], "user_id long, lat double, lon double, zone_id int")
+        return social.recommendable(at, spark.createDataFrame(sorted(members), "channel_id long, user_id long"), spark.createDataFrame(sorted(met), "user_left long, user_right long"))
+
+    old, new = people(places, members, met), people(moved, changed, met | {(u, u + 2) for u in range(40, 50)})
+    rows = lambda *args, **more: {tuple(r) for r in social.pairs_among(*args, **more).collect()}
+    all_old, all_new, some_old, some_new = rows(old), rows(new), rows(old, unlike=new), rows(new, unlike=old)
+    assert some_old <= all_old and some_new <= all_new
+    assert all_old - all_new <= some_old and all_new - all_old <= some_new
+    touched = lambda pairs: {r for r in pairs if {r[0], r[1]} & {7, 20, 33, 60}}
+    same = all_old & all_new
+    assert all_old - some_old == all_new - some_new == same - touched(same) and len(same) > 10
+
+
 def test_rows_stay_where_they_are_when_their_blocks_are_looked_up(spark):
     """Made-up users along a road, so dense that their cubes are split."""
     places = spark.range(60).selectExpr("id AS user_id", "0.0 AS lat", "0.0005 * id AS lon")
